@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import traffic
+from pathlight.plans import campaigns, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -22,4 +22,14 @@ JOBS = {
     "page_view_dedup": traffic.page_view_dedup,
     "late_page_views": traffic.late_page_views,
     "page_view_quality_report": traffic.page_view_quality_report,
+    "campaign_touches": campaigns.campaign_touches,
+    "visitor_segments": campaigns.visitor_segments,
+    "touch_attribution": campaigns.touch_attribution,
+    "touch_view_pairs": campaigns.touch_view_pairs,
+    "campaign_user_minutes": campaigns.campaign_user_minutes,
+    "campaign_dwell_time": campaigns.campaign_dwell_time,
+    "campaign_dwell_time_single_touch": campaigns.campaign_dwell_time_single_touch,
+    "campaign_dwell_time_per_session": campaigns.campaign_dwell_time_per_session,
+    "campaign_daily_reach": campaigns.campaign_daily_reach,
+    "visitor_history_refresh": campaigns.visitor_history_refresh,
 }
