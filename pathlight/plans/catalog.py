@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import campaigns, traffic
+from pathlight.plans import campaigns, interests, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -32,4 +32,21 @@ JOBS = {
     "campaign_dwell_time_per_session": campaigns.campaign_dwell_time_per_session,
     "campaign_daily_reach": campaigns.campaign_daily_reach,
     "visitor_history_refresh": campaigns.visitor_history_refresh,
+    "service_signal": interests.service_signal,
+    "valid_ad_clicks": interests.valid_ad_clicks,
+    "ad_campaign_catalog": interests.ad_campaign_catalog,
+    "campaign_dimension": interests.campaign_dimension,
+    "ad_signal": interests.ad_signal,
+    "ad_signal_events": interests.ad_signal_events,
+    "shop_log_load": interests.shop_log_load,
+    "shopping_signal": interests.shopping_signal,
+    "interest_features": interests.interest_features,
+    "interest_feature_matrix": interests.interest_feature_matrix,
+    "taxonomy_first_codes": interests.taxonomy_first_codes,
+    "user_top_interests": interests.user_top_interests,
+    "category_reach": interests.category_reach,
+    "taxonomy_conflicts": interests.taxonomy_conflicts,
+    "ad_delivery_report": interests.ad_delivery_report,
+    "ad_click_mapping_funnel": interests.ad_click_mapping_funnel,
+    "late_ad_events": interests.late_ad_events,
 }
