@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import campaigns, interests, traffic
+from pathlight.plans import audiences, campaigns, interests, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -49,4 +49,17 @@ JOBS = {
     "ad_delivery_report": interests.ad_delivery_report,
     "ad_click_mapping_funnel": interests.ad_click_mapping_funnel,
     "late_ad_events": interests.late_ad_events,
+    "interest_scores": audiences.interest_scores,
+    "score_feed_export": audiences.score_feed_export,
+    "score_feed_union": audiences.score_feed_union,
+    "merged_scores": audiences.merged_scores,
+    "audience_ranks": audiences.audience_ranks,
+    "segment_counts": audiences.segment_counts,
+    "audience_segments": audiences.audience_segments,
+    "audience_grade_mix": audiences.audience_grade_mix,
+    "audience_overlap": audiences.audience_overlap,
+    "interest_to_audience": audiences.interest_to_audience,
+    "excluded_user_audit": audiences.excluded_user_audit,
+    "unknown_feed_codes": audiences.unknown_feed_codes,
+    "approx_score_quintiles": audiences.approx_score_quintiles,
 }
