@@ -34,52 +34,44 @@ def sessionize(
     ts: str,
     max_gap_s: int = 1800,
     block_s: int = DEFAULT_BLOCK_S,
-    gap_col: str = "gap_s",
+    gap_col: str | None = "gap_s",
     session_col: str = "session_number",
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the gap to the previous row and a 0-based session number within ``keys`` by ``ts``.
-
-    ``gap_col`` is the whole seconds since the previous row of the key (0 for
-    the first row and for tied times).  A new session starts at a time that
-    comes more than ``max_gap_s`` after the preceding distinct time, so a gap
-    of exactly ``max_gap_s`` stays in the session and tied rows always share
-    one.  ``ts`` must be non-NULL.  ``tiebreak`` orders rows of equal time, and
-    so decides which of them carries the gap to the preceding time.
+    """Add a 0-based session number (and the gap to the previous row) within ``keys`` by ``ts``.
+
+    A new session starts at a time that comes more than ``max_gap_s`` after
+    the preceding distinct time, so a gap of exactly ``max_gap_s`` stays in
+    the session and tied rows always share one.  ``ts`` must be non-NULL.
+
+    Time blocks are at most ``max_gap_s`` wide, so no session can start
+    inside a block except at its first row.  Session numbers therefore come
+    from a per-block min/max aggregate (combined map-side), a window over
+    the small block table and a join back; no window runs over the rows of a
+    whole key.  ``gap_col`` (whole seconds since the previous row, 0 for the
+    first row and for tied times; ``None`` to skip it) needs one window per
+    block, ordered by ``ts`` and then ``tiebreak``.
     """
+    if block_s > max_gap_s:
+        raise ValueError("block_s must not exceed max_gap_s")
     keys = list(keys)
     blk = "_blk"
     d = df.withColumn(blk, _block(ts, block_s))
-    wb = Window.partitionBy(*keys, blk).orderBy(ts, *tiebreak)
-    d = (
-        d.withColumn("_gap_in", seconds_between(F.lag(ts).over(wb), F.col(ts)))
-        .withColumn("_flag_in", F.coalesce((F.col("_gap_in") > max_gap_s).cast("long"), F.lit(0).cast("long")))
-        .withColumn("_run_in", F.sum("_flag_in").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-    blocks = d.groupBy(*keys, blk).agg(
-        F.min(ts).alias("_bmin"), F.max(ts).alias("_bmax"), F.sum("_flag_in").alias("_bflags")
-    )
+    blocks = d.groupBy(*keys, blk).agg(F.min(ts).alias("_bmin"), F.max(ts).alias("_bmax"))
     wk = Window.partitionBy(*keys).orderBy(blk)
-    blocks = (
-        blocks.withColumn("_first_gap", seconds_between(F.lag("_bmax").over(wk), F.col("_bmin")))
-        .withColumn(
-            "_first_flag", F.coalesce((F.col("_first_gap") > max_gap_s).cast("long"), F.lit(0).cast("long"))
-        )
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum(F.col("_first_flag") + F.col("_bflags")).over(
-                    wk.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0).cast("long"),
-            ),
-        )
-        .select(*keys, blk, "_first_gap", "_first_flag", "_offset")
-    )
+    first_gap = seconds_between(F.lag("_bmax").over(wk), F.col("_bmin"))
+    blocks = blocks.withColumn("_first_gap", first_gap).withColumn(
+        session_col,
+        F.sum(F.coalesce((F.col("_first_gap") > max_gap_s).cast("long"), F.lit(0).cast("long"))).over(
+            wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    ).select(*keys, blk, "_first_gap", session_col)
     out = d.join(blocks, on=[*keys, blk], how="inner")
-    return out.withColumn(gap_col, F.coalesce("_gap_in", "_first_gap", F.lit(0)).cast("long")).withColumn(
-        session_col, (F.col("_offset") + F.col("_first_flag") + F.col("_run_in")).cast("long")
-    ).drop(blk, "_gap_in", "_flag_in", "_run_in", "_first_gap", "_first_flag", "_offset")
+    if gap_col is not None:
+        wb = Window.partitionBy(*keys, blk).orderBy(ts, *tiebreak)
+        gap_in = seconds_between(F.lag(ts).over(wb), F.col(ts))
+        out = out.withColumn(gap_col, F.coalesce(gap_in, F.col("_first_gap"), F.lit(0)).cast("long"))
+    return out.drop(blk, "_first_gap")
 
 
 def running(

@@ -14,11 +14,12 @@ DEVICE_SESSION_KEYS = ("dt", "user_id", "device")
 
 
 def device_sessions(
-    kept: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT_BLOCK_S
+    kept: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT_BLOCK_S, with_gap: bool = False
 ) -> DataFrame:
-    """Number sessions per day, user and device; adds ``gap_s`` and ``session_number``."""
+    """Number sessions per day, user and device (``session_number``); ``with_gap`` adds ``gap_s``."""
     return sessionize(
-        kept, DEVICE_SESSION_KEYS, "event_ts", max_gap_s=max_gap_s, block_s=block_s, tiebreak=("log_id",)
+        kept, DEVICE_SESSION_KEYS, "event_ts", max_gap_s=max_gap_s, block_s=block_s,
+        gap_col="gap_s" if with_gap else None, tiebreak=("log_id",),
     )
 
 

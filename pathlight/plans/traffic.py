@@ -25,8 +25,8 @@ def _views(spark: SparkSession, folder: str, days=None) -> DataFrame:
     return read_days(spark, folder, "page_views", days=days)
 
 
-def _kept_sessions(spark, folder, days=None, extra=()) -> DataFrame:
-    return S.device_sessions(traffic_views(_views(spark, folder, days), extra=extra))
+def _kept_sessions(spark, folder, days=None, extra=(), with_gap=False) -> DataFrame:
+    return S.device_sessions(traffic_views(_views(spark, folder, days), extra=extra), with_gap=with_gap)
 
 
 def page_view_fields(spark: SparkSession, folder: str, days=None) -> DataFrame:
@@ -41,7 +41,7 @@ def page_view_fields(spark: SparkSession, folder: str, days=None) -> DataFrame:
 def view_sessions(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Each kept view with its gap to the previous view and its session number per day,
     user and device, plus the session id used downstream (which omits the device)."""
-    d = S.with_session_id(_kept_sessions(spark, folder, days))
+    d = S.with_session_id(_kept_sessions(spark, folder, days, with_gap=True))
     return d.select("log_id", "dt", "user_id", "device", "event_ts", "gap_s", "session_number", "session_id")
 
 
