@@ -11,7 +11,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathlight.functions.tags import normalized_tag
 from pathlight.operators import attribution as A
+from pathlight.operators.weblog import UTM_KEYS
 from pathlight.operators.weblog import page_view_fields as parse_fields
 from pathlight.session import job_dir
 from pathlight.sources.tables import read_days, read_table
@@ -146,3 +148,18 @@ def visitor_history_refresh(spark: SparkSession, folder: str, days=None, target:
     target = target or job_dir(spark, "visitor_history")
     refreshed_history(spark, folder, days).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def utm_value_audit(spark: SparkSession, folder: str, days=None) -> DataFrame:
+    """Every raw UTM value per tag key with its views, visitors and normalized form.
+
+    Rows are unpivoted to (key, raw value) and aggregated first; the
+    normalization (a pandas UDF) then runs once per distinct value.
+    """
+    f = _fields(spark, folder, days)
+    pairs = F.array(*[F.struct(F.lit(k).alias("utm_key"), F.col(k).alias("raw_value")) for k in UTM_KEYS])
+    tags = f.select("user_id", F.inline(pairs)).where(F.col("raw_value").isNotNull())
+    g = tags.groupBy("utm_key", "raw_value").agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("users")
+    )
+    return g.select("utm_key", "raw_value", normalized_tag("raw_value").alias("normalized"), "views", "users")

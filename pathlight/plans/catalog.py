@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import audiences, campaigns, interests, traffic
+from pathlight.plans import audiences, campaigns, interests, sketches, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -62,4 +62,10 @@ JOBS = {
     "excluded_user_audit": audiences.excluded_user_audit,
     "unknown_feed_codes": audiences.unknown_feed_codes,
     "approx_score_quintiles": audiences.approx_score_quintiles,
+    "utm_value_audit": campaigns.utm_value_audit,
+    "approx_daily_visitors": sketches.approx_daily_visitors,
+    "approx_session_duration_quantiles": sketches.approx_session_duration_quantiles,
+    "approx_top_urls": sketches.approx_top_urls,
+    "approx_campaign_reach": sketches.approx_campaign_reach,
+    "approx_audience_overlap": sketches.approx_audience_overlap,
 }
