@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import audiences, campaigns, interests, sketches, traffic
+from pathlight.plans import audiences, campaigns, ingest, interests, sketches, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -68,4 +68,6 @@ JOBS = {
     "approx_top_urls": sketches.approx_top_urls,
     "approx_campaign_reach": sketches.approx_campaign_reach,
     "approx_audience_overlap": sketches.approx_audience_overlap,
+    "page_view_ingest": ingest.page_view_ingest,
+    "ad_event_ingest": ingest.ad_event_ingest,
 }
