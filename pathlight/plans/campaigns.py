@@ -38,11 +38,26 @@ def _touches(spark, folder, days=None) -> DataFrame:
 
 
 def _attributed(spark, folder, days=None, per_medium=True) -> DataFrame:
-    f = _fields(spark, folder, days)
-    touches = A.with_segment(A.campaign_touches(f), read_table(spark, folder, "visitor_history"))
-    touches = touches.withColumnRenamed("event_ts", "touch_ts")
-    views = A.landing_views(f).withColumnRenamed("event_ts", "view_ts")
-    return A.attribute_last_touch(touches, views, per_medium=per_medium)
+    views = read_days(spark, folder, "page_views", days=days)
+    return attributed_views(views, read_table(spark, folder, "visitor_history"), per_medium=per_medium)
+
+
+def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = True) -> DataFrame:
+    """Main-host views of raw ``views`` credited to the latest earlier touch of the day."""
+    f = parse_fields(views)
+    touches = A.with_segment(A.campaign_touches(f), history).withColumnRenamed("event_ts", "touch_ts")
+    landed = A.landing_views(f).withColumnRenamed("event_ts", "view_ts")
+    return A.attribute_last_touch(touches, landed, per_medium=per_medium)
+
+
+def dwell_from_views(views: DataFrame, history: DataFrame, per_medium: bool = True,
+                     per_session: bool = False) -> DataFrame:
+    """Campaign dwell-time report of the days present in raw ``views``."""
+    gaps = A.campaign_gaps(attributed_views(views, history, per_medium=per_medium))
+    report = A.dwell_report(A.user_minutes(gaps, per_session=per_session))
+    return report.select(
+        "dt", "user_segment", "utm_source", "utm_medium", "utm_campaign", "users", "total_minutes", "avg_minutes"
+    )
 
 
 def campaign_touches(spark: SparkSession, folder: str, days=None) -> DataFrame:
@@ -89,11 +104,9 @@ def campaign_user_minutes(spark: SparkSession, folder: str, days=None) -> DataFr
 def _dwell(spark, folder, as_of=None, days=None, per_medium=True, per_session=False) -> DataFrame:
     if as_of is not None:
         days = _days_for(as_of)
-    gaps = A.campaign_gaps(_attributed(spark, folder, days, per_medium=per_medium))
-    report = A.dwell_report(A.user_minutes(gaps, per_session=per_session))
-    return report.select(
-        "dt", "user_segment", "utm_source", "utm_medium", "utm_campaign", "users", "total_minutes", "avg_minutes"
-    ).orderBy("dt", "utm_source", "utm_medium")
+    views = read_days(spark, folder, "page_views", days=days)
+    report = dwell_from_views(views, read_table(spark, folder, "visitor_history"), per_medium, per_session)
+    return report.orderBy("dt", "utm_source", "utm_medium")
 
 
 def campaign_dwell_time(spark: SparkSession, folder: str, as_of=None, days=None) -> DataFrame:

@@ -64,7 +64,12 @@ def bounce_rate(spark: SparkSession, folder: str, days=None) -> DataFrame:
 
 def bounce_rate_device_sessions(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Bounce rate per day and landing service with sessions kept apart per device."""
-    s = _kept_sessions(spark, folder, days)
+    return device_bounce_rate(_views(spark, folder, days))
+
+
+def device_bounce_rate(views: DataFrame) -> DataFrame:
+    """Bounce rate per day and landing service of device-separated sessions of raw ``views``."""
+    s = S.device_sessions(traffic_views(views))
     landings = s.groupBy(*S.DEVICE_SESSION_KEYS, "session_number").agg(
         F.min(F.struct("event_ts", "service")).alias("_first"), F.count(F.lit(1)).alias("views")
     ).select("dt", F.col("_first.service").alias("service"), "views")
