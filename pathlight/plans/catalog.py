@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import audiences, campaigns, ingest, interests, sketches, traffic
+from pathlight.plans import audiences, campaigns, ingest, interests, models, sketches, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -70,4 +70,10 @@ JOBS = {
     "approx_audience_overlap": sketches.approx_audience_overlap,
     "page_view_ingest": ingest.page_view_ingest,
     "ad_event_ingest": ingest.ad_event_ingest,
+    "page_flow_rank": models.page_flow_rank,
+    "interest_clusters": models.interest_clusters,
+    "lookalike_audience": models.lookalike_audience,
+    "bounce_propensity": models.bounce_propensity,
+    "ad_click_propensity": models.ad_click_propensity,
+    "interest_score_model": models.interest_score_model,
 }
