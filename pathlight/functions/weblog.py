@@ -135,8 +135,15 @@ def device_class(user_agent: Column | str, rules=DEVICE_RULES, default: str = DE
 
 
 def is_refresh(raw_json: Column | str, path: str = REFRESH_JSON_PATH) -> Column:
-    """True when the JSON flag is ``true`` or ``"true"``; false for anything else or bad JSON."""
-    return F.coalesce(F.get_json_object(_col(raw_json), path) == F.lit("true"), F.lit(False))
+    """True when the JSON flag is ``true`` or ``"true"``; false for anything else or bad JSON.
+
+    The document is parsed only when it mentions the flag's name at all, so
+    the JSON parser runs on a fraction of the rows.
+    """
+    raw = _col(raw_json)
+    name = path.rsplit(".", 1)[-1]
+    flag = F.get_json_object(raw, path) == F.lit("true")
+    return F.coalesce(F.when(raw.contains(name), flag), F.lit(False))
 
 
 def is_internal_host(host: Column | str, patterns=INTERNAL_HOST_PATTERNS) -> Column:

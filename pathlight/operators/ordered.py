@@ -7,7 +7,9 @@ single task becomes the whole job.  The operators here split each key into
 prefix of the tie-breaker), scan every block in its own window partition,
 summarise each block in a small table, prefix-scan the summaries and join the
 carried values back.  Results are exact; only the degree of parallelism
-changes.
+changes.  The rows are hash-partitioned by key and block once; the block
+summary, the per-block window and the join back all reuse that exchange, so
+the input is scanned and parsed a single time.
 
 All keys given to these operators must be non-NULL unless stated otherwise.
 """
@@ -56,7 +58,7 @@ def sessionize(
         raise ValueError("block_s must not exceed max_gap_s")
     keys = list(keys)
     blk = "_blk"
-    d = df.withColumn(blk, _block(ts, block_s))
+    d = df.withColumn(blk, _block(ts, block_s)).repartition(*keys, blk)
     blocks = d.groupBy(*keys, blk).agg(F.min(ts).alias("_bmin"), F.max(ts).alias("_bmax"))
     wk = Window.partitionBy(*keys).orderBy(blk)
     first_gap = seconds_between(F.lag("_bmax").over(wk), F.col("_bmin"))
@@ -96,7 +98,7 @@ def running(
     keys = list(keys)
     agg = {"sum": F.sum, "max": F.max}[how]
     blk = "_blk"
-    d = df.withColumn(blk, _block(ts, block_s)).withColumn("_val", value)
+    d = df.withColumn(blk, _block(ts, block_s)).withColumn("_val", value).repartition(*keys, blk)
     upper = Window.currentRow if inclusive else -1
     wb = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     d = d.withColumn("_in", agg("_val").over(wb))
