@@ -43,17 +43,23 @@ def _attributed(spark, folder, days=None, per_medium=True) -> DataFrame:
 
 
 def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = True) -> DataFrame:
-    """Main-host views of raw ``views`` credited to the latest earlier touch of the day."""
-    f = parse_fields(views)
+    """Main-host views of raw ``views`` credited to the latest earlier touch of the day.
+
+    Touches are a subset of the main-host views, and both feed the
+    block-parallel attribution, which reads its input more than once; the
+    parsed main-host views are therefore checkpointed once into the shared
+    work folder rather than parsed from the raw log on every read.
+    """
+    f = A.landing_views(parse_fields(views)).checkpoint()
     touches = A.with_segment(A.campaign_touches(f), history).withColumnRenamed("event_ts", "touch_ts")
-    landed = A.landing_views(f).withColumnRenamed("event_ts", "view_ts")
+    landed = f.withColumnRenamed("event_ts", "view_ts")
     return A.attribute_last_touch(touches, landed, per_medium=per_medium)
 
 
 def dwell_from_views(views: DataFrame, history: DataFrame, per_medium: bool = True,
                      per_session: bool = False) -> DataFrame:
     """Campaign dwell-time report of the days present in raw ``views``."""
-    gaps = A.campaign_gaps(attributed_views(views, history, per_medium=per_medium))
+    gaps = A.campaign_gaps(attributed_views(views, history, per_medium=per_medium).checkpoint())
     report = A.dwell_report(A.user_minutes(gaps, per_session=per_session))
     return report.select(
         "dt", "user_segment", "utm_source", "utm_medium", "utm_campaign", "users", "total_minutes", "avg_minutes"

@@ -152,9 +152,14 @@ def service_transitions(spark: SparkSession, folder: str, days=None) -> DataFram
     """Counts of consecutive service-to-service moves in device sessions, with entries and exits.
 
     Replayed deliveries are dropped first, so each logged view counts once.
+    The numbered session rows are read three times (previous view, its block
+    summary, exits), so they are checkpointed once into the shared work
+    folder instead of parsing the log three times.
     """
     views = _views(spark, folder, days).dropDuplicates(["log_id"])
-    s = S.device_sessions(traffic_views(views))
+    s = S.device_sessions(traffic_views(views)).select(
+        *S.DEVICE_SESSION_KEYS, "session_number", "event_ts", "service", "log_id", "url"
+    ).checkpoint()
     moves = S.session_transitions(s)
     return moves.groupBy("dt", "from_service", "to_service").agg(
         F.count(F.lit(1)).alias("moves"),
