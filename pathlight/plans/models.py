@@ -44,10 +44,14 @@ def page_flow_rank(spark: SparkSession, folder: str, days=None, damping: float =
 
     Edge weights count moves between sections (self-moves included) over
     all days; replays are dropped first.  Sections without outgoing moves
-    spread their rank evenly over all sections.
+    spread their rank evenly over all sections.  The numbered session rows
+    feed the node list and both branches of the previous-view scan, so they
+    are checkpointed once.
     """
     views = read_days(spark, folder, "page_views", days=days).dropDuplicates(["log_id"])
-    s = S.device_sessions(traffic_views(views)).withColumn("section", Gr.section())
+    s = S.device_sessions(traffic_views(views)).withColumn("section", Gr.section()).select(
+        *S.DEVICE_SESSION_KEYS, "session_number", "event_ts", "service", "log_id", "url", "section"
+    ).checkpoint()
     nodes = s.select(F.col("section").alias("node")).distinct()
     edges = Gr.section_moves(s).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     ranks = Gr.pagerank(nodes, edges, damping=damping, tol=tol)
@@ -154,7 +158,7 @@ def landing_sessions(views: DataFrame, history: DataFrame) -> DataFrame:
     """One row per device session with landing service, device, hour, bounce flag and the
     visitor's history: earlier sessions in the log and days since the last recorded visit."""
     s = S.device_sessions(traffic_views(views))
-    r = S.session_rollup(s, [*S.DEVICE_SESSION_KEYS, "session_number"])
+    r = S.session_rollup(s, [*S.DEVICE_SESSION_KEYS, "session_number"]).checkpoint()
     r = r.withColumn("_one", F.lit(1).cast("long"))
     r = running(r, ["user_id"], "start_ts", ["start_ts", "device", "session_number"], F.col("_one"),
                 "earlier_sessions", how="sum", inclusive=False)
