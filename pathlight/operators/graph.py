@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pathlight.operators.ordered import DEFAULT_BLOCK_S, running
 from pathlight.operators.sessions import DEVICE_SESSION_KEYS
+from pathlight.session import checkpoint
 
 
 def section(host: Column | str = "host", path: Column | str = "path") -> Column:
@@ -59,13 +60,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
-    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
+    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).transform(checkpoint)
+    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").transform(checkpoint)
     if trans.count() <= broadcast_rows:
         trans = F.broadcast(trans)
     if dangling.count() <= broadcast_rows:
         dangling = F.broadcast(dangling)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).transform(checkpoint)
     teleport = (1.0 - damping) / n
     for step in range(1, max_iter + 1):
         flows = ranks.join(trans, F.col("node") == F.col("src")).select(
@@ -79,7 +80,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             (F.lit(teleport) + F.lit(damping) * (F.col("_in") + lost / F.lit(float(n)))).alias("rank"),
             "prev",
         )
-        new = new.checkpoint()
+        new = new.transform(checkpoint)
         ranks = new.select("node", "rank")
         if step % check_every == 0:
             moved = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]

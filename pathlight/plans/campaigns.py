@@ -15,7 +15,7 @@ from pathlight.functions.tags import normalized_tag
 from pathlight.operators import attribution as A
 from pathlight.operators.weblog import UTM_KEYS
 from pathlight.operators.weblog import page_view_fields as parse_fields
-from pathlight.session import job_dir
+from pathlight.session import checkpoint, job_dir
 from pathlight.sources.tables import read_days, read_table
 
 
@@ -50,7 +50,7 @@ def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = Tr
     parsed main-host views are therefore checkpointed once into the shared
     work folder rather than parsed from the raw log on every read.
     """
-    f = A.landing_views(parse_fields(views)).checkpoint()
+    f = A.landing_views(parse_fields(views)).transform(checkpoint)
     touches = A.with_segment(A.campaign_touches(f), history).withColumnRenamed("event_ts", "touch_ts")
     landed = f.withColumnRenamed("event_ts", "view_ts")
     return A.attribute_last_touch(touches, landed, per_medium=per_medium)
@@ -59,7 +59,7 @@ def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = Tr
 def dwell_from_views(views: DataFrame, history: DataFrame, per_medium: bool = True,
                      per_session: bool = False) -> DataFrame:
     """Campaign dwell-time report of the days present in raw ``views``."""
-    gaps = A.campaign_gaps(attributed_views(views, history, per_medium=per_medium).checkpoint())
+    gaps = A.campaign_gaps(attributed_views(views, history, per_medium=per_medium).transform(checkpoint))
     report = A.dwell_report(A.user_minutes(gaps, per_session=per_session))
     return report.select(
         "dt", "user_segment", "utm_source", "utm_medium", "utm_campaign", "users", "total_minutes", "avg_minutes"

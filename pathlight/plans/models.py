@@ -27,6 +27,7 @@ from pathlight.operators.weblog import traffic_views
 from pathlight.plans import audiences, interests
 from pathlight.plans.audiences import RUN_DATE
 from pathlight.sources.tables import read_days, read_table
+from pathlight.session import checkpoint
 
 DAY = _dt.timedelta(days=1)
 
@@ -51,7 +52,7 @@ def page_flow_rank(spark: SparkSession, folder: str, days=None, damping: float =
     views = read_days(spark, folder, "page_views", days=days).dropDuplicates(["log_id"])
     s = S.device_sessions(traffic_views(views)).withColumn("section", Gr.section()).select(
         *S.DEVICE_SESSION_KEYS, "session_number", "event_ts", "service", "log_id", "url", "section"
-    ).checkpoint()
+    ).transform(checkpoint)
     nodes = s.select(F.col("section").alias("node")).distinct()
     edges = Gr.section_moves(s).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     ranks = Gr.pagerank(nodes, edges, damping=damping, tol=tol)
@@ -158,7 +159,7 @@ def landing_sessions(views: DataFrame, history: DataFrame) -> DataFrame:
     """One row per device session with landing service, device, hour, bounce flag and the
     visitor's history: earlier sessions in the log and days since the last recorded visit."""
     s = S.device_sessions(traffic_views(views))
-    r = S.session_rollup(s, [*S.DEVICE_SESSION_KEYS, "session_number"]).checkpoint()
+    r = S.session_rollup(s, [*S.DEVICE_SESSION_KEYS, "session_number"]).transform(checkpoint)
     r = r.withColumn("_one", F.lit(1).cast("long"))
     r = running(r, ["user_id"], "start_ts", ["start_ts", "device", "session_number"], F.col("_one"),
                 "earlier_sessions", how="sum", inclusive=False)

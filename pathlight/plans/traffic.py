@@ -15,6 +15,7 @@ from pathlight.operators import sessions as S
 from pathlight.operators.weblog import page_view_fields as parse_fields
 from pathlight.operators.weblog import traffic_views
 from pathlight.sources.tables import read_days, read_table
+from pathlight.session import checkpoint
 
 PAGE_VIEW_COLUMNS = (
     "log_id", "dt", "user_id", "url", "access_host", "access_time", "user_agent", "raw_json", "received_at",
@@ -159,7 +160,7 @@ def service_transitions(spark: SparkSession, folder: str, days=None) -> DataFram
     views = _views(spark, folder, days).dropDuplicates(["log_id"])
     s = S.device_sessions(traffic_views(views)).select(
         *S.DEVICE_SESSION_KEYS, "session_number", "event_ts", "service", "log_id", "url"
-    ).checkpoint()
+    ).transform(checkpoint)
     moves = S.session_transitions(s)
     return moves.groupBy("dt", "from_service", "to_service").agg(
         F.count(F.lit(1)).alias("moves"),

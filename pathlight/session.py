@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for written tables and checkpoints.
 
-    Jobs that write tables (feeds, ingested logs, refreshed history) and
-    ``DataFrame.checkpoint`` both use it, so every executor sees the same
-    files.  It must be set by whoever owns the session.
+    The cluster names it in ``spark.checkpoint.dir``.  A session that names none
+    gets a folder below its warehouse, which every executor reaches as well.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared work folder for one job's output."""
     return "/".join([work_dir(spark), "pathlight", *parts])
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder, so that it is computed once and outlives executors."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
