@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +32,29 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """``df`` written to the shared work folder, so that it is computed once and outlives executors."""
     work_dir(df.sparkSession)
     return df.checkpoint()
+
+
+class StepTables:
+    """Tables that a job writes on its way, in a new shared folder that goes when the job is through.
+
+    Parquet keeps them much smaller than checkpoints.  What the job returns must
+    not read them any more, so it is stored last, with ``checkpoint``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = job_dir(spark, "steps", uuid.uuid4().hex)
+        self._count = 0
+
+    def __enter__(self) -> StepTables:
+        return self
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        path = f"{self._folder}/{self._count}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
