@@ -15,7 +15,9 @@ Only a few positions then have to meet across the cluster:
 2. Stretches whose anchor occurs once are unique.  Stretches that are equal as a
    whole are repeated.
 3. What is left shares an anchor but differs somewhere, which happens at the ends of
-   repeated passages.  There, and only there, single windows are compared.
+   repeated passages.  Such stretches are cut into short ones, which are judged in the
+   same way by the bytes that all their windows have in common, and last of all into
+   single windows.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ from pathlight.llm.text import read
 from pathlight.session import StepTables, checkpoint
 
 #: Bytes of text that are worked on at once, whatever the length of the documents.
-BLOCK = 1 << 18
+BLOCK = 1 << 16
+#: Windows in a stretch at each step of the comparison after the anchors.
+STEPS = (16, 1)
 #: Odd multipliers of the two independent identifiers that together tell strings apart.
 _LANES = (
     (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)),
@@ -57,9 +61,12 @@ def _pair(ids: np.ndarray, size: int, length: int, lane: int) -> np.ndarray:
     return _refine(ids[: len(ids) - gap], ids[gap:], lane) if gap else ids
 
 
-def bucket_ids(data: np.ndarray, length: int, lane: int) -> tuple[np.ndarray, int]:
-    """Identifiers of the longest power-of-two strings up to ``length`` bytes, and their size."""
-    ids, size = data.astype(np.uint64), 1
+def bucket_ids(ids: np.ndarray, length: int, lane: int, size: int = 1) -> tuple[np.ndarray, int]:
+    """Identifiers of the longest power-of-two strings up to ``length`` bytes, and their size.
+
+    Starts from the bytes themselves or from identifiers for a smaller ``size``.
+    """
+    ids = ids.astype(np.uint64, copy=False)
     while size < 8 and size * 2 <= length:  # up to eight bytes fit into an identifier as they are
         ids = ids[:-size] | (ids[size:] << np.uint64(8 * size))
         size *= 2
@@ -83,6 +90,22 @@ def _signed(ids: np.ndarray) -> pa.Array:
     return pa.array(ids.view(np.int64))
 
 
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` integers from ``starts[i]`` on, for all i one after another."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
+def _rows(batch: pa.RecordBatch, owner: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per stretch with the key of the text that it is from."""
+    owner = pa.array(owner)
+    keys = {k: batch.column(k).take(owner) for k in ("k1", "k2")}
+    return pa.record_batch({k: _signed(v) if v.dtype == np.uint64 else pa.array(v.astype(np.int64)) for k, v in columns.items()} | keys)
+
+
+_KEYS = "k1 long, k2 long"
+_STRETCH = f"c1 long, c2 long, s1 long, s2 long, low long, windows long, lead long, {_KEYS}"
+
+
 def _pieces(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Cuts a column of texts into blocks: bytes, window starts in them, row and offset in the row's text of each start."""
     column = column.cast(pa.large_binary())
@@ -106,7 +129,7 @@ def _pieces(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndar
         row = last
 
 
-def _stretches(length: int, anchor: int, only_anchors: bool):
+def _anchored(length: int, anchor: int, only_anchors: bool):
     """Task that gives a row for each stretch of windows that share their anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,41 +140,54 @@ def _stretches(length: int, anchor: int, only_anchors: bool):
                 order = (anchors & ~_POSITION) | np.arange(len(anchors), dtype=np.uint64)
                 at = (_least(order, length - anchor + 1)[starts] & _POSITION).astype(np.int64)
                 first = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(rows, prepend=-1))
+                chosen = anchors[at[first]]
                 if only_anchors:
-                    yield pa.record_batch([_signed(anchors[at[first]])], names=["anchor"])
+                    yield pa.record_batch({"c1": _signed(chosen)})
                     continue
                 counts = np.diff(first, append=len(at))
-                sums = []
-                for lane in (0, 1):
-                    ids, size = bucket_ids(data, length, lane)
-                    low, high = starts[first], starts[first] + counts - 1 + length - size
-                    sums.append(_refine(_refine(ids[low], ids[(low + high) // 2], lane), ids[high], lane))
-                owner = pa.array(rows[first])
-                yield pa.record_batch(
-                    [_signed(anchors[at[first]]), *map(_signed, sums), batch.column("k1").take(owner), batch.column("k2").take(owner),
-                     pa.array(offsets[first].astype(np.int64)), pa.array(counts.astype(np.int32))],
-                    names=["anchor", "s1", "s2", "k1", "k2", "low", "windows"],
+                whole = []
+                for lane, (ids, size) in enumerate((bucket_ids(ids, length, 0, size), bucket_ids(data, length, 1))):
+                    low = starts[first]
+                    high = low + counts - 1 + length - size
+                    whole.append(_refine(_refine(ids[low], ids[(low + high) // 2], lane), ids[high], lane))
+                yield _rows(
+                    batch, rows[first], c1=chosen, c2=np.zeros(len(first)), s1=whole[0], s2=whole[1],
+                    low=offsets[first], windows=counts, lead=at[first] - starts[first],
                 )
 
     return run
 
 
-def _single_windows(length: int):
-    """Task that gives the identifiers of every window in the stretches listed in ``parts``."""
+def _shorter(length: int, step: int):
+    """Task that cuts the stretches in ``parts`` at every ``step`` windows, counted from the anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, parts = batch.column("text").cast(pa.large_binary()), batch.column("parts")
-            for row in range(len(batch)):
-                data = np.frombuffer(texts[row].as_buffer(), np.uint8)
-                for part in parts[row].as_py() or ():
-                    low, count = part["low"], part["windows"]
-                    piece, out = data[low : low + count + length - 1], []
-                    for lane in (0, 1):
-                        ids, size = bucket_ids(piece, length, lane)
-                        out.append(_signed(_pair(ids, size, length, lane)))
-                    keys = [pa.array(np.full(count, batch.column(k)[row].as_py())) for k in ("k1", "k2")]
-                    yield pa.record_batch([*out, *keys, pa.array(np.arange(low, low + count))], names=["w1", "w2", "k1", "k2", "low"])
+            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :]
+            data = np.frombuffer(texts.buffers()[2], np.uint8)
+            every = np.repeat(np.arange(len(batch)), np.diff(parts.offsets.to_numpy()))
+            fields = [c.to_numpy() for c in parts.flatten().flatten()]
+            taken = np.cumsum(fields[1] + length - 1) // BLOCK
+            for block in np.unique(taken):
+                owner, (low, windows, lead) = every[taken == block], (f[taken == block] for f in fields)
+                sizes = windows + length - 1
+                piece = data[_spread(ends[owner] + low, sizes)]
+                base = np.cumsum(sizes) - sizes  # where each part begins in the piece
+                # Windows are numbered by their distance from the anchor, which equal windows agree on.
+                groups = lead // step - (lead - windows + 1) // step + 1
+                part = np.repeat(np.arange(len(low)), groups)
+                group = _spread((lead - windows + 1) // step, groups)
+                near = np.maximum(group * step, (lead - windows + 1)[part])
+                far = np.minimum(group * step + step - 1, lead[part])
+                at = (base + lead)[part]  # the anchor
+                columns: dict[str, np.ndarray] = {}
+                for lane, (core, whole) in enumerate((("c1", "s1"), ("c2", "s2"))):
+                    ids, size = bucket_ids(piece, length - step + 1, lane)
+                    columns[core] = _refine(ids[at - group * step], ids[at - group * step - step + 1 + length - size], lane)
+                    columns[whole] = _refine(ids[at - far], ids[at - near + length - size], lane)
+                columns |= {"low": low[part] + lead[part] - far, "windows": far - near + 1, "lead": far}
+                yield _rows(batch, owner[part], **{c: columns[c] for c in ("c1", "c2", "s1", "s2", "low", "windows", "lead")})
 
     return run
 
@@ -166,8 +202,7 @@ def _cut(length: int):
             for row in range(len(batch)):
                 data = np.frombuffer(texts[row].as_buffer(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
-                spans = found[row].values.flatten() if found[row].is_valid else ([], [])
-                low, count = (np.asarray(s, np.int64) for s in spans)
+                low, count, _ = (c.to_numpy() for c in found[row].values.flatten())
                 np.add.at(edges, low, 1)
                 np.add.at(edges, low + count - 1 + length, -1)
                 gone = np.cumsum(edges[:-1]) > 0
@@ -185,7 +220,26 @@ def _content_key(text: Column) -> dict[str, Column]:
     return {k: F.conv(F.substring(digest, at, 16), 16, -10).cast("long") for k, at in (("k1", 1), ("k2", 17))}
 
 
-_KEYS = "k1 long, k2 long"
+def _judge(stretches: DataFrame, tables: StepTables) -> DataFrame:
+    """Per text, ``spans``: stretches that occur again as a whole; ``parts``: those to be compared more closely.
+
+    A stretch can hold repeated windows only if its common bytes, ``c1`` and ``c2``,
+    occur again.  Of equal stretches one stands for all in the closer comparison.
+    """
+    core, whole = ["c1", "c2"], ["c1", "c2", "s1", "s2", "windows"]
+    place = F.struct("k1", "k2", "low")
+    kinds = tables.store(stretches.groupBy(*whole).agg(F.count("*").alias("times"), F.min(place).alias("sample")))
+    mixed = kinds.groupBy(*core).count().where("count > 1").select(*core, F.lit(True).alias("mixed"))
+    telling = kinds.join(mixed, core, "left").where("times > 1 or mixed")
+    span = F.struct("low", "windows", "lead")
+    return (
+        stretches.join(telling, whole)
+        .groupBy("k1", "k2")
+        .agg(
+            F.collect_set(F.when(F.col("times") > 1, span)).alias("spans"),
+            F.collect_set(F.when(F.col("mixed") & (place == F.col("sample")), span)).alias("parts"),
+        )
+    )
 
 
 def repeated_spans(texts: DataFrame, tables: StepTables, length: int = 400, anchor: int = 128) -> DataFrame:
@@ -194,37 +248,18 @@ def repeated_spans(texts: DataFrame, tables: StepTables, length: int = 400, anch
     ``texts`` holds ``k1, k2, text`` with one row per occurrence, so copies count.
     ``spans`` lists stretches of ``windows`` repeated windows from byte ``low`` on.
     """
-    scan = lambda only: texts.mapInArrow(
-        _stretches(length, anchor, only), "anchor long" if only else f"anchor long, s1 long, s2 long, {_KEYS}, low long, windows int"
-    )
-    shared = scan(True).groupBy("anchor").count().where("count > 1").select("anchor")
-    stretches = tables.store(scan(False).join(shared, "anchor", "left_semi"))
-
-    whole = ["anchor", "s1", "s2"]
-    kinds = tables.store(stretches.groupBy(*whole).agg(F.count("*").alias("times"), F.min(F.struct("k1", "k2", "low")).alias("sample")))
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("mixed"))
-    judged = stretches.join(kinds.join(mixed, "anchor", "left").where("times > 1 or mixed"), whole)
-    marked = judged.select(
-        "k1", "k2", F.struct("low", "windows").alias("span"), (F.col("times") > 1).alias("repeated"),
-        # One stretch of each kind is compared window by window with the other kinds.
-        (F.col("mixed").isNotNull() & (F.struct("k1", "k2", "low") == F.col("sample"))).alias("compare"),
-    )
-    per_text = marked.groupBy("k1", "k2").agg(
-        F.collect_set(F.when(F.col("repeated"), F.col("span"))).alias("spans"),
-        F.collect_set(F.when(F.col("compare"), F.col("span"))).alias("parts"),
-    )
-    found = tables.store(texts.join(per_text, ["k1", "k2"]).dropDuplicates(["k1", "k2"]))
-
-    windows = tables.store(
-        found.where("size(parts) > 0").select("k1", "k2", "text", "parts").mapInArrow(_single_windows(length), f"w1 long, w2 long, {_KEYS}, low long")
-    )
-    again = windows.groupBy("w1", "w2").count().where("count > 1").select("w1", "w2")
-    single = windows.join(again, ["w1", "w2"], "left_semi").groupBy("k1", "k2").agg(
-        F.collect_list(F.struct("low", F.lit(1).alias("windows"))).alias("more")
-    )
-    return found.join(single, ["k1", "k2"], "left").select(
-        "k1", "k2", "text", F.concat("spans", F.coalesce("more", F.array().cast("array<struct<low:bigint,windows:int>>"))).alias("spans")
-    ).where("size(spans) > 0")
+    shared = texts.mapInArrow(_anchored(length, anchor, True), "c1 long").groupBy("c1").count().where("count > 1").select("c1")
+    stretches = texts.mapInArrow(_anchored(length, anchor, False), _STRETCH).join(shared, "c1", "left_semi")
+    judged = tables.store(_judge(tables.store(stretches), tables))
+    found = tables.store(texts.join(judged.select("k1", "k2", "parts"), ["k1", "k2"]).dropDuplicates(["k1", "k2"]))
+    spans, parts = judged, found
+    for step in STEPS:
+        cut = parts.where("size(parts) > 0").select("k1", "k2", "text", "parts").mapInArrow(_shorter(length, step), _STRETCH)
+        judged = tables.store(_judge(tables.store(cut), tables))
+        spans = spans.unionByName(judged)
+        parts = found.drop("parts").join(judged.where("size(parts) > 0").select("k1", "k2", "parts"), ["k1", "k2"])
+    per_text = spans.where("size(spans) > 0").groupBy("k1", "k2").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return found.drop("parts").join(per_text, ["k1", "k2"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, keep_bytes: bool = False) -> DataFrame:
