@@ -102,6 +102,11 @@ def _rows(batch: pa.RecordBatch, owner: np.ndarray, **columns: np.ndarray) -> pa
     return pa.record_batch({k: _signed(v) if v.dtype == np.uint64 else pa.array(v.astype(np.int64)) for k, v in columns.items()} | keys)
 
 
+def _scopes(batch: pa.RecordBatch, owner: np.ndarray) -> np.ndarray:
+    """What keeps the stretches of different scopes apart."""
+    return batch.column("scope").to_numpy().view(np.uint64)[owner]
+
+
 _KEYS = "k1 long, k2 long"
 _STRETCH = f"c1 long, c2 long, s1 long, s2 long, low long, windows long, lead long, {_KEYS}"
 
@@ -140,7 +145,7 @@ def _anchored(length: int, anchor: int, only_anchors: bool):
                 order = (anchors & ~_POSITION) | np.arange(len(anchors), dtype=np.uint64)
                 at = (_least(order, length - anchor + 1)[starts] & _POSITION).astype(np.int64)
                 first = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(rows, prepend=-1))
-                chosen = anchors[at[first]]
+                chosen = anchors[at[first]] ^ _scopes(batch, rows[first])
                 if only_anchors:
                     yield pa.record_batch({"c1": _signed(chosen)})
                     continue
@@ -187,6 +192,7 @@ def _shorter(length: int, step: int):
                     columns[core] = _refine(ids[at - group * step], ids[at - group * step - step + 1 + length - size], lane)
                     columns[whole] = _refine(ids[at - far], ids[at - near + length - size], lane)
                 columns |= {"low": low[part] + lead[part] - far, "windows": far - near + 1, "lead": far}
+                columns["c1"] ^= _scopes(batch, owner[part])
                 yield _rows(batch, owner[part], **{c: columns[c] for c in ("c1", "c2", "s1", "s2", "low", "windows", "lead")})
 
     return run
@@ -214,21 +220,24 @@ def _cut(length: int):
     return run
 
 
-def _content_key(text: Column) -> dict[str, Column]:
+def content_key(text: Column) -> dict[str, Column]:
     """128 bits that stand for a text; copies share theirs, and so their spans."""
     digest = F.md5(text.cast("binary"))
     return {k: F.conv(F.substring(digest, at, 16), 16, -10).cast("long") for k, at in (("k1", 1), ("k2", 17))}
 
 
-def _judge(stretches: DataFrame, tables: StepTables) -> DataFrame:
+def _judge(stretches: DataFrame, tables: StepTables, elsewhere: bool) -> DataFrame:
     """Per text, ``spans``: stretches that occur again as a whole; ``parts``: those to be compared more closely.
 
     A stretch can hold repeated windows only if its common bytes, ``c1`` and ``c2``,
     occur again.  Of equal stretches one stands for all in the closer comparison.
+    With ``elsewhere`` only what occurs in different texts counts as repeated.
     """
     core, whole = ["c1", "c2"], ["c1", "c2", "s1", "s2", "windows"]
     place = F.struct("k1", "k2", "low")
-    kinds = tables.store(stretches.groupBy(*whole).agg(F.count("*").alias("times"), F.min(place).alias("sample")))
+    text = F.struct("k1", "k2")
+    times = F.when(F.min(text) != F.max(text), 2).otherwise(1) if elsewhere else F.count("*")
+    kinds = tables.store(stretches.groupBy(*whole).agg(times.alias("times"), F.min(place).alias("sample")))
     mixed = kinds.groupBy(*core).count().where("count > 1").select(*core, F.lit(True).alias("mixed"))
     telling = kinds.join(mixed, core, "left").where("times > 1 or mixed")
     span = F.struct("low", "windows", "lead")
@@ -237,25 +246,30 @@ def _judge(stretches: DataFrame, tables: StepTables) -> DataFrame:
         .groupBy("k1", "k2")
         .agg(
             F.collect_set(F.when(F.col("times") > 1, span)).alias("spans"),
-            F.collect_set(F.when(F.col("mixed") & (place == F.col("sample")), span)).alias("parts"),
+            F.collect_set(F.when(F.col("mixed") & ((F.col("times") == 1) | (place == F.col("sample"))), span)).alias("parts"),
         )
     )
 
 
-def repeated_spans(texts: DataFrame, tables: StepTables, length: int = 400, anchor: int = 128) -> DataFrame:
+def repeated_spans(
+    texts: DataFrame, tables: StepTables, length: int = 400, anchor: int = 128, within: str | None = None
+) -> DataFrame:
     """Texts that hold a repeated window, with the windows: ``k1, k2, text, spans``.
 
     ``texts`` holds ``k1, k2, text`` with one row per occurrence, so copies count.
     ``spans`` lists stretches of ``windows`` repeated windows from byte ``low`` on.
+    With ``within``, an integer column of ``texts``, a window must occur in another
+    text with the same value, and further copies of a text do not count.
     """
+    texts = texts.select("k1", "k2", "text", (F.col(within) if within else F.lit(0)).cast("long").alias("scope"))
     shared = texts.mapInArrow(_anchored(length, anchor, True), "c1 long").groupBy("c1").count().where("count > 1").select("c1")
     stretches = texts.mapInArrow(_anchored(length, anchor, False), _STRETCH).join(shared, "c1", "left_semi")
-    judged = tables.store(_judge(tables.store(stretches), tables))
+    judged = tables.store(_judge(tables.store(stretches), tables, within is not None))
     found = tables.store(texts.join(judged.select("k1", "k2", "parts"), ["k1", "k2"]).dropDuplicates(["k1", "k2"]))
     spans, parts = judged, found
     for step in STEPS:
-        cut = parts.where("size(parts) > 0").select("k1", "k2", "text", "parts").mapInArrow(_shorter(length, step), _STRETCH)
-        judged = tables.store(_judge(tables.store(cut), tables))
+        cut = parts.where("size(parts) > 0").select("k1", "k2", "text", "scope", "parts").mapInArrow(_shorter(length, step), _STRETCH)
+        judged = tables.store(_judge(tables.store(cut), tables, within is not None))
         spans = spans.unionByName(judged)
         parts = found.drop("parts").join(judged.where("size(parts) > 0").select("k1", "k2", "parts"), ["k1", "k2"])
     per_text = spans.where("size(spans) > 0").groupBy("k1", "k2").agg(F.flatten(F.collect_list("spans")).alias("spans"))
@@ -273,7 +287,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, keep_b
     are copies of each other and lose what is long enough.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", text.alias("text")).withColumns(_content_key(F.col("text")))
+    keyed = docs.select("doc_id", text.alias("text")).withColumns(content_key(F.col("text")))
     with StepTables(docs.sparkSession) as tables:
         spans = repeated_spans(keyed.select("k1", "k2", "text"), tables, length, anchor)
         schema = f"{_KEYS}, n_removed long, n_spans long, kept_sha256 string, kept binary"
