@@ -238,8 +238,9 @@ def _judge(stretches: DataFrame, tables: StepTables, elsewhere: bool) -> DataFra
     text = F.struct("k1", "k2")
     times = F.when(F.min(text) != F.max(text), 2).otherwise(1) if elsewhere else F.count("*")
     kinds = tables.store(stretches.groupBy(*whole).agg(times.alias("times"), F.min(place).alias("sample")))
-    mixed = kinds.groupBy(*core).count().where("count > 1").select(*core, F.lit(True).alias("mixed"))
-    telling = kinds.join(mixed, core, "left").where("times > 1 or mixed")
+    # Stored, so that Spark can split the joins below where one string is very common.
+    mixed = tables.store(kinds.groupBy(*core).count().where("count > 1").select(*core, F.lit(True).alias("mixed")))
+    telling = tables.store(kinds.join(mixed, core, "left").where("times > 1 or mixed"))
     span = F.struct("low", "windows", "lead")
     return (
         stretches.join(telling, whole)
@@ -263,7 +264,7 @@ def repeated_spans(
     """
     texts = texts.select("k1", "k2", "text", (F.col(within) if within else F.lit(0)).cast("long").alias("scope"))
     shared = texts.mapInArrow(_anchored(length, anchor, True), "c1 long").groupBy("c1").count().where("count > 1").select("c1")
-    stretches = texts.mapInArrow(_anchored(length, anchor, False), _STRETCH).join(shared, "c1", "left_semi")
+    stretches = texts.mapInArrow(_anchored(length, anchor, False), _STRETCH).join(tables.store(shared), "c1", "left_semi")
     judged = tables.store(_judge(tables.store(stretches), tables, within is not None))
     found = tables.store(texts.join(judged.select("k1", "k2", "parts"), ["k1", "k2"]).dropDuplicates(["k1", "k2"]))
     spans, parts = judged, found
