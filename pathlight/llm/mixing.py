@@ -132,6 +132,18 @@ def mix_sources(
     )
 
 
+def mixed_rows(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_passes: int = 2) -> DataFrame:
+    """The rows of ``docs`` that the mix uses, with ``copies``: how many times.
+
+    ``doc_id`` must name a row; rows without one go.
+    """
+    taken = mix_sources(docs, weights, share, max_passes).where("taken > 0").select(
+        F.col("doc_id").alias("__doc"), (F.col("taken") / F.col("size")).cast("int").alias("__copies")
+    )
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "copies"]
+    return docs.join(taken, docs["doc_id"] == F.col("__doc")).select(*kept, F.col("__copies").alias("copies"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mix over all of ``documents``."""
     return mix_sources(read(spark, folder, "documents"))
