@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from pathlight.session import checkpoint
 
 
-def _star(links: DataFrame) -> DataFrame:
-    """Ties every node's larger neighbours to its smallest one, which keeps components whole."""
+def _large_star(links: DataFrame) -> DataFrame:
+    """Ties every node's larger neighbours to the least of the node and all its neighbours."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    large = both.join(least, "a").where("b > a").select(F.col("low").alias("b"), F.col("b").alias("a"))
-    small = least.where("low < a").select("a", F.col("low").alias("b"))
-    return large.unionByName(small).where("a != b").distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Ties every node and its smaller neighbours to the least of them; ``a`` is the larger end of each link."""
+    least = links.groupBy("a").agg(F.min("b").alias("low"))
+    smaller = links.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return smaller.unionByName(least.select("a", F.col("low").alias("b"))).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``, any order); a component's name is its least node.
 
-    Rounds of ties to the smallest neighbour end once they change nothing: every
-    node then points straight at the least one.  Their number grows with the
-    logarithm of the longest path.
+    Ties to larger and to smaller neighbours alternate until they change nothing.
+    Every node then points straight at the least one.  Neither adds links, and the
+    number of rounds grows with the logarithm of the number of nodes.
     """
-    links = checkpoint(links.where("a != b").select("a", "b").distinct())
+    links = checkpoint(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
-        links = checkpoint(_star(links))
+        links = checkpoint(_small_star(_large_star(links)))
         now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == state:
             break

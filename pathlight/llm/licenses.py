@@ -86,7 +86,7 @@ def canonical_lines(text: Column) -> Column:
     lines = F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}\n]+", " ")
     for pattern, common in EQUIVALENT_SPELLINGS:
         lines = F.regexp_replace(lines, pattern, common)
-    return F.filter(F.transform(F.split(lines, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(lines, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _digest(words: Column) -> Column:

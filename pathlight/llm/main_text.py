@@ -69,7 +69,8 @@ def _is_aside(tag: str, attributes: str) -> bool:
         return True
     if tag in ("body", "html", "article", "main"):
         return False
-    names = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", f"{found.get('class', '')} {found.get('id', '')}").lower())
+    given = f"{found.get('class', '')} {found.get('id', '')}"
+    names = re.split(r"[^a-z]+", f"{given} {re.sub(r'(?<=[a-z])(?=[A-Z])', ' ', given)}".lower())
     return not _ASIDE_NAMES.isdisjoint(names)
 
 

@@ -230,7 +230,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         members = tables.store(members.join(company, "node"))
         centres = tables.store(members.groupBy("bucket").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("centre")))
 
-        wanted = members.select("node").distinct()
+        # The wanted texts grow with the corpus, so they are never broadcast.
+        wanted = members.select("node").distinct().hint("merge")
         vectors = tables.store(
             texts.withColumnRenamed("doc_id", "node").join(wanted, "node").mapInArrow(_vectors(factors), "node long, codes binary, weights binary")
             .dropDuplicates(["node"])

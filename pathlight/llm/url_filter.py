@@ -12,7 +12,6 @@ that the models have not counted.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,14 +46,13 @@ def url_path(url: Column) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
-    fits = [
-        F.when(
-            ((host == of) | host.endswith("." + of)) & path.startswith(prefix),
-            F.struct(F.lit(of + prefix).alias("rule"), F.lit(verdict).alias("verdict")),
-        )
-        for of, prefix, verdict in sorted(rules, key=lambda r: -len(r[0] + r[1]))
-    ]
-    return F.coalesce(*fits)
+    ordered = sorted(rules, key=lambda r: -len(r[0] + r[1]))
+    listed = F.array(*[
+        F.struct(F.lit(of).alias("of"), F.lit(f".{of}").alias("below"), F.lit(prefix).alias("prefix"), F.lit(of + prefix).alias("rule"), F.lit(verdict).alias("verdict"))
+        for of, prefix, verdict in ordered
+    ])
+    fits = F.filter(listed, lambda r: ((host == r["of"]) | host.endswith(r["below"])) & path.startswith(r["prefix"]))
+    return F.get(fits, 0)
 
 
 def _strings(address: Column) -> Column:
@@ -103,6 +101,7 @@ def _log_ratios(strings: DataFrame) -> DataFrame:
 def _threshold(scored: DataFrame, step: float = 0.01, reach: int = 1000) -> float | None:
     """The score that best splits the two classes, each weighing the same; None without both classes.
 
+    It lies in the middle of a gap between scores, the widest one if several are as good.
     Scores fall into at most ``2 * reach + 1`` bins, whatever the number of rows.
     """
     bins = (
@@ -113,11 +112,11 @@ def _threshold(scored: DataFrame, step: float = 0.01, reach: int = 1000) -> floa
     allowed, blocked = (sum(b[c] for b in bins) for c in CLASSES)
     if not allowed or not blocked:
         return None
-    best, below_allowed, below_blocked = (0.0, 0.0, -reach * step), 0, 0
+    best, below_allowed, below_blocked, last = (0.0, 0.0, 0.0), 0, 0, -reach - 1
     for b in bins:
         right = 1 - below_allowed / allowed + below_blocked / blocked
-        best = max(best, (right, -abs(b["bin"] * step), b["bin"] * step))
-        below_allowed, below_blocked = below_allowed + b["allow"], below_blocked + b["block"]
+        best = max(best, (right, b["bin"] - last, (b["bin"] + last + 1) / 2 * step))
+        below_allowed, below_blocked, last = below_allowed + b["allow"], below_blocked + b["block"], b["bin"]
     return best[2]
 
 
