@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Texts that mean "missing" in the score feeds, compared exactly (untrimmed).
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 # An optionally signed decimal number: digits with an optional fraction.
-DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Exact type for summing text numbers; the feeds carry at most a few decimals.
-EXACT_DECIMAL = "decimal(38,6)"
+DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# Whole parts and fractions are summed apart, so neither takes digits from the other.
+WHOLE, FRACTION = "decimal(28,0)", "decimal(28,28)"
 
 
 def _col(c):
@@ -27,20 +27,32 @@ def text_number_status(text: Column | str) -> Column:
     )
 
 
-def text_decimal(text: Column | str, junk_as_zero: bool) -> Column:
-    """Exact decimal value of a text number.
+def sum_text_numbers(*texts: Column | str) -> Column:
+    """Exact sum, as a double, of text numbers over a group.
 
-    Missing markers give NULL; junk gives 0 when ``junk_as_zero`` (the way a
-    SQL engine that sums text treats it) and NULL otherwise.
+    Missing markers add nothing, and the sum is NULL if all values are missing;
+    junk counts as 0, the way a SQL engine that sums text treats it.  Several
+    columns are added up, and then each must have a value.
     """
-    t = _col(text)
-    value = F.trim(t).try_cast(EXACT_DECIMAL)
-    junk = F.lit(0).cast(EXACT_DECIMAL) if junk_as_zero else F.lit(None).cast(EXACT_DECIMAL)
-    return (
-        F.when(t.isNull() | t.isin(*MISSING_MARKERS), F.lit(None).cast(EXACT_DECIMAL))
-        .when(F.trim(t).rlike(DECIMAL_RE), value)
-        .otherwise(junk)
-    )
+    whole, fraction = None, None
+    for text in texts:
+        t = F.trim(_col(text))
+        missing = _col(text).isNull() | _col(text).isin(*MISSING_MARKERS)
+        number = F.when(t.rlike(DECIMAL_RE), t).otherwise("0")
+        digits = F.substring(F.regexp_extract(number, r"\.([0-9]+)", 1), 1, 28)
+        part = F.concat(F.when(number.startswith("-"), "-").otherwise(""), F.lit("0."), digits, F.lit("0"))
+        w = F.sum(F.when(~missing, F.substring_index(number, ".", 1).try_cast(WHOLE)))
+        f = F.sum(F.when(~missing, part.try_cast(FRACTION)))
+        whole, fraction = (w, f) if whole is None else (whole + w, fraction + f)
+    # One rounding to a double at the end; large sums have no room for more than ten places.
+    near = (whole.try_cast("decimal(38,27)") + fraction.cast("decimal(38,27)")).cast("double")
+    far = (whole.cast("decimal(38,0)") + fraction.cast("decimal(38,9)")).cast("double")
+    return F.when(F.abs(whole) < 1_000_000_000, near).otherwise(far)
+
+
+def plain_text(number: Column | str) -> Column:
+    """A number as decimal digits without an exponent, so that text feeds can carry it."""
+    return _col(number).cast("decimal(38,20)").cast("string")
 
 
 def band_grade(score: Column | str, width: float) -> Column:

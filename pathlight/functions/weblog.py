@@ -137,13 +137,15 @@ def device_class(user_agent: Column | str, rules=DEVICE_RULES, default: str = DE
 def is_refresh(raw_json: Column | str, path: str = REFRESH_JSON_PATH) -> Column:
     """True when the JSON flag is ``true`` or ``"true"``; false for anything else or bad JSON.
 
-    The document is parsed only when it mentions the flag's name at all, so
-    the JSON parser runs on a fraction of the rows.
+    The JSON functions stop reading once they have a value, so text after the
+    document would go unseen.  Inside an array and inside an object such text is
+    an error, whichever brackets it holds.
     """
     raw = _col(raw_json)
-    name = path.rsplit(".", 1)[-1]
-    flag = F.get_json_object(raw, path) == F.lit("true")
-    return F.coalesce(F.when(raw.contains(name), flag), F.lit(False))
+    tail = path.removeprefix("$")
+    in_array = F.get_json_object(F.concat(F.lit("["), raw, F.lit("]")), f"$[0]{tail}")
+    in_object = F.get_json_object(F.concat(F.lit('{"d":'), raw, F.lit("}")), f"$.d{tail}")
+    return F.coalesce((in_array == "true") & (in_object == "true"), F.lit(False))
 
 
 def is_internal_host(host: Column | str, patterns=INTERNAL_HOST_PATTERNS) -> Column:

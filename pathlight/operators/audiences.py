@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathlight.functions.numbers import EXACT_DECIMAL, band_grade, scaled_score, text_decimal
+from pathlight.functions.numbers import band_grade, plain_text, scaled_score, sum_text_numbers
 from pathlight.operators.ordered import position
 
 AUDIENCE_SIZE = 10000
@@ -13,8 +13,17 @@ SCALED_BAND_WIDTH = 10
 INACTIVE_MAX_ACTIVITY = 1
 
 
+def as_text(feed: DataFrame) -> DataFrame:
+    """The feed with every column as text, fractions in plain digits."""
+    return feed.select(*[
+        (plain_text(f"`{c}`") if kind in ("double", "float") else F.col(f"`{c}`").cast("string")).alias(c) for c, kind in feed.dtypes
+    ])
+
+
 def union_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
-    """Stack the two text feeds by name; feed B's ``category_key`` is the code and ``band`` the grade."""
+    """Stack the two feeds by name, all columns as text; feed B's ``category_key`` is the code and
+    ``band`` the grade.  Typed feeds, as the export writes them, are fine too."""
+    feed_a, feed_b = as_text(feed_a), as_text(feed_b)
     a = feed_a.select("user_id", "code", "signal_type", "score", "grade", "clicks", "pageviews", "dt",
                       F.lit("a").alias("feed"))
     b = feed_b.select(
@@ -27,23 +36,16 @@ def union_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
 def merge_scores(feeds: DataFrame) -> DataFrame:
     """Sum page views, clicks and score per user and code over all feeds and signal types.
 
-    Text numbers are summed exactly as decimals: missing markers are NULL and
-    other junk counts as 0, the way a SQL engine that sums text treats it.
-    The sums are NULL only when every value is missing.
+    Text numbers are summed exactly: missing markers are NULL and other junk counts as
+    0, the way a SQL engine that sums text treats it.  The sums are NULL only when every
+    value is missing.
     """
-    g = feeds.groupBy("user_id", "code").agg(
-        F.sum(text_decimal("pageviews", junk_as_zero=True)).alias("_pv"),
-        F.sum(text_decimal("clicks", junk_as_zero=True)).alias("_cl"),
-        F.sum(text_decimal("score", junk_as_zero=True)).alias("_sc"),
+    return feeds.groupBy("user_id", "code").agg(
+        sum_text_numbers("pageviews").alias("pageviews"),
+        sum_text_numbers("clicks").alias("clicks"),
+        sum_text_numbers("score").alias("score"),
         F.count(F.lit(1)).alias("row_count"),
-    )
-    return g.select(
-        "user_id", "code",
-        F.col("_pv").cast("double").alias("pageviews"),
-        F.col("_cl").cast("double").alias("clicks"),
-        F.col("_sc").cast("double").alias("score"),
-        "row_count",
-        (F.col("_pv") + F.col("_cl")).cast(EXACT_DECIMAL).cast("double").alias("activity"),
+        sum_text_numbers("pageviews", "clicks").alias("activity"),
     )
 
 
@@ -53,8 +55,8 @@ def rank_audiences(merged: DataFrame, dt, size: int = AUDIENCE_SIZE) -> DataFram
     Inactive means activity (page views + clicks) of at most 1; a NULL
     activity counts as active.  The rank is 0-based within (code, inactive)
     by activity then score, both descending with NULLs last, then user id;
-    it is computed with the block-parallel :func:`position`, so a popular
-    code is not ranked in one task.  The rank group is ``rank // size + 1``,
+    it is computed with :func:`position`, which spreads a popular code over
+    many tasks.  The rank group is ``rank // size + 1``,
     negated for inactive users.
     """
     d = merged.withColumn(

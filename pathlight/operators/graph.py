@@ -37,53 +37,30 @@ def section_moves(sessions: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFr
     return prev.where(same).select(F.col("_prev.s").alias("src"), F.col("section").alias("dst"))
 
 
-# Largest edge or dangling-node table broadcast to every task; beyond it the steps shuffle.
-BROADCAST_ROWS = 2_000_000
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 2000, check_every: int = 5, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, per_check: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all nodes.
 
-    ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and weight ``w``.
-    A step joins the ranks with the normalized edges, stacks the
-    contributions with each node's current rank and aggregates per node:
-    one shuffle per step, and no join with the node list.  The normalized
-    edges (and the dangling nodes) are broadcast when their counted size is
-    at most ``broadcast_rows``.  Each step's ranks are checkpointed: a step
-    reads the previous ranks three times, so without the cut the plan would
-    grow threefold per step.  Every ``check_every`` steps the largest change
-    of the last step is read from the checkpointed rows; iteration stops
-    when no rank moved more than ``tol``.  Returns ``node`` and ``rank``.
+    ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and weight ``w``.  Mass that is
+    spread evenly only rescales the result, so it is left out on the way and the ranks are
+    brought to a sum of 1 at the end.  A step is one join with the edges and one sum per
+    node.  After every ``per_check`` steps the ranks are checkpointed; iteration ends once
+    no rank moves by more than ``tol``.  Returns ``node`` and ``rank``.
     """
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).transform(checkpoint)
-    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").transform(checkpoint)
-    if trans.count() <= broadcast_rows:
-        trans = F.broadcast(trans)
-    if dangling.count() <= broadcast_rows:
-        dangling = F.broadcast(dangling)
+    totals = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+    shares = edges.join(totals, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).transform(checkpoint)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).transform(checkpoint)
-    teleport = (1.0 - damping) / n
-    for step in range(1, max_iter + 1):
-        flows = ranks.join(trans, F.col("node") == F.col("src")).select(
-            F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("_c"), F.lit(None).cast("double").alias("_p")
-        )
-        own = ranks.select("node", F.lit(0.0).alias("_c"), F.col("rank").alias("_p"))
-        lost = ranks.join(dangling, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        g = flows.unionByName(own).groupBy("node").agg(F.sum("_c").alias("_in"), F.max("_p").alias("prev"))
-        new = g.select(
-            "node",
-            (F.lit(teleport) + F.lit(damping) * (F.col("_in") + lost / F.lit(float(n)))).alias("rank"),
-            "prev",
-        )
-        new = new.transform(checkpoint)
-        ranks = new.select("node", "rank")
-        if step % check_every == 0:
-            moved = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-            if moved is None or moved <= tol:
-                break
-    return ranks
+    given = nodes.select("node", F.lit((1.0 - damping) / n).alias("_r")).transform(checkpoint)
+    moved = None
+    while moved is None or moved > tol:
+        for _ in range(per_check):
+            before = ranks
+            flows = ranks.join(shares, F.col("node") == F.col("src")).select(F.col("dst").alias("node"), (damping * F.col("rank") * F.col("p")).alias("_r"))
+            ranks = given.unionByName(flows).groupBy("node").agg(F.sum("_r").alias("rank"))
+        change = ranks.join(before.withColumnRenamed("rank", "_old"), "node").transform(checkpoint)
+        ranks = change.select("node", "rank")
+        moved = change.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.withColumn("rank", F.col("rank") / total)

@@ -3,13 +3,13 @@
 A plain window partitioned by a key puts every row of that key into one
 task.  With a crawler or a popular category holding a third of a table, that
 single task becomes the whole job.  The operators here split each key into
-*blocks* that follow the sort order (time buckets, or value groups plus a
-prefix of the tie-breaker), scan every block in its own window partition,
+*blocks* that follow the sort order (time buckets, or ranges of the sorted
+table), scan every block in its own window partition,
 summarise each block in a small table, prefix-scan the summaries and join the
 carried values back.  Results are exact; only the degree of parallelism
-changes.  The rows are hash-partitioned by key and block once; the block
-summary, the per-block window and the join back all reuse that exchange, so
-the input is scanned and parsed a single time.
+changes.  The block summary and the rows are read separately, so callers with a
+costly input should checkpoint it first.  Reports that need no single rows use
+:func:`pathlight.operators.sessions.device_session_summary` instead, which reads once.
 
 All keys given to these operators must be non-NULL unless stated otherwise.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlight.functions.weblog import epoch_seconds, seconds_between
+from pathlight.session import checkpoint
 
 DEFAULT_BLOCK_S = 900
 
@@ -113,39 +114,23 @@ def running(
     return joined.withColumn(out, combined).drop(blk, "_val", "_in", "_before")
 
 
-def position(
-    df: DataFrame,
-    group: Sequence[str],
-    sort: Sequence[tuple[str, bool]],
-    tiebreak: str,
-    out: str = "rank",
-    prefix_len: int = 4,
-) -> DataFrame:
+def position(df: DataFrame, group: Sequence[str], sort: Sequence[tuple[str, bool]], tiebreak: str, out: str = "rank") -> DataFrame:
     """0-based position of each row within ``group``.
 
-    Rows are ordered by ``sort`` (pairs of column and *descending* flag, NULLs
-    last) and then by ``tiebreak`` ascending, which must be unique within the
-    group.  Rows are counted per block of equal sort values and tie-breaker
-    prefix; a small window over the block counts gives each block its offset,
-    and rows are numbered within their block.  A popular group is thus spread
-    over many tasks, and so is a heavy tie.
+    Rows are ordered by ``sort`` (pairs of column and *descending* flag, NULLs last)
+    and then by ``tiebreak`` ascending.  The whole table is range-partitioned in that
+    order and stored with its partition numbers.  Each partition numbers its own rows,
+    and the counts of the partitions before it, a few per group, are added.  A popular
+    group is thus spread over as many tasks as its rows need.
     """
-    group = list(group)
-    pfx = "_pfx"
-    d = df.withColumn(pfx, F.substring(F.col(tiebreak), 1, prefix_len))
-    block_cols = [*group, *[c for c, _ in sort], pfx]
-    counts = d.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in sort]
-    wg = (
-        Window.partitionBy(*group)
-        .orderBy(*order, F.col(pfx).asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    renamed = {c: f"_b{i}" for i, c in enumerate(block_cols)}
-    counts = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(wg), F.lit(0))).select(
-        *[F.col(c).alias(renamed[c]) for c in block_cols], "_off"
+    order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in (*sort, (tiebreak, False))]
+    placed = checkpoint(df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in group], *order).withColumn("_part", F.spark_partition_id()))
+    counts = placed.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.struct(*group, "_part").alias("_key"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
-    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in block_cols]
-    joined = d.join(counts, cond, "inner").drop(*renamed.values())
-    wr = Window.partitionBy(*block_cols).orderBy(F.col(tiebreak).asc_nulls_last())
-    return joined.withColumn(out, (F.col("_off") + F.row_number().over(wr) - 1).cast("long")).drop(pfx, "_off")
+    within = Window.partitionBy(*group, "_part").orderBy(*order)
+    numbered = placed.withColumn("_row", F.row_number().over(within) - 1)
+    joined = numbered.join(offsets, F.struct(*group, "_part").eqNullSafe(F.col("_key")))
+    return joined.withColumn(out, (F.col("_before") + F.col("_row")).cast("long")).drop("_part", "_key", "_before", "_row")

@@ -64,9 +64,3 @@ def feed_rows(scores: DataFrame) -> DataFrame:
         "user_id", "code", "score", "grade", "signal_type",
         clicks.cast("long").alias("clicks"), pageviews.cast("long").alias("pageviews"), "dt",
     )
-
-
-def as_text_feed(feed: DataFrame) -> DataFrame:
-    """A typed feed rendered as the all-text layout of the first score feed."""
-    return feed.select(*[F.col(c).cast("string").alias(c) for c in
-                         ("user_id", "code", "score", "grade", "signal_type", "clicks", "pageviews", "dt")])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathlight.functions.weblog import EPOCH
+from pathlight.functions.weblog import EPOCH, epoch_seconds, seconds_between
 from pathlight.operators.ordered import DEFAULT_BLOCK_S, running, sessionize
 
 DEVICE_SESSION_KEYS = ("dt", "user_id", "device")
@@ -35,30 +35,37 @@ def _neg_micros(ts: str):
     return -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
-def session_rollup(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per session key: start/end, views, services, landing and exit view.
+def device_session_summary(kept: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+    """One row per device session: start/end, views, services, landing and exit view.
 
-    Uses only aggregates (no per-session window), so even a session holding
-    a third of the rows is combined map-side in parallel.  The landing view
-    is the earliest (ties: lowest service, then lowest url); the exit view is
-    the latest (ties: lowest service).
+    No session can begin inside a block of time that is shorter than the allowed gap.
+    So the views are first combined per day, user, device and block, map-side, and
+    sessions are numbered and put together from these few rows.  The log is read once,
+    and no view crosses the network.  The landing view is the earliest (ties: lowest
+    service, then lowest url); the exit view is the latest (ties: lowest service).
     """
-    first = F.min(F.struct("event_ts", "service", "url"))
-    return sessions.groupBy(*keys).agg(
-        first.alias("_first"),
-        F.max("event_ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("views"),
-        F.count_distinct("service").alias("distinct_services"),
-        F.min_by("service", F.struct(_neg_micros("event_ts"), F.col("service"))).alias("last_service"),
+    if block_s > max_gap_s:
+        raise ValueError("block_s must not exceed max_gap_s")
+    keys = list(DEVICE_SESSION_KEYS)
+    blocks = kept.groupBy(*keys, F.floor(epoch_seconds("event_ts") / block_s).alias("_block")).agg(
+        F.min(F.struct("event_ts", "service", "url")).alias("_first"),
+        F.min(F.struct(_neg_micros("event_ts").alias("t"), "service")).alias("_last"),
+        F.max("event_ts").alias("_end"),
+        F.count(F.lit(1)).alias("_views"),
+        F.collect_set("service").alias("_services"),
+    )
+    day = Window.partitionBy(*keys).orderBy("_block")
+    gap = seconds_between(F.lag("_end").over(day), F.col("_first.event_ts"))
+    numbered = blocks.withColumn("_new", F.coalesce((gap > max_gap_s).cast("long"), F.lit(0))).withColumn(
+        "session_number", F.sum("_new").over(day.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    )
+    return numbered.groupBy(*keys, "session_number").agg(
+        F.min("_first").alias("_first"), F.min("_last").alias("_last"), F.max("_end").alias("end_ts"),
+        F.sum("_views").cast("long").alias("views"), F.array_distinct(F.flatten(F.collect_list("_services"))).alias("services"),
     ).select(
-        *keys,
-        F.col("_first.event_ts").alias("start_ts"),
-        "end_ts",
-        "views",
-        "distinct_services",
-        F.col("_first.service").alias("first_service"),
-        F.col("_first.url").alias("landing_url"),
-        "last_service",
+        *keys, "session_number", F.col("_first.event_ts").alias("start_ts"), "end_ts", "views",
+        F.size("services").cast("long").alias("distinct_services"), F.col("_first.service").alias("first_service"),
+        F.col("_first.url").alias("landing_url"), F.col("_last.service").alias("last_service"), "services",
     )
 
 

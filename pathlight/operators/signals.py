@@ -8,7 +8,7 @@ shuffle join otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ CLICK_EVENT = "click"
 CLICK_POSITIONS = ("top_banner", "brand_widget")
 # Ad kinds that carry an interest signal (case-sensitive substrings of the name).
 AD_NAME_PATTERNS = ("banner", "widget")
-DIGITS_RE = r"^[0-9]+$"
+DIGITS_RE = r"^[0-9]+\z"
 
 
 def map_category(df: DataFrame, mapping: DataFrame, column: str = "category", out: str = "category") -> DataFrame:
@@ -166,14 +166,22 @@ def interest_features(*signals: DataFrame) -> DataFrame:
     return out.groupBy("user_id", "category", "signal_type").agg(F.sum("value").cast("long").alias("value"))
 
 
-def feature_matrix(features: DataFrame, names: list[str]) -> DataFrame:
+def feature_matrix(features: DataFrame, kinds: Sequence[tuple[str, str]]) -> DataFrame:
     """Wide user-by-feature matrix with one column per 'category&signal_type', missing cells 0.
 
-    ``names`` lists the feature columns; passing them keeps the pivot to a
-    single pass (no discovery job) and the schema stable between runs.
+    ``kinds`` lists the (category, signal type) pairs.  Column names that Spark could not
+    tell apart, because they differ only in case, get a number.
     """
-    f = features.withColumn("feature", F.concat(F.col("category"), F.lit("&"), F.col("signal_type")))
-    return f.groupBy("user_id").pivot("feature", names).agg(F.sum("value")).na.fill(0)
+    columns, taken = [], {"user_id": 1}
+    for category, signal in kinds:
+        name = f"{category}&{signal}"
+        taken[name.lower()] = taken.get(name.lower(), 0) + 1
+        n = taken[name.lower()]
+        here = (F.col("category") == category) & (F.col("signal_type") == signal)
+        columns.append(F.coalesce(F.sum(F.when(here, F.col("value"))), F.lit(0)).alias(name if n == 1 else f"{name} ({n})"))
+    if not columns:
+        return features.select("user_id").distinct()
+    return features.groupBy("user_id").agg(*columns)
 
 
 def taxonomy_first_codes(taxonomy: DataFrame) -> DataFrame:

@@ -12,17 +12,13 @@ from pathlight.operators import audiences as U
 from pathlight.operators import scoring as C
 from pathlight.operators.signals import taxonomy_first_codes
 from pathlight.plans import interests
-from pathlight.session import job_dir
-from pathlight.sources.sinks import write_day_partition
+from pathlight.session import run_dir
+from pathlight.sources.feeds import FEED_A_COLUMNS, FEED_B_COLUMNS, read_text_csv
+from pathlight.sources.sinks import write_day
 from pathlight.sources.tables import read_table
 
 RUN_DATE = _dt.date(2031, 5, 22)
 
-FEED_SCHEMA = (
-    "user_id STRING, code STRING, score DOUBLE, grade INT, signal_type STRING, clicks BIGINT, pageviews BIGINT"
-)
-
-
 def _date(dt):
     return _dt.date.fromisoformat(dt) if isinstance(dt, str) else dt
 
@@ -48,22 +44,24 @@ def score_feed_export(spark: SparkSession, folder: str, dt=RUN_DATE, start=None,
     """Write the run date's scores as the dated score feed and return the partition read back.
 
     The feed folder is partitioned by ``dt``; a rerun replaces only its own
-    date.  The default target is a folder under the shared work folder.
+    date.  The default target is a new folder for each run.
     """
     dt = _date(dt)
-    target = target or job_dir(spark, "score_feed")
+    target = target or run_dir(spark, "score_feed")
     rows = C.feed_rows(scores(spark, folder, dt, start, end))
-    write_day_partition(rows, target)
-    back = spark.read.schema(FEED_SCHEMA + ", dt DATE").parquet(target)
-    return back.where(F.col("dt") == F.lit(dt)).select(
+    return write_day(rows, target, dt).select(
         "user_id", "code", "score", "grade", "signal_type", "clicks", "pageviews", "dt"
     )
 
 
 def _feeds(spark, folder, feed_a=None, feed_b=None):
-    a = spark.read.parquet(feed_a) if feed_a else read_table(spark, folder, "score_feed_a")
-    b = spark.read.parquet(feed_b) if feed_b else read_table(spark, folder, "score_feed_b")
-    return U.union_feeds(a, b)
+    """Both feeds; a path may hold Parquet files or headed EUC-KR CSV files (``.csv``)."""
+    def read(path, table, columns):
+        if not path:
+            return read_table(spark, folder, table)
+        return read_text_csv(spark, path, columns) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+
+    return U.union_feeds(read(feed_a, "score_feed_a", FEED_A_COLUMNS), read(feed_b, "score_feed_b", FEED_B_COLUMNS))
 
 
 def score_feed_union(spark: SparkSession, folder: str, feed_a=None, feed_b=None) -> DataFrame:
@@ -94,11 +92,9 @@ def audience_ranks(spark: SparkSession, folder: str, dt=RUN_DATE, feed_a=None, f
     by ``dt`` (only that date is replaced) and returned as read back.
     """
     dt = _date(dt)
-    target = target or job_dir(spark, "audience_ranks")
+    target = target or run_dir(spark, "audience_ranks")
     r = ranks(spark, folder, dt, feed_a, feed_b, size).select(*RANK_COLUMNS)
-    write_day_partition(r, target)
-    back = spark.read.parquet(target)
-    return back.where(F.col("dt") == F.lit(dt)).select(*RANK_COLUMNS)
+    return write_day(r, target, dt).select(*RANK_COLUMNS)
 
 
 def segment_counts(spark: SparkSession, folder: str, dt=RUN_DATE, feed_a=None, feed_b=None) -> DataFrame:
@@ -131,10 +127,9 @@ def interest_to_audience(spark: SparkSession, folder: str, dt=RUN_DATE, start=No
     segment report.
     """
     dt = _date(dt)
-    target = target or job_dir(spark, "chained_score_feed")
+    target = target or run_dir(spark, "chained_score_feed")
     exported = score_feed_export(spark, folder, dt, start, end, target=target)
-    feed_a = C.as_text_feed(exported)
-    merged = U.merge_scores(U.union_feeds(feed_a, read_table(spark, folder, "score_feed_b")))
+    merged = U.merge_scores(U.union_feeds(exported, read_table(spark, folder, "score_feed_b")))
     r = U.rank_audiences(merged, dt)
     return U.describe_segments(U.segment_counts(r), read_table(spark, folder, "taxonomy"))
 
@@ -142,7 +137,7 @@ def interest_to_audience(spark: SparkSession, folder: str, dt=RUN_DATE, start=No
 def excluded_user_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How the exclusion list matches feed users: exactly, or only after trimming and case folding."""
     def loose(c):
-        return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+        return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+\z", ""))
 
     ex = read_table(spark, folder, "excluded_users").where(F.col("user_id").isNotNull())
     entries = ex.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed"))
@@ -180,11 +175,11 @@ def approx_score_quintiles(spark: SparkSession, folder: str, accuracy: int = 100
     """
     m = U.merge_scores(_feeds(spark, folder)).where(F.col("score").isNotNull())
     b = m.groupBy("code").agg(
-        F.percentile_approx("score", [0.8, 0.6, 0.4, 0.2], accuracy).alias("_b")
+        F.percentile_approx(-F.col("score"), [0.2, 0.4, 0.6, 0.8], accuracy).alias("_b")
     )
     j = m.join(b, "code")
     q = (
-        F.when(F.col("score") >= F.col("_b")[0], 1).when(F.col("score") >= F.col("_b")[1], 2)
-        .when(F.col("score") >= F.col("_b")[2], 3).when(F.col("score") >= F.col("_b")[3], 4).otherwise(5)
+        F.when(F.col("score") >= -F.col("_b")[0], 1).when(F.col("score") >= -F.col("_b")[1], 2)
+        .when(F.col("score") >= -F.col("_b")[2], 3).when(F.col("score") >= -F.col("_b")[3], 4).otherwise(5)
     )
     return j.select("user_id", "code", "score", q.cast("int").alias("quintile"))

@@ -15,7 +15,7 @@ from pathlight.functions.tags import normalized_tag
 from pathlight.operators import attribution as A
 from pathlight.operators.weblog import UTM_KEYS
 from pathlight.operators.weblog import page_view_fields as parse_fields
-from pathlight.session import checkpoint, job_dir
+from pathlight.session import checkpoint, run_dir
 from pathlight.sources.tables import read_days, read_table
 
 
@@ -151,21 +151,21 @@ def campaign_daily_reach(spark: SparkSession, folder: str, days=None) -> DataFra
     )
 
 
-def refreshed_history(spark: SparkSession, folder: str, days=None) -> DataFrame:
-    """The visitor history upserted with the days covered by the page-view log (not written)."""
-    views = read_days(spark, folder, "page_views", days=days).select("user_id", "dt")
-    return A.refresh_history(read_table(spark, folder, "visitor_history"), views)
-
+def visitor_history_refresh(spark: SparkSession, folder: str, days=None, history: str | None = None,
+                            target: str | None = None) -> DataFrame:
+    """Merge the page-view days into the visitor history, write it to ``target`` and read it back.
 
-def visitor_history_refresh(spark: SparkSession, folder: str, days=None, target: str | None = None) -> DataFrame:
-    """Merge the page-view days into the visitor history and write it to ``target``.
-
-    The merged table is written in full (existing users updated, new users
-    inserted) and read back; a rerun writes the same table again.  The
-    default target is a folder under the session's shared work folder.
+    ``history`` is the table to go on from: the target of the run before, or by default the
+    one in ``folder``.  Existing users are updated and new ones inserted, and a last visit
+    never moves back.  ``target`` must be another folder, by default a new one, so a run that
+    fails leaves the history whole and can be repeated.
     """
-    target = target or job_dir(spark, "visitor_history")
-    refreshed_history(spark, folder, days).write.mode("overwrite").parquet(target)
+    if target is not None and target == history:
+        raise ValueError("target must not be the history that is read")
+    target = target or run_dir(spark, "visitor_history")
+    before = spark.read.parquet(history) if history else read_table(spark, folder, "visitor_history")
+    views = read_days(spark, folder, "page_views", days=days).select("user_id", "dt")
+    A.refresh_history(before, views).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -6,21 +6,25 @@ Signals are computed over the whole window of each source given by
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathlight.operators import signals as G
-from pathlight.sources.tables import read_days, read_table, scan_days
+from pathlight.session import checkpoint
+from pathlight.sources.tables import read_days, read_table, table_path
 
 
 def _shop_logs(spark, folder, start=None, end=None) -> DataFrame:
     s = read_table(spark, folder, "shop_logs")
     if start is not None or end is not None:
-        day = F.try_to_date(F.col("dt"), "yyyyMMdd")
+        # The text itself is compared, so that days outside the window are never read.
         if start is not None:
-            s = s.where(day >= F.lit(start).cast("date"))
+            s = s.where(F.col("dt") >= str(start).replace("-", ""))
         if end is not None:
-            s = s.where(day <= F.lit(end).cast("date"))
+            s = s.where(F.col("dt") <= str(end).replace("-", ""))
+        s = s.where(F.try_to_date(F.col("dt"), "yyyyMMdd").isNotNull())
     return s
 
 
@@ -72,13 +76,17 @@ def ad_signal_events(spark: SparkSession, folder: str, start=None, end=None) ->
     )
 
 
-def shop_log_load(spark: SparkSession, folder: str) -> DataFrame:
+def shop_log_load(spark: SparkSession, folder: str, placements: Mapping[str, str] | None = None) -> DataFrame:
     """The shopping placement logs as one typed table tagged with the placement.
 
-    The stored table already stacks the placements; split per placement it
-    would be stacked with :func:`pathlight.operators.signals.stack_placements`.
+    ``placements`` names the table of each placement in ``folder``; its rows are tagged and
+    stacked by column name.  Without it the logs are already stacked in ``shop_logs``.
     """
-    return G.shop_log_table(read_table(spark, folder, "shop_logs"))
+    if placements:
+        logs = G.stack_placements({name: spark.read.parquet(table_path(folder, table)) for name, table in placements.items()})
+    else:
+        logs = read_table(spark, folder, "shop_logs")
+    return G.shop_log_table(logs)
 
 
 def shopping_signal(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
@@ -99,20 +107,11 @@ def interest_features(spark: SparkSession, folder: str, start=None, end=None) ->
     return features(spark, folder, start, end)
 
 
-def interest_feature_matrix(spark: SparkSession, folder: str, start=None, end=None,
-                            max_features: int = 10000) -> DataFrame:
-    """Wide user-by-feature matrix for export, one column per 'category&signal_type'.
-
-    The feature names are taken from the data (they are bounded by the
-    category list times three signal types); more than ``max_features`` is
-    refused rather than building an unbounded schema.
-    """
-    f = features(spark, folder, start, end)
-    names_df = f.select(F.concat(F.col("category"), F.lit("&"), F.col("signal_type")).alias("n")).distinct()
-    names = [r.n for r in names_df.orderBy("n").limit(max_features + 1).collect()]
-    if len(names) > max_features:
-        raise ValueError(f"more than {max_features} features; export the long form instead")
-    return G.feature_matrix(f, names)
+def interest_feature_matrix(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Wide user-by-feature matrix for export, one column per 'category&signal_type'."""
+    f = features(spark, folder, start, end).transform(checkpoint)
+    kinds = f.select("category", "signal_type").distinct().orderBy("category", "signal_type").collect()
+    return G.feature_matrix(f, [tuple(k) for k in kinds])
 
 
 def taxonomy_first_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +50,10 @@ def page_flow_rank(spark: SparkSession, folder: str, days=None, damping: float =
     feed the node list and both branches of the previous-view scan, so they
     are checkpointed once.
     """
-    views = read_days(spark, folder, "page_views", days=days).dropDuplicates(["log_id"])
-    s = S.device_sessions(traffic_views(views)).withColumn("section", Gr.section()).select(
-        *S.DEVICE_SESSION_KEYS, "session_number", "event_ts", "service", "log_id", "url", "section"
-    ).transform(checkpoint)
+    kept = traffic_views(read_days(spark, folder, "page_views", days=days)).select(
+        *S.DEVICE_SESSION_KEYS, "event_ts", "service", "log_id", "url", Gr.section().alias("section")
+    )
+    s = S.device_sessions(kept.dropDuplicates(["log_id"]).transform(checkpoint)).transform(checkpoint)
     nodes = s.select(F.col("section").alias("node")).distinct()
     edges = Gr.section_moves(s).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     ranks = Gr.pagerank(nodes, edges, damping=damping, tol=tol)
@@ -68,22 +69,20 @@ def page_flow_rank(spark: SparkSession, folder: str, days=None, damping: float =
 # --- feature vectors --------------------------------------------------------
 
 
-def feature_names(features: DataFrame, max_features: int = 10000) -> list[str]:
-    """Sorted 'category&signal_type' names (bounded by categories x signal types)."""
-    names_df = features.select(F.concat(F.col("category"), F.lit("&"), F.col("signal_type")).alias("n")).distinct()
-    names = [r.n for r in names_df.orderBy("n").limit(max_features + 1).collect()]
-    if len(names) > max_features:
-        raise ValueError(f"more than {max_features} features")
-    return names
-
+def user_vectors(features: DataFrame) -> DataFrame:
+    """One L2-normalized sparse feature vector per user (``user_id``, ``vector``).
 
-def user_vectors(features: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """One L2-normalized feature vector per user (``user_id``, ``vector``)."""
-    names = names or feature_names(features)
-    wide = G.feature_matrix(features, names)
-    cols = [f"_f{i}" for i in range(len(names))]
-    wide = wide.select("user_id", *[F.col(f"`{n}`").cast("double").alias(c) for n, c in zip(names, cols)])
-    raw = VectorAssembler(inputCols=cols, outputCol="_raw").transform(wide).select("user_id", "_raw")
+    Features are numbered by category and signal type, so a vector holds only what its
+    user has, however many categories there are.
+    """
+    kinds = features.select("category", "signal_type").distinct()
+    kinds = kinds.withColumn("at", F.row_number().over(Window.orderBy("category", "signal_type")) - 1).transform(checkpoint)
+    size = kinds.count()
+    cells = features.join(kinds, ["category", "signal_type"]).groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("at", F.col("value").cast("double").alias("value")))).alias("cells")
+    )
+    sparse = F.udf(lambda at, values: Vectors.sparse(size, at, values), VectorUDT())
+    raw = cells.select("user_id", sparse("cells.at", "cells.value").alias("_raw"))
     return Normalizer(inputCol="_raw", outputCol="vector", p=2.0).transform(raw).select("user_id", "vector")
 
 
@@ -158,8 +157,7 @@ def _auc_ready(df: DataFrame) -> DataFrame:
 def landing_sessions(views: DataFrame, history: DataFrame) -> DataFrame:
     """One row per device session with landing service, device, hour, bounce flag and the
     visitor's history: earlier sessions in the log and days since the last recorded visit."""
-    s = S.device_sessions(traffic_views(views))
-    r = S.session_rollup(s, [*S.DEVICE_SESSION_KEYS, "session_number"]).transform(checkpoint)
+    r = S.device_session_summary(traffic_views(views)).transform(checkpoint)
     r = r.withColumn("_one", F.lit(1).cast("long"))
     r = running(r, ["user_id"], "start_ts", ["start_ts", "device", "session_number"], F.col("_one"),
                 "earlier_sessions", how="sum", inclusive=False)

@@ -17,6 +17,7 @@ from pathlight.operators.weblog import page_view_fields as parse_fields
 from pathlight.operators.weblog import traffic_views
 from pathlight.plans import audiences
 from pathlight.plans.audiences import RUN_DATE
+from pathlight.session import checkpoint
 from pathlight.sources.tables import read_days
 
 # Relative standard deviation asked of HyperLogLog distinct counts (about 1%).
@@ -38,8 +39,7 @@ def approx_session_duration_quantiles(spark: SparkSession, folder: str, days=Non
 
     ``accuracy`` bounds the rank error of each quantile to about n/accuracy.
     """
-    s = S.device_sessions(traffic_views(read_days(spark, folder, "page_views", days=days)))
-    r = S.session_rollup(s, [*S.DEVICE_SESSION_KEYS, "session_number"])
+    r = S.device_session_summary(traffic_views(read_days(spark, folder, "page_views", days=days)))
     r = r.select(
         "dt", F.col("first_service").alias("landing_service"),
         W.seconds_between("start_ts", "end_ts").alias("duration_s"),
@@ -102,24 +102,18 @@ def _hll_lg_k(rsd: float) -> int:
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str, dt=RUN_DATE, feed_a=None, feed_b=None,
-                            lg_nom_entries: int = 14, sample: int = 512) -> DataFrame:
+                            lg_nom_entries: int = 14) -> DataFrame:
     """Approximate Jaccard similarity of the first active audiences of pairs of codes.
 
-    Each code's first audience is summarised in a theta sketch.  Candidate
-    pairs come from joining each code's ``sample`` users of smallest hash:
-    for a pair of Jaccard J the smallest hashes of the union are shared with
-    probability J each, so a pair with J >= 0.1 is missed with probability
-    about 0.9 ** sample.  Pairs are never formed from whole audiences.
+    Each code's first audience is summarised in a theta sketch.  Pairs are the codes
+    that share a user of these audiences, which hold at most 10,000 users each.
     """
     r = audiences.ranks(spark, folder, dt, feed_a, feed_b)
-    g1 = r.where(F.col("rank_group") == 1).select("user_id", "code")
+    g1 = checkpoint(r.where(F.col("rank_group") == 1).select("user_id", "code"))
     sketches = g1.groupBy("code").agg(F.theta_sketch_agg("user_id", lg_nom_entries).alias("_s"))
-    h = g1.withColumn("_h", F.xxhash64("user_id"))
-    low = h.withColumn("_r", F.row_number().over(Window.partitionBy("code").orderBy("_h", "user_id")))
-    low = low.where(F.col("_r") <= sample).select("user_id", "code")
-    a = low.select("user_id", F.col("code").alias("code_a"))
-    b = low.select("user_id", F.col("code").alias("code_b"))
-    pairs = a.join(b, "user_id").where(F.col("code_a") < F.col("code_b")).select("code_a", "code_b").distinct()
+    codes = g1.groupBy("user_id").agg(F.sort_array(F.collect_set("code")).alias("codes")).where("size(codes) > 1").select("codes").distinct()
+    pairs = codes.select("codes", F.explode("codes").alias("code_a")).select("code_a", F.explode("codes").alias("code_b"))
+    pairs = pairs.where("code_a < code_b").distinct()
     sa = sketches.select(F.col("code").alias("code_a"), F.col("_s").alias("_sa"))
     sb = sketches.select(F.col("code").alias("code_b"), F.col("_s").alias("_sb"))
     j = pairs.join(sa, "code_a").join(sb, "code_b")

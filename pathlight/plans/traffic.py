@@ -26,8 +26,8 @@ def _views(spark: SparkSession, folder: str, days=None) -> DataFrame:
     return read_days(spark, folder, "page_views", days=days)
 
 
-def _kept_sessions(spark, folder, days=None, extra=(), with_gap=False) -> DataFrame:
-    return S.device_sessions(traffic_views(_views(spark, folder, days), extra=extra), with_gap=with_gap)
+def _sessions(spark, folder, days=None) -> DataFrame:
+    return S.device_session_summary(traffic_views(_views(spark, folder, days)))
 
 
 def page_view_fields(spark: SparkSession, folder: str, days=None) -> DataFrame:
@@ -42,7 +42,7 @@ def page_view_fields(spark: SparkSession, folder: str, days=None) -> DataFrame:
 def view_sessions(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Each kept view with its gap to the previous view and its session number per day,
     user and device, plus the session id used downstream (which omits the device)."""
-    d = S.with_session_id(_kept_sessions(spark, folder, days, with_gap=True))
+    d = S.with_session_id(S.device_sessions(traffic_views(_views(spark, folder, days)), with_gap=True))
     return d.select("log_id", "dt", "user_id", "device", "event_ts", "gap_s", "session_number", "session_id")
 
 
@@ -54,13 +54,10 @@ def bounce_rate(spark: SparkSession, folder: str, days=None) -> DataFrame:
     (this is how the production report has always counted).  The landing
     view is the earliest of the merged session (ties: lowest service).
     """
-    s = _kept_sessions(spark, folder, days)
-    landings = s.groupBy("dt", "user_id", "session_number").agg(
-        F.min(F.struct("event_ts", "service")).alias("_first"), F.count(F.lit(1)).alias("views")
-    ).select("dt", F.col("_first.service").alias("service"), "views")
-    return S.bounce_report(landings).select("dt", "service", "sessions", "bounces", "bounce_rate").orderBy(
-        "dt", "service"
+    merged = _sessions(spark, folder, days).groupBy("dt", "user_id", "session_number").agg(
+        F.min(F.struct("start_ts", "first_service")).alias("_first"), F.sum("views").alias("views")
     )
+    return _bounce_report(merged.select("dt", F.col("_first.first_service").alias("service"), "views"))
 
 
 def bounce_rate_device_sessions(spark: SparkSession, folder: str, days=None) -> DataFrame:
@@ -70,23 +67,18 @@ def bounce_rate_device_sessions(spark: SparkSession, folder: str, days=None) ->
 
 def device_bounce_rate(views: DataFrame) -> DataFrame:
     """Bounce rate per day and landing service of device-separated sessions of raw ``views``."""
-    s = S.device_sessions(traffic_views(views))
-    landings = s.groupBy(*S.DEVICE_SESSION_KEYS, "session_number").agg(
-        F.min(F.struct("event_ts", "service")).alias("_first"), F.count(F.lit(1)).alias("views")
-    ).select("dt", F.col("_first.service").alias("service"), "views")
-    return S.bounce_report(landings).select("dt", "service", "sessions", "bounces", "bounce_rate").orderBy(
-        "dt", "service"
-    )
+    s = S.device_session_summary(traffic_views(views))
+    return _bounce_report(s.select("dt", F.col("first_service").alias("service"), "views"))
 
 
-def _rollup(spark, folder, days=None) -> DataFrame:
-    s = _kept_sessions(spark, folder, days)
-    return S.session_rollup(s, [*S.DEVICE_SESSION_KEYS, "session_number"])
+def _bounce_report(landings: DataFrame) -> DataFrame:
+    report = S.bounce_report(landings).select("dt", "service", "sessions", "bounces", "bounce_rate")
+    return report.orderBy("dt", "service")
 
 
 def landing_pages(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """One row per device session: landing time, service and URL, and the number of views."""
-    r = _rollup(spark, folder, days)
+    r = _sessions(spark, folder, days)
     return r.select(
         "dt", "user_id", "device", "session_number",
         F.col("start_ts").alias("landing_ts"),
@@ -98,7 +90,7 @@ def landing_pages(spark: SparkSession, folder: str, days=None) -> DataFrame:
 
 def session_summary(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Per device session: start, end, length, views, distinct services, first and last service."""
-    r = _rollup(spark, folder, days)
+    r = _sessions(spark, folder, days)
     return r.select(
         "dt", "user_id", "device", "session_number", "start_ts", "end_ts",
         W.seconds_between("start_ts", "end_ts").alias("duration_s"),
@@ -108,25 +100,23 @@ def session_summary(spark: SparkSession, folder: str, days=None) -> DataFrame:
 
 def user_daily_activity(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Per visitor and day: views, device sessions, devices, services, first and last view time."""
-    s = _kept_sessions(spark, folder, days)
-    return s.groupBy("dt", "user_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.count_distinct("device", "session_number").alias("sessions"),
-        F.count_distinct("device").alias("devices"),
-        F.count_distinct("service").alias("services"),
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
+    return _sessions(spark, folder, days).groupBy("dt", "user_id").agg(
+        F.sum("views").cast("long").alias("views"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.size(F.collect_set("device")).cast("long").alias("devices"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("services")))).cast("long").alias("services"),
+        F.min("start_ts").alias("first_ts"),
+        F.max("end_ts").alias("last_ts"),
     )
 
 
 def cross_device_users(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Per day: visitors, visitors on several device classes, device sessions and the
     smaller number of session ids that merge devices."""
-    s = _kept_sessions(spark, folder, days)
-    per_user = s.groupBy("dt", "user_id").agg(
-        F.count_distinct("device").alias("_devices"),
-        F.count_distinct("device", "session_number").alias("_device_sessions"),
-        F.count_distinct("session_number").alias("_merged"),
+    per_user = _sessions(spark, folder, days).groupBy("dt", "user_id").agg(
+        F.size(F.collect_set("device")).alias("_devices"),
+        F.count(F.lit(1)).alias("_device_sessions"),
+        (F.max("session_number") + 1).alias("_merged"),  # every device numbers its sessions from 0
     )
     return per_user.groupBy("dt").agg(
         F.count(F.lit(1)).alias("users"),
@@ -138,8 +128,7 @@ def cross_device_users(spark: SparkSession, folder: str, days=None) -> DataFrame
 
 def session_length_histogram(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Per day, device sessions and their views by session length bucket."""
-    s = _kept_sessions(spark, folder, days)
-    per_session = s.groupBy(*S.DEVICE_SESSION_KEYS, "session_number").agg(F.count(F.lit(1)).alias("v"))
+    per_session = _sessions(spark, folder, days).withColumnRenamed("views", "v")
     bucket = (
         F.when(F.col("v") == 1, "1").when(F.col("v") == 2, "2").when(F.col("v") <= 5, "3-5")
         .when(F.col("v") <= 10, "6-10").otherwise("11+")
@@ -157,10 +146,8 @@ def service_transitions(spark: SparkSession, folder: str, days=None) -> DataFram
     summary, exits), so they are checkpointed once into the shared work
     folder instead of parsing the log three times.
     """
-    views = _views(spark, folder, days).dropDuplicates(["log_id"])
-    s = S.device_sessions(traffic_views(views)).select(
-        *S.DEVICE_SESSION_KEYS, "session_number", "event_ts", "service", "log_id", "url"
-    ).transform(checkpoint)
+    kept = traffic_views(_views(spark, folder, days)).select(*S.DEVICE_SESSION_KEYS, "event_ts", "service", "log_id", "url")
+    s = S.device_sessions(kept.dropDuplicates(["log_id"]).transform(checkpoint)).transform(checkpoint)
     moves = S.session_transitions(s)
     return moves.groupBy("dt", "from_service", "to_service").agg(
         F.count(F.lit(1)).alias("moves"),
@@ -206,18 +193,19 @@ def hourly_service_profile(spark: SparkSession, folder: str, days=None) -> DataF
 def heavy_users(spark: SparkSession, folder: str, days=None, min_share_pct: int = 5) -> DataFrame:
     """Visitor ids holding at least ``min_share_pct`` percent of a day's rows (crawlers, shared ids)."""
     v = _views(spark, folder, days)
-    per_user = (
-        v.where(F.col("user_id").isNotNull())
-        .groupBy("dt", "user_id")
-        .agg(
-            F.count(F.lit(1)).alias("views"),
-            F.count_if(W.device_class("user_agent") == "bot").alias("bot_views"),
-            F.count_distinct("url").alias("distinct_urls"),
-        )
+    bot = F.count_if(W.device_class("user_agent") == "bot")
+    per_user = v.groupBy("dt", "user_id").agg(F.count(F.lit(1)).alias("views"), bot.alias("bot_views"))
+    per_day = per_user.groupBy("dt").agg(F.sum("views").alias("_total"))
+    # At most 100 / min_share_pct users a day pass; only their URLs are counted.
+    heavy = per_user.join(per_day, "dt").where(
+        F.col("user_id").isNotNull() & (F.col("views") * 100 >= F.col("_total") * min_share_pct)
+    ).transform(checkpoint)
+    urls = (
+        v.join(heavy.select("dt", "user_id"), ["dt", "user_id"], "left_semi")
+        .select("dt", "user_id", "url").distinct()
+        .groupBy("dt", "user_id").agg(F.count("url").alias("distinct_urls"))
     )
-    per_day = v.groupBy("dt").agg(F.count(F.lit(1)).alias("_total"))
-    j = per_user.join(per_day, "dt").where(F.col("views") * 100 >= F.col("_total") * min_share_pct)
-    return j.select(
+    return heavy.join(urls, ["dt", "user_id"]).select(
         "dt", "user_id", "views", (F.col("views") / F.col("_total")).alias("share"), "bot_views", "distinct_urls"
     )
 
@@ -249,28 +237,26 @@ def late_page_views(spark: SparkSession, folder: str, days=None) -> DataFrame:
 def page_view_quality_report(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Daily data-quality counts: replays, missing users, bad URLs and stamps, internal hosts,
     late rows, reloads and very long URLs (counted once per log id)."""
-    v = _views(spark, folder, days)
-    once = v.groupBy("log_id").agg(
-        *[F.any_value(c).alias(c) for c in PAGE_VIEW_COLUMNS if c != "log_id"],
-        F.count(F.lit(1)).alias("_copies"),
-    )
-    f = once.select(
-        "dt", "user_id", "_copies",
+    # Copies are equal, so each row is reduced to its flags before copies are brought together.
+    f = _views(spark, folder, days).select(
+        "log_id", "dt", F.col("user_id").isNull().alias("null_user"),
         W.url_host("url").alias("host"),
-        W.event_time("dt", "access_time").alias("event_ts"),
-        W.stamp_time("access_time").alias("stamp_ts"),
+        W.event_time("dt", "access_time").isNull().alias("bad_stamp"),
+        (F.to_date(W.stamp_time("access_time")) != F.col("dt")).alias("late"),
         W.is_refresh("raw_json").alias("is_refresh"),
-        F.length("url").alias("_url_len"),
-    )
+        (F.length("url") > 2000).alias("long_url"),
+    ).withColumns({"bad_url": F.col("host").isNull(), "internal": W.is_internal_host("host")}).drop("host")
+    flags = ("dt", "null_user", "bad_url", "bad_stamp", "internal", "late", "is_refresh", "long_url")
+    f = f.groupBy("log_id").agg(*[F.any_value(c).alias(c) for c in flags], F.count(F.lit(1)).alias("_copies"))
     return f.groupBy("dt").agg(
         F.sum("_copies").cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("log_ids"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("replays"),
-        F.count_if(F.col("user_id").isNull()).alias("null_users"),
-        F.count_if(F.col("host").isNull()).alias("bad_urls"),
-        F.count_if(F.col("event_ts").isNull()).alias("bad_stamps"),
-        F.count_if(W.is_internal_host("host")).alias("internal_hosts"),
-        F.count_if(F.to_date("stamp_ts") != F.col("dt")).alias("late"),
+        F.count_if("null_user").alias("null_users"),
+        F.count_if("bad_url").alias("bad_urls"),
+        F.count_if("bad_stamp").alias("bad_stamps"),
+        F.count_if("internal").alias("internal_hosts"),
+        F.count_if("late").alias("late"),
         F.count_if("is_refresh").alias("refreshes"),
-        F.count_if(F.col("_url_len") > 2000).alias("long_urls"),
+        F.count_if("long_url").alias("long_urls"),
     )

@@ -28,6 +28,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "pathlight", *parts])
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for one run, so that later runs leave its output as it is."""
+    return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """``df`` written to the shared work folder, so that it is computed once and outlives executors."""
     work_dir(df.sparkSession)

@@ -39,9 +39,9 @@ def _split_bounds(spark: SparkSession, spec: SourceSpec) -> tuple[int, int] | No
         spark.read.format("jdbc").options(**spec.options)
         .option("url", spec.location).option("dbtable", probe).load().first()
     )
-    if row is None or row["lo"] is None:
+    if row is None or row[0] is None:
         return None
-    return int(row["lo"]), int(row["hi"])
+    return int(row[0]), int(row[1])  # by place: some stores upper-case the labels
 
 
 def read_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
