@@ -12,8 +12,9 @@ shingles common, and its copies must still find each other.
 
 Copies with equal sets are one node from the start.  In each bucket the node with the
 most company is compared with all others, which settles dense groups in a number of
-comparisons that grows with their size, not its square.  Only nodes of a bucket that
-are still in different groups are then compared with each other.
+comparisons that grows with their size, not its square.  Nodes of a bucket that are
+then still in different groups are compared across them, unless what each has for
+itself rules the link out: two sets cannot share what only one of them holds.
 """
 
 from __future__ import annotations
@@ -169,17 +170,13 @@ def _signatures(factors: np.ndarray):
 
 
 def _vectors(factors: np.ndarray):
-    """Task that turns texts into sorted shingles, by 32 bits of their codes, and weights.
-
-    Two different shingles of a pair of documents agree in these bits about once in
-    20,000 pairs, and then shift the similarity by one shingle.
-    """
+    """Task that turns texts into the sorted codes of their shingles and, where any is not 1, weights."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, weights = [], []
             for data in _texts(batch):
                 found, counts = shingles(data)
-                codes.append((found >> np.uint64(32)).astype(np.uint32).tobytes())
+                codes.append(found.tobytes())
                 w = (counts * factors[_group(found)]).astype(np.float32)
                 weights.append(w.tobytes() if (w != 1).any() else None)
             yield pa.record_batch({"node": batch.column("node"), "codes": pa.array(codes, pa.binary()), "weights": pa.array(weights, pa.binary())})
@@ -192,7 +189,7 @@ def weighted_jaccard(codes_a: pa.Array, weights_a: pa.Array, codes_b: pa.Array,
     """Shared weight of two weighted sets over their joint weight."""
     out = []
     for ca, wa, cb, wb in zip(codes_a, weights_a, codes_b, weights_b, strict=True):
-        a, b = (np.frombuffer(c.as_buffer(), np.uint32) for c in (ca, cb))
+        a, b = (np.frombuffer(c.as_buffer(), np.uint64) for c in (ca, cb))
         va, vb = (np.frombuffer(w.as_buffer(), np.float32) if w.is_valid else np.ones(len(c), np.float32) for w, c in ((wa, a), (wb, b)))
         at = np.minimum(np.searchsorted(b, a), len(b) - 1)
         shared = np.minimum(va, np.where(b[at] == a, vb[at], 0)).sum()
@@ -207,6 +204,35 @@ def _links(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike >= MIN_SIMILARITY).select("a", "b")
 
 
+#: Sets of total weight a and b that share at most s are similar enough only if a + b <= _REACH * s.
+_REACH = 1 + 1 / MIN_SIMILARITY
+
+
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per node and shingle."""
+    for batch in batches:
+        for node, codes, weights in zip(batch.column("node"), batch.column("codes"), batch.column("weights"), strict=True):
+            code = np.frombuffer(codes.as_buffer(), np.int64)
+            weight = np.frombuffer(weights.as_buffer(), np.float32) if weights.is_valid else np.ones(len(code), np.float32)
+            yield pa.record_batch({"node": pa.array(np.full(len(code), node.as_py())), "code": pa.array(code), "weight": pa.array(weight)})
+
+
+def _open_cases(placed: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The rows of ``placed`` that can still have a link in their bucket, with ``total`` and ``shared`` weight.
+
+    ``shared`` leaves out the shingles that no other node of ``placed`` has.  A copy with so
+    many edits of its own that even the lightest node of its bucket is out of reach is settled.
+    """
+    cells = vectors.join(placed.select("node").distinct(), "node", "left_semi").mapInArrow(_spell_out, "node long, code long, weight float")
+    own = cells.groupBy("code").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.sum("weight").alias("own")).where("n = 1")
+    own = own.groupBy("node").agg(F.sum("own").alias("own"))
+    sums = cells.groupBy("node").agg(F.sum("weight").alias("total")).join(own, "node", "left")
+    sums = checkpoint(sums.select("node", "total", (F.col("total") - F.coalesce("own", F.lit(0.0))).alias("shared")))
+    weighed = checkpoint(placed.join(sums, "node"))
+    lightest = weighed.groupBy("bucket").agg(F.min("total").alias("least"))
+    return weighed.join(lightest, "bucket").where(F.col("total") + F.col("least") <= _REACH * F.col("shared") + 1e-3).drop("least")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row; a class's name is its least ``doc_id``.
 
@@ -247,10 +273,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             .join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
         )
         split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
-        apart = tables.store(placed.join(split, "bucket"))
+        apart = tables.store(_open_cases(placed.join(split, "bucket"), vectors))
+        # The largest group of a bucket need not be compared with itself.
+        main = apart.groupBy("bucket").agg(F.mode("group", True).alias("main"))
+        others = apart.join(main, "bucket").where("group != main").drop("main")
+        facing = apart.select("bucket", *[F.col(c).alias(f"its_{c}") for c in ("node", "group", "total", "shared")])
+        possible = F.col("total") + F.col("its_total") <= _REACH * F.least("shared", "its_shared") + 1e-3
         across = (
-            apart.join(apart.select("bucket", F.col("node").alias("other"), F.col("group").alias("its")), "bucket")
-            .where("group < its").select(*pair("node", "other")).distinct()
+            others.join(facing, "bucket").where((F.col("group") != F.col("its_group")) & possible)
+            .select(*pair("node", "its_node")).distinct()
         )
         more = tables.store(_links(across, vectors))
         groups = components(links.unionByName(more)) if not more.isEmpty() else groups
