@@ -13,8 +13,8 @@ shingles common, and its copies must still find each other.
 Copies with equal sets are one node from the start.  In each bucket the node with the
 most company is compared with all others, which settles dense groups in a number of
 comparisons that grows with their size, not its square.  Nodes of a bucket that are
-then still in different groups are compared across them, unless what each has for
-itself rules the link out: two sets cannot share what only one of them holds.
+then still in different groups are compared across them, unless rough outlines of
+their sets, or how far each is from the centre, rule the link out.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -197,40 +197,40 @@ def weighted_jaccard(codes_a: pa.Array, weights_a: pa.Array, codes_b: pa.Array,
     return pa.array(out, pa.float64())
 
 
-def _links(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) that are similar enough."""
+def _compared(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a, b``) with their similarity, ``alike``."""
     side = lambda n: vectors.select(F.col("node").alias(n), F.col("codes").alias(f"codes_{n}"), F.col("weights").alias(f"weights_{n}"))
     alike = weighted_jaccard("codes_a", "weights_a", "codes_b", "weights_b")
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike >= MIN_SIMILARITY).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", alike.alias("alike"))
 
 
-#: Sets of total weight a and b that share at most s are similar enough only if a + b <= _REACH * s.
-_REACH = 1 + 1 / MIN_SIMILARITY
+#: Bits that outline a set: each tells whether its group has an odd number of shingles in the set.  Only
+#: shingles that weigh 1 or more are in a group.
+OUTLINE = 2048
 
 
-def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per node and shingle."""
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total weight and outline of each node."""
     for batch in batches:
-        for node, codes, weights in zip(batch.column("node"), batch.column("codes"), batch.column("weights"), strict=True):
-            code = np.frombuffer(codes.as_buffer(), np.int64)
-            weight = np.frombuffer(weights.as_buffer(), np.float32) if weights.is_valid else np.ones(len(code), np.float32)
-            yield pa.record_batch({"node": pa.array(np.full(len(code), node.as_py())), "code": pa.array(code), "weight": pa.array(weight)})
+        totals, outlines = [], []
+        for codes, weights in zip(batch.column("codes"), batch.column("weights"), strict=True):
+            group = (np.frombuffer(codes.as_buffer(), np.uint64) >> np.uint64(11)).astype(np.int64) % OUTLINE
+            totals.append(float(len(group)))
+            if weights.is_valid:
+                weight = np.frombuffer(weights.as_buffer(), np.float32)
+                totals[-1], group = float(weight.sum()), group[weight >= 1]
+            outlines.append(np.packbits((np.bincount(group, minlength=OUTLINE) & 1).astype(bool)).view(np.int64))
+        yield pa.record_batch({"node": batch.column("node"), "total": pa.array(totals), "outline": pa.array(outlines, pa.list_(pa.int64()))})
 
 
-def _open_cases(placed: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The rows of ``placed`` that can still have a link in their bucket, with ``total`` and ``shared`` weight.
+def _could_be_alike() -> Column:
+    """False only if the outlines of a node and its counterpart prove that they are not similar enough.
 
-    ``shared`` leaves out the shingles that no other node of ``placed`` has.  A copy with so
-    many edits of its own that even the lightest node of its bucket is out of reach is settled.
+    Every bit in which they differ stands for a weight of 1 at least that only one of them has.
     """
-    cells = vectors.join(placed.select("node").distinct(), "node", "left_semi").mapInArrow(_spell_out, "node long, code long, weight float")
-    own = cells.groupBy("code").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.sum("weight").alias("own")).where("n = 1")
-    own = own.groupBy("node").agg(F.sum("own").alias("own"))
-    sums = cells.groupBy("node").agg(F.sum("weight").alias("total")).join(own, "node", "left")
-    sums = checkpoint(sums.select("node", "total", (F.col("total") - F.coalesce("own", F.lit(0.0))).alias("shared")))
-    weighed = checkpoint(placed.join(sums, "node"))
-    lightest = weighed.groupBy("bucket").agg(F.min("total").alias("least"))
-    return weighed.join(lightest, "bucket").where(F.col("total") + F.col("least") <= _REACH * F.col("shared") + 1e-3).drop("least")
+    differ = F.zip_with("outline", "its_outline", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+    return apart <= (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * (F.col("total") + F.col("its_total")) + 1e-3
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -263,27 +263,35 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             .dropDuplicates(["node"])
         )
         pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        around = members.join(centres, "bucket").where("node != centre").select(*pair("node", "centre")).distinct()
-        links = tables.store(_links(around, vectors))
+        centred = members.join(centres, "bucket").where("node != centre").select("bucket", "node", *pair("node", "centre"))
+        around = tables.store(_compared(centred.select("a", "b").distinct(), vectors))
+        similar = F.col("alike") >= MIN_SIMILARITY
+        links = around.where(similar).select("a", "b")
 
         # What a bucket holds of different groups is compared across them; the centre has met everyone.
         groups = components(links)
         placed = tables.store(
-            members.join(centres, "bucket").where("node != centre")
-            .join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+            centred.join(around, ["a", "b"]).join(groups, "node", "left")
+            .select("bucket", "node", "alike", F.coalesce("component", "node").alias("group"))
         )
         split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
-        apart = tables.store(_open_cases(placed.join(split, "bucket"), vectors))
+        apart = placed.join(split, "bucket")
+        apart = apart.join(vectors.mapInArrow(_outlines, "node long, total double, outline array<long>"), "node")
+        apart = tables.store(apart.join(nodes.select("node", "bands"), "node"))
         # The largest group of a bucket need not be compared with itself.
         main = apart.groupBy("bucket").agg(F.mode("group", True).alias("main"))
         others = apart.join(main, "bucket").where("group != main").drop("main")
-        facing = apart.select("bucket", *[F.col(c).alias(f"its_{c}") for c in ("node", "group", "total", "shared")])
-        possible = F.col("total") + F.col("its_total") <= _REACH * F.least("shared", "its_shared") + 1e-3
+        facing = apart.select("bucket", *[F.col(c).alias(f"its_{c}") for c in ("node", "group", "total", "outline", "alike", "bands")])
+        # One minus the similarity is a distance: what is close is about as far from the centre.
+        possible = F.abs(F.col("alike") - F.col("its_alike")) <= 1 - MIN_SIMILARITY + 1e-6
+        # Nodes that share several buckets are looked at in one of them.
+        possible &= F.array_min(F.array_intersect("bands", "its_bands")) == F.col("bucket")
+        possible &= _could_be_alike()
         across = (
             others.join(facing, "bucket").where((F.col("group") != F.col("its_group")) & possible)
             .select(*pair("node", "its_node")).distinct()
         )
-        more = tables.store(_links(across, vectors))
+        more = tables.store(_compared(across, vectors).where(similar).select("a", "b"))
         groups = components(links.unionByName(more)) if not more.isEmpty() else groups
         return checkpoint(
             signed.join(nodes.select(*same, "node"), same, "left").join(groups, "node", "left")
