@@ -37,6 +37,24 @@ def section_moves(sessions: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFr
     return prev.where(same).select(F.col("_prev.s").alias("src"), F.col("section").alias("dst"))
 
 
+def section_triples(sessions: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+    """Every three consecutive sections inside device sessions, with the session's keys.
+
+    The scan for the previous view runs twice: the second time the previous view brings its
+    own predecessor along.
+    """
+    keys, order = list(DEVICE_SESSION_KEYS), ["event_ts", "service", "log_id", "url"]
+    before = lambda df, extra, out: running(
+        df, keys, "event_ts", order, F.struct(*order, F.col("session_number").alias("n"), F.col("section").alias("s"), *extra),
+        out, how="max", inclusive=False, block_s=block_s,
+    )
+    once = before(sessions, [], "_one").withColumn("_first", F.when(F.col("_one.n") == F.col("session_number"), F.col("_one.s")))
+    twice = before(once.drop("_one").transform(checkpoint), [F.col("_first").alias("f")], "_two")
+    return twice.where((F.col("_two.n") == F.col("session_number")) & F.col("_two.f").isNotNull()).select(
+        *keys, "session_number", F.col("_two.f").alias("section_1"), F.col("_two.s").alias("section_2"), F.col("section").alias("section_3")
+    )
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, per_check: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all nodes.
 

@@ -35,7 +35,9 @@ def _neg_micros(ts: str):
     return -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
-def device_session_summary(kept: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+def device_session_summary(
+    kept: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT_BLOCK_S, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per device session: start/end, views, services, landing and exit view.
 
     No session can begin inside a block of time that is shorter than the allowed gap.
@@ -43,10 +45,11 @@ def device_session_summary(kept: DataFrame, max_gap_s: int = 1800, block_s: int
     sessions are numbered and put together from these few rows.  The log is read once,
     and no view crosses the network.  The landing view is the earliest (ties: lowest
     service, then lowest url); the exit view is the latest (ties: lowest service).
+    ``by`` names further columns whose values have sessions of their own.
     """
     if block_s > max_gap_s:
         raise ValueError("block_s must not exceed max_gap_s")
-    keys = list(DEVICE_SESSION_KEYS)
+    keys = [*by, *DEVICE_SESSION_KEYS]
     blocks = kept.groupBy(*keys, F.floor(epoch_seconds("event_ts") / block_s).alias("_block")).agg(
         F.min(F.struct("event_ts", "service", "url")).alias("_first"),
         F.min(F.struct(_neg_micros("event_ts").alias("t"), "service")).alias("_last"),

@@ -27,7 +27,9 @@ MAIN_HOSTS = ("www.hanul.example", "m.hanul.example")
 UTM_KEYS = ("utm_source", "utm_medium", "utm_campaign")
 
 
-def page_view_fields(views: DataFrame, keep: Sequence[str] = ("log_id", "dt", "user_id")) -> DataFrame:
+def page_view_fields(
+    views: DataFrame, keep: Sequence[str] = ("log_id", "dt", "user_id"), device_rules=W.DEVICE_RULES
+) -> DataFrame:
     """Parse each raw view into host, path, UTM tags, event time, device class and refresh flag.
 
     One output row per input row.  ``keep`` lists the raw columns carried
@@ -41,7 +43,7 @@ def page_view_fields(views: DataFrame, keep: Sequence[str] = ("log_id", "dt", "u
         W.url_path(url).alias("path"),
         W.url_query(url).alias("_query"),
         W.event_time("dt", "access_time").alias("event_ts"),
-        W.device_class("user_agent").alias("device"),
+        W.device_class("user_agent", device_rules).alias("device"),
         W.is_refresh("raw_json").alias("is_refresh"),
     )
     for key in UTM_KEYS:

@@ -4,6 +4,7 @@ audience ranks and the audience reports built on them."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pathlight.operators import audiences as U
 from pathlight.operators import scoring as C
 from pathlight.operators.signals import taxonomy_first_codes
 from pathlight.plans import interests
-from pathlight.session import run_dir
-from pathlight.sources.feeds import FEED_A_COLUMNS, FEED_B_COLUMNS, read_text_csv
+from pathlight.plans.journeys import distinct_purchases
+from pathlight.session import checkpoint, run_dir
+from pathlight.sources.feeds import FEED_A_COLUMNS, FEED_B_COLUMNS, FEED_ENCODING, read_text_csv
 from pathlight.sources.sinks import write_day
 from pathlight.sources.tables import read_table
 
@@ -183,3 +185,60 @@ def approx_score_quintiles(spark: SparkSession, folder: str, accuracy: int = 100
         .when(F.col("score") >= -F.col("_b")[2], 3).when(F.col("score") >= -F.col("_b")[3], 4).otherwise(5)
     )
     return j.select("user_id", "code", "score", q.cast("int").alias("quintile"))
+
+
+def _runs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The first feed of every run date, in order."""
+    feeds = read_table(spark, folder, "score_feed_a").unionByName(read_table(spark, folder, "score_feed_past"))
+    return {r.dt: feeds.where(F.col("dt") == r.dt) for r in feeds.select("dt").distinct().orderBy("dt").collect()}
+
+
+def audience_backfill(spark: SparkSession, feeds: Mapping[str, str], feed_b: str, encoding: str = FEED_ENCODING,
+                      target: str | None = None) -> DataFrame:
+    """Rank the dated feed files of past runs into audiences.
+
+    ``feeds`` gives the CSV file or folder of each run date; ``feed_b`` has no date and counts
+    in every run.  Each run is ranked on its own and replaces only its date in ``target``.
+    """
+    target = target or run_dir(spark, "audience_backfill")
+    second = read_text_csv(spark, feed_b, FEED_B_COLUMNS, encoding)
+    out = None
+    for dt, path in feeds.items():
+        merged = U.merge_scores(U.union_feeds(read_text_csv(spark, path, FEED_A_COLUMNS, encoding), second))
+        run = write_day(U.rank_audiences(merged, dt).select(*RANK_COLUMNS), target, dt).withColumn("dt", F.lit(dt))
+        out = run if out is None else out.unionByName(run)
+    if out is None:
+        raise ValueError("no run to rank")
+    return out.select("dt", *[c for c in RANK_COLUMNS if c != "dt"])
+
+
+def audience_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who enter or leave each code's first active audience from one run to the next."""
+    second, runs = read_table(spark, folder, "score_feed_b"), _runs(spark, folder)
+    groups = {
+        dt: checkpoint(U.rank_audiences(U.merge_scores(U.union_feeds(feed, second)), None).select("user_id", "code", "rank_group"))
+        for dt, feed in runs.items()
+    }
+    out = None
+    for before, dt in zip(list(runs), list(runs)[1:]):
+        old, new = groups[before].withColumnRenamed("rank_group", "prev_group"), groups[dt].withColumnRenamed("rank_group", "new_group")
+        was, is_in = F.col("prev_group").eqNullSafe(1), F.col("new_group").eqNullSafe(1)
+        moved = old.join(new, ["user_id", "code"], "full").where(was != is_in).select(
+            F.lit(dt).alias("dt"), F.lit(before).alias("prev_dt"), "code", "user_id",
+            F.when(is_in, "entered").otherwise("left").alias("change"), "prev_group", "new_group",
+        )
+        out = moved if out is None else out.unionByName(moved)
+    columns = "dt STRING, prev_dt STRING, code STRING, user_id STRING, change STRING, prev_group BIGINT, new_group BIGINT"
+    return out if out is not None else spark.createDataFrame([], columns)
+
+
+def audience_purchase_rate(spark: SparkSession, folder: str, dt=RUN_DATE) -> DataFrame:
+    """Buyers, purchases and revenue after the run date per code and rank group."""
+    dt = _date(dt)
+    bought = distinct_purchases(spark, folder).where(F.to_date("purchased_at") > F.lit(dt)).groupBy("user_id").agg(
+        F.count("*").alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("paid")
+    )
+    return ranks(spark, folder, dt).join(bought, "user_id", "left").groupBy("code", "rank_group").agg(
+        F.count("*").alias("users"), F.count("n").alias("buyers"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("purchases"), F.coalesce(F.sum("paid"), F.lit(0)).alias("revenue"),
+    ).withColumn("buyer_rate", F.col("buyers") / F.col("users"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import audiences, campaigns, ingest, interests, models, sketches, traffic
+from pathlight.plans import audiences, campaigns, ingest, interests, journeys, models, sketches, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -76,4 +76,12 @@ JOBS = {
     "bounce_propensity": models.bounce_propensity,
     "ad_click_propensity": models.ad_click_propensity,
     "interest_score_model": models.interest_score_model,
+    "section_paths": journeys.section_paths,
+    "campaign_session_bounce": journeys.campaign_session_bounce,
+    "visitor_retention": journeys.visitor_retention,
+    "campaign_conversions": journeys.campaign_conversions,
+    "site_report": journeys.site_report,
+    "audience_churn": audiences.audience_churn,
+    "audience_purchase_rate": audiences.audience_purchase_rate,
+    "interest_drift": interests.interest_drift,
 }

@@ -6,6 +6,7 @@ Signals are computed over the whole window of each source given by
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -213,3 +214,35 @@ def late_ad_events(spark: SparkSession, folder: str, start=None, end=None) -> Da
     return e.where(F.col("event_date") != F.col("dt")).groupBy("dt", "event_date").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("event") == "click").alias("clicks")
     )
+
+
+def interest_drift(spark: SparkSession, folder: str, first="2031-05-01", days: int = 7) -> DataFrame:
+    """Change in users and summed value per category and signal type from each window to the next.
+
+    Windows of ``days`` days follow and precede the one that starts on ``first``.  Every window's
+    signals are computed from its own rows only, so distinct counts start afresh.
+    """
+    first = _dt.date.fromisoformat(str(first))
+    logs = [read_table(spark, folder, t).select("dt") for t in ("service_usage", "ad_events")]
+    logs.append(read_table(spark, folder, "shop_logs").select(F.try_to_date("dt", "yyyyMMdd").alias("dt")))
+    number = F.floor(F.date_diff("dt", F.lit(first)) / days)
+    numbers = sorted(r[0] for r in logs[0].unionByName(logs[1]).unionByName(logs[2]).where("dt is not null").select(number).distinct().collect())
+    key, figures = ["window_start", "category", "signal_type"], None
+    for n in numbers:
+        start = first + _dt.timedelta(days=days * n)
+        f = features(spark, folder, start, start + _dt.timedelta(days=days - 1))
+        window = f.groupBy("category", "signal_type").agg(F.count("user_id").alias("users"), F.sum("value").alias("total"))
+        window = window.select(F.lit(start).alias("window_start"), "category", "signal_type", "users", "total")
+        figures = window if figures is None else figures.unionByName(window)
+    if figures is None:
+        figures = spark.createDataFrame([], "window_start date, category string, signal_type string, users long, total long")
+    figures = checkpoint(figures)
+    low, high = figures.agg(F.min("window_start"), F.max("window_start")).first()
+    before = figures.select(
+        F.date_add("window_start", days).alias("window_start"), "category", "signal_type",
+        F.col("users").alias("prev_users"), F.col("total").alias("prev_total"),
+    )
+    both = figures.join(before, key, "full").where((F.col("window_start") > F.lit(low)) & (F.col("window_start") <= F.lit(high)))
+    both = both.na.fill(0, ["users", "prev_users", "total", "prev_total"])
+    change = lambda c: (F.col(c) - F.col(f"prev_{c}")).alias(f"{c}_change")
+    return both.select(*key, "users", "prev_users", change("users"), "total", "prev_total", change("total"))

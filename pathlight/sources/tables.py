@@ -39,6 +39,12 @@ SCHEMAS: dict[str, str] = {
         "user_id STRING, code STRING, score STRING, grade STRING, signal_type STRING, "
         "clicks STRING, pageviews STRING, dt STRING"
     ),
+    "score_feed_past": (
+        "user_id STRING, code STRING, score STRING, grade STRING, signal_type STRING, "
+        "clicks STRING, pageviews STRING, dt STRING"
+    ),
+    "purchases": "purchase_id BIGINT, purchased_at TIMESTAMP_NTZ, user_id STRING, amount BIGINT",
+    "site_rules": "rule_id BIGINT, site STRING, host STRING, first_segment STRING, service STRING",
     "score_feed_b": (
         "user_id STRING, category_key STRING, signal_type STRING, score STRING, band STRING, "
         "clicks STRING, pageviews STRING"

@@ -30,7 +30,7 @@ from pathlight.functions import weblog as W
 from pathlight.operators import signals as G
 from pathlight.operators.weblog import traffic_views
 from pathlight.plans.ingest import CLEAN_VIEW_COLUMNS, CLEAN_VIEW_SCHEMA, QUARANTINE_COLUMNS, parsed_views
-from pathlight.streaming.staging import read_staged, stage_batch
+from pathlight.streaming.staging import batch_path, read_staged, stage_batch
 
 # Columns kept per view for the day reports: what parsing, sessions and attribution need.
 REPORT_VIEW_COLUMNS = (
@@ -112,12 +112,18 @@ def read_clean_views(spark: SparkSession, target: str) -> DataFrame:
 class DailyReport:
     """A per-day report over a stream of raw rows with a ``dt`` column.
 
-    ``report`` maps the raw rows of some days to report rows with a ``dt``
-    column.  Folders under ``root``: ``rows`` (staged raw rows per batch and
-    day), ``days`` (days seen per batch), ``emitted`` (days emitted per batch)
-    and ``out`` (the report, partitioned by ``dt``, days replaced whole).
+    ``report`` maps the raw rows of some days to report rows with a ``dt`` column.  Folders
+    under ``root``: ``rows`` (raw rows by day and batch), ``state`` (one small table per batch)
+    and ``out`` (the report by day; days are replaced whole).
+
+    The state tells for each day the last batch with rows of it and the last batch that its
+    report covers.  A batch reads only the state of the batch before it and writes its own
+    last, so its cost does not grow with their number, and a batch that Spark runs again after
+    it was complete changes nothing.
     """
 
+    _STATE = "dt DATE, rows_batch BIGINT, reported_batch BIGINT"
+
     def __init__(self, root: str, report: Callable[[DataFrame], DataFrame], row_schema: str,
                  out_schema: str, columns: tuple[str, ...]):
         self.root = root.rstrip("/")
@@ -129,41 +135,46 @@ class DailyReport:
     def _p(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _days(self, spark: SparkSession, name: str) -> set:
-        return {r.dt for r in read_staged(spark, self._p(name), "dt DATE").select("dt").distinct().collect()}
-
-    def _emit(self, spark: SparkSession, days: set, batch_id: int) -> None:
-        if not days:
-            return
-        rows = read_staged(spark, self._p("rows"), self.row_schema).where(F.col("dt").isin(list(days)))
-        out = self.report(rows.select(*[c for c in REPORT_VIEW_COLUMNS if c in rows.columns]))
-        (
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt").parquet(self._p("out"))
-        )
-        stage_batch(spark.createDataFrame([(d,) for d in sorted(days)], "dt DATE"), self._p("emitted"), batch_id)
+    def _state(self, spark: SparkSession, batch_id: int) -> dict | None:
+        path = batch_path(self._p("state"), batch_id)
+        if not _path_exists(spark, f"{path}/_SUCCESS"):
+            return None
+        return {r.dt: (r.rows_batch, r.reported_batch) for r in spark.read.schema(self._STATE).parquet(path).collect()}
+
+    def _report(self, spark: SparkSession, state: dict, batch_id: int, ended: bool) -> None:
+        """Report the complete days whose rows are newer than their report, then store the state."""
+        latest = max(state, default=None)
+        due = [d for d, (rows, reported) in state.items() if (ended or d < latest) and (reported is None or reported < rows)]
+        if due:
+            paths = [f"{self._p('rows')}/dt={d}" for d in due]
+            rows = spark.read.schema(self.row_schema).option("basePath", self._p("rows")).parquet(*paths)
+            self.report(rows.select(*REPORT_VIEW_COLUMNS)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("dt").parquet(self._p("out"))
+        state |= {d: (state[d][0], batch_id) for d in due}
+        stage_batch(spark.createDataFrame([(d, *v) for d, v in sorted(state.items())], self._STATE), self._p("state"), batch_id)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self._state(spark, batch_id) is not None:
+            return
         batch = batch.select(*REPORT_VIEW_COLUMNS).persist()
         try:
-            stage_batch(batch, self._p("rows"), batch_id, partition_by=("dt",))
-            batch_days = {r.dt for r in batch.select("dt").distinct().collect()}
+            batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("dt", "batch").parquet(self._p("rows"))
+            days = [r.dt for r in batch.select("dt").distinct().collect()]
         finally:
             batch.unpersist()
-        stage_batch(spark.createDataFrame([(d,) for d in sorted(batch_days)], "dt DATE"), self._p("days"), batch_id)
-        seen = self._days(spark, "days")
-        emitted = self._days(spark, "emitted")
-        if not seen:
-            return
-        latest = max(seen)
-        complete = {d for d in seen if d < latest}
-        self._emit(spark, (complete - emitted) | (batch_days & emitted), batch_id)
-
-    def finish(self, spark: SparkSession, batch_id: int = 1 << 40) -> None:
-        """Emit the days still open when the stream has ended."""
-        seen = self._days(spark, "days")
-        self._emit(spark, seen - self._days(spark, "emitted"), batch_id)
+        state = (self._state(spark, batch_id - 1) if batch_id else None) or {}
+        state |= {d: (batch_id, state.get(d, (None, None))[1]) for d in days}
+        self._report(spark, state, batch_id, ended=False)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Report the days still open when the stream has ended; it may go on later."""
+        known = spark.read.schema("batch BIGINT").parquet(self._p("state")).agg(F.max("batch")).first()[0]
+        if known is not None:
+            self._report(spark, self._state(spark, known), known, ended=True)
 
     def start(self, rows: DataFrame, checkpoint: str, trigger: dict | None = None,
               name: str | None = None) -> StreamingQuery:

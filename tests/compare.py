@@ -10,6 +10,7 @@ import duckdb
 TABLES = (
     "page_views", "visitor_history", "service_usage", "ad_events", "ads", "campaigns", "shop_logs",
     "taxonomy", "category_mapping", "excluded_users", "score_feed_a", "score_feed_b",
+    "score_feed_past", "purchases", "site_rules",
 )
 
 
