@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathlight.operators.ordered import DEFAULT_BLOCK_S, running, sessionize
-from pathlight.operators.weblog import UTM_KEYS, is_main_host
+from pathlight.operators.weblog import MAIN_HOSTS, UTM_KEYS, is_main_host
 
 RECENCY_DAYS = 31
 
@@ -37,17 +37,17 @@ def with_segment(df: DataFrame, history: DataFrame, days: int = RECENCY_DAYS) ->
     return df.join(h, "user_id", "left").withColumn("user_segment", recency_segment(days=days))
 
 
-def campaign_touches(fields: DataFrame) -> DataFrame:
+def campaign_touches(fields: DataFrame, hosts=MAIN_HOSTS) -> DataFrame:
     """UTM-tagged views on the main hosts with a user and a valid time (raw, case-sensitive values)."""
-    cond = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & is_main_host("host")
+    cond = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & is_main_host("host", hosts)
     for k in UTM_KEYS:
         cond = cond & F.col(k).isNotNull() & (F.col(k) != "")
     return fields.where(cond)
 
 
-def landing_views(fields: DataFrame) -> DataFrame:
+def landing_views(fields: DataFrame, hosts=MAIN_HOSTS) -> DataFrame:
     """Views on the main hosts with a user and a valid time; reloads and edge hosts are not filtered."""
-    return fields.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & is_main_host("host"))
+    return fields.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & is_main_host("host", hosts))
 
 
 def attribute_last_touch(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,24 @@ MAIN_HOSTS = ("www.hanul.example", "m.hanul.example")
 UTM_KEYS = ("utm_source", "utm_medium", "utm_campaign")
 
 
+@dataclass(frozen=True)
+class Site:
+    """Whose traffic is reported: fill this in to run the traffic and campaign jobs for another site.
+
+    ``service_hosts`` maps hosts to service labels and ``path_rules`` hosts with a first path
+    segment; other views get ``default_service``.  Campaigns land on ``main_hosts``.
+    """
+
+    service_hosts: tuple[tuple[str, str], ...] = SERVICE_HOSTS
+    path_rules: tuple[tuple[str, str, str], ...] = SERVICE_PATH_RULES
+    default_service: str = SERVICE_DEFAULT
+    main_hosts: tuple[str, ...] = MAIN_HOSTS
+    device_rules: tuple[tuple[str, tuple[str, ...]], ...] = W.DEVICE_RULES
+
+
+SITE = Site()
+
+
 def page_view_fields(
     views: DataFrame, keep: Sequence[str] = ("log_id", "dt", "user_id"), device_rules=W.DEVICE_RULES
 ) -> DataFrame:
@@ -61,13 +80,13 @@ def service_label(
     """First matching rule wins: exact host labels, then host-and-first-path-segment rules."""
     host = F.col(host) if isinstance(host, str) else host
     path = F.col(path) if isinstance(path, str) else path
-    expr = None
+    expr = F.when(F.lit(False), default)
     for h, label in hosts:
-        expr = F.when(host == h, label) if expr is None else expr.when(host == h, label)
+        expr = expr.when(host == h, label)
     first_segment = F.get(F.split(path, "/"), 1)
     for h, segment, label in path_rules:
         cond = (host == h) & (first_segment == segment)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+        expr = expr.when(cond, label)
     return F.coalesce(expr.otherwise(default), F.lit(default))
 
 
@@ -90,10 +109,12 @@ def keep_traffic(fields: DataFrame) -> DataFrame:
     )
 
 
-def traffic_views(views: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def traffic_views(views: DataFrame, extra: Sequence[str] = (), site: Site = SITE) -> DataFrame:
     """Kept views with their service label and device: the input of every session job."""
-    fields = page_view_fields(views, keep=("log_id", "dt", "user_id", "access_host", "url", *extra))
-    return keep_traffic(fields).withColumn("service", service_label())
+    fields = page_view_fields(views, keep=("log_id", "dt", "user_id", "access_host", "url", *extra), device_rules=site.device_rules)
+    return keep_traffic(fields).withColumn(
+        "service", service_label(hosts=site.service_hosts, path_rules=site.path_rules, default=site.default_service)
+    )
 
 
 def is_main_host(host: Column | str = "host", hosts=MAIN_HOSTS) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pathlight.functions.tags import normalized_tag
 from pathlight.operators import attribution as A
-from pathlight.operators.weblog import UTM_KEYS
+from pathlight.operators.weblog import SITE, UTM_KEYS, Site
 from pathlight.operators.weblog import page_view_fields as parse_fields
 from pathlight.session import checkpoint, run_dir
 from pathlight.sources.tables import read_days, read_table
@@ -32,17 +32,17 @@ def _days_for(as_of):
     return [as_of - _dt.timedelta(days=1)]
 
 
-def _touches(spark, folder, days=None) -> DataFrame:
-    t = A.campaign_touches(_fields(spark, folder, days))
+def _touches(spark, folder, days=None, site=SITE) -> DataFrame:
+    t = A.campaign_touches(_fields(spark, folder, days), site.main_hosts)
     return A.with_segment(t, read_table(spark, folder, "visitor_history"))
 
 
-def _attributed(spark, folder, days=None, per_medium=True) -> DataFrame:
+def _attributed(spark, folder, days=None, site=SITE) -> DataFrame:
     views = read_days(spark, folder, "page_views", days=days)
-    return attributed_views(views, read_table(spark, folder, "visitor_history"), per_medium=per_medium)
+    return attributed_views(views, read_table(spark, folder, "visitor_history"), site=site)
 
 
-def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = True) -> DataFrame:
+def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = True, site: Site = SITE) -> DataFrame:
     """Main-host views of raw ``views`` credited to the latest earlier touch of the day.
 
     Touches are a subset of the main-host views, and both feed the
@@ -50,25 +50,25 @@ def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = Tr
     parsed main-host views are therefore checkpointed once into the shared
     work folder rather than parsed from the raw log on every read.
     """
-    f = A.landing_views(parse_fields(views)).transform(checkpoint)
-    touches = A.with_segment(A.campaign_touches(f), history).withColumnRenamed("event_ts", "touch_ts")
+    f = A.landing_views(parse_fields(views), site.main_hosts).transform(checkpoint)
+    touches = A.with_segment(A.campaign_touches(f, site.main_hosts), history).withColumnRenamed("event_ts", "touch_ts")
     landed = f.withColumnRenamed("event_ts", "view_ts")
     return A.attribute_last_touch(touches, landed, per_medium=per_medium)
 
 
 def dwell_from_views(views: DataFrame, history: DataFrame, per_medium: bool = True,
-                     per_session: bool = False) -> DataFrame:
+                     per_session: bool = False, site: Site = SITE) -> DataFrame:
     """Campaign dwell-time report of the days present in raw ``views``."""
-    gaps = A.campaign_gaps(attributed_views(views, history, per_medium=per_medium).transform(checkpoint))
+    gaps = A.campaign_gaps(attributed_views(views, history, per_medium, site).transform(checkpoint))
     report = A.dwell_report(A.user_minutes(gaps, per_session=per_session))
     return report.select(
         "dt", "user_segment", "utm_source", "utm_medium", "utm_campaign", "users", "total_minutes", "avg_minutes"
     )
 
 
-def campaign_touches(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def campaign_touches(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Every UTM-tagged view on the main hosts with the visitor's recency segment."""
-    t = _touches(spark, folder, days)
+    t = _touches(spark, folder, days, site)
     return t.select(
         "log_id", "dt", "user_id", "host", "utm_source", "utm_medium", "utm_campaign",
         F.col("event_ts").alias("touch_ts"), "last_visit", "user_segment",
@@ -87,57 +87,60 @@ def visitor_segments(spark: SparkSession, folder: str, days=None) -> DataFrame:
     )
 
 
-def touch_attribution(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def touch_attribution(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Each main-host view credited to the latest earlier touch of the day, once per medium."""
-    return _attributed(spark, folder, days)
+    return _attributed(spark, folder, days, site)
 
 
-def touch_view_pairs(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def touch_view_pairs(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Size of the touch-to-view range join per day, user and host (for capacity planning)."""
     f = _fields(spark, folder, days)
-    touches = A.campaign_touches(f).withColumnRenamed("event_ts", "touch_ts")
-    views = A.landing_views(f).withColumnRenamed("event_ts", "view_ts")
+    touches = A.campaign_touches(f, site.main_hosts).withColumnRenamed("event_ts", "touch_ts")
+    views = A.landing_views(f, site.main_hosts).withColumnRenamed("event_ts", "view_ts")
     return A.touch_view_pairs(touches, views).select("dt", "user_id", "host", "touches", "views", "pairs")
 
 
-def campaign_user_minutes(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def campaign_user_minutes(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Seconds and rounded minutes each visitor spent after a touch, per day and campaign."""
-    m = A.user_minutes(A.campaign_gaps(_attributed(spark, folder, days)))
+    m = A.user_minutes(A.campaign_gaps(_attributed(spark, folder, days, site)))
     return m.select("dt", "user_id", "user_segment", "utm_source", "utm_medium", "utm_campaign",
                     "seconds", "minutes")
 
 
-def _dwell(spark, folder, as_of=None, days=None, per_medium=True, per_session=False) -> DataFrame:
+def _dwell(spark, folder, as_of=None, days=None, site=SITE, per_medium=True, per_session=False) -> DataFrame:
     if as_of is not None:
         days = _days_for(as_of)
     views = read_days(spark, folder, "page_views", days=days)
-    report = dwell_from_views(views, read_table(spark, folder, "visitor_history"), per_medium, per_session)
+    report = dwell_from_views(views, read_table(spark, folder, "visitor_history"), per_medium, per_session, site)
     return report.orderBy("dt", "utm_source", "utm_medium")
 
 
-def campaign_dwell_time(spark: SparkSession, folder: str, as_of=None, days=None) -> DataFrame:
+def campaign_dwell_time(spark: SparkSession, folder: str, as_of=None, days=None,
+                        site: Site = SITE) -> DataFrame:
     """Visitors and minutes after the touch per day, segment and campaign.
 
     ``as_of`` reports the single day before it; without it every day is
     reported (a backfill).  A view counts under every medium touched before
     it that day, and minutes are rounded once per user, day and campaign.
     """
-    return _dwell(spark, folder, as_of, days)
+    return _dwell(spark, folder, as_of, days, site)
 
 
-def campaign_dwell_time_single_touch(spark: SparkSession, folder: str, as_of=None, days=None) -> DataFrame:
+def campaign_dwell_time_single_touch(spark: SparkSession, folder: str, as_of=None, days=None,
+                                     site: Site = SITE) -> DataFrame:
     """Campaign dwell time with each view credited to one touch only, the latest over all media."""
-    return _dwell(spark, folder, as_of, days, per_medium=False)
+    return _dwell(spark, folder, as_of, days, site, per_medium=False)
 
 
-def campaign_dwell_time_per_session(spark: SparkSession, folder: str, as_of=None, days=None) -> DataFrame:
+def campaign_dwell_time_per_session(spark: SparkSession, folder: str, as_of=None, days=None,
+                                    site: Site = SITE) -> DataFrame:
     """Campaign dwell time with minutes rounded per 30-minute session."""
-    return _dwell(spark, folder, as_of, days, per_session=True)
+    return _dwell(spark, folder, as_of, days, site, per_session=True)
 
 
-def campaign_daily_reach(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def campaign_daily_reach(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Per day and raw UTM triple: touches, visitors reached and visitors per recency segment."""
-    t = _touches(spark, folder, days)
+    t = _touches(spark, folder, days, site)
 
     def seg(name):
         return F.count_distinct(F.when(F.col("user_segment") == name, F.col("user_id")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pathlight.functions import weblog as W
 from pathlight.operators import sessions as S
 from pathlight.operators.weblog import page_view_fields as parse_fields
-from pathlight.operators.weblog import traffic_views
+from pathlight.operators.weblog import SITE, Site, traffic_views
 from pathlight.sources.tables import read_days, read_table
 from pathlight.session import checkpoint
 
@@ -26,8 +26,8 @@ def _views(spark: SparkSession, folder: str, days=None) -> DataFrame:
     return read_days(spark, folder, "page_views", days=days)
 
 
-def _sessions(spark, folder, days=None) -> DataFrame:
-    return S.device_session_summary(traffic_views(_views(spark, folder, days)))
+def _sessions(spark, folder, days=None, site: Site = SITE) -> DataFrame:
+    return S.device_session_summary(traffic_views(_views(spark, folder, days), site=site))
 
 
 def page_view_fields(spark: SparkSession, folder: str, days=None) -> DataFrame:
@@ -39,14 +39,14 @@ def page_view_fields(spark: SparkSession, folder: str, days=None) -> DataFrame:
     )
 
 
-def view_sessions(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def view_sessions(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Each kept view with its gap to the previous view and its session number per day,
     user and device, plus the session id used downstream (which omits the device)."""
-    d = S.with_session_id(S.device_sessions(traffic_views(_views(spark, folder, days)), with_gap=True))
+    d = S.with_session_id(S.device_sessions(traffic_views(_views(spark, folder, days), site=site), with_gap=True))
     return d.select("log_id", "dt", "user_id", "device", "event_ts", "gap_s", "session_number", "session_id")
 
 
-def bounce_rate(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def bounce_rate(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Sessions, bounces and bounce rate per day and landing service.
 
     Sessions are numbered per device but identified by user and number only,
@@ -54,20 +54,20 @@ def bounce_rate(spark: SparkSession, folder: str, days=None) -> DataFrame:
     (this is how the production report has always counted).  The landing
     view is the earliest of the merged session (ties: lowest service).
     """
-    merged = _sessions(spark, folder, days).groupBy("dt", "user_id", "session_number").agg(
+    merged = _sessions(spark, folder, days, site).groupBy("dt", "user_id", "session_number").agg(
         F.min(F.struct("start_ts", "first_service")).alias("_first"), F.sum("views").alias("views")
     )
     return _bounce_report(merged.select("dt", F.col("_first.first_service").alias("service"), "views"))
 
 
-def bounce_rate_device_sessions(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def bounce_rate_device_sessions(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Bounce rate per day and landing service with sessions kept apart per device."""
-    return device_bounce_rate(_views(spark, folder, days))
+    return device_bounce_rate(_views(spark, folder, days), site)
 
 
-def device_bounce_rate(views: DataFrame) -> DataFrame:
+def device_bounce_rate(views: DataFrame, site: Site = SITE) -> DataFrame:
     """Bounce rate per day and landing service of device-separated sessions of raw ``views``."""
-    s = S.device_session_summary(traffic_views(views))
+    s = S.device_session_summary(traffic_views(views, site=site))
     return _bounce_report(s.select("dt", F.col("first_service").alias("service"), "views"))
 
 
@@ -76,9 +76,9 @@ def _bounce_report(landings: DataFrame) -> DataFrame:
     return report.orderBy("dt", "service")
 
 
-def landing_pages(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def landing_pages(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """One row per device session: landing time, service and URL, and the number of views."""
-    r = _sessions(spark, folder, days)
+    r = _sessions(spark, folder, days, site)
     return r.select(
         "dt", "user_id", "device", "session_number",
         F.col("start_ts").alias("landing_ts"),
@@ -88,9 +88,9 @@ def landing_pages(spark: SparkSession, folder: str, days=None) -> DataFrame:
     )
 
 
-def session_summary(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def session_summary(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Per device session: start, end, length, views, distinct services, first and last service."""
-    r = _sessions(spark, folder, days)
+    r = _sessions(spark, folder, days, site)
     return r.select(
         "dt", "user_id", "device", "session_number", "start_ts", "end_ts",
         W.seconds_between("start_ts", "end_ts").alias("duration_s"),
@@ -98,9 +98,9 @@ def session_summary(spark: SparkSession, folder: str, days=None) -> DataFrame:
     )
 
 
-def user_daily_activity(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def user_daily_activity(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Per visitor and day: views, device sessions, devices, services, first and last view time."""
-    return _sessions(spark, folder, days).groupBy("dt", "user_id").agg(
+    return _sessions(spark, folder, days, site).groupBy("dt", "user_id").agg(
         F.sum("views").cast("long").alias("views"),
         F.count(F.lit(1)).alias("sessions"),
         F.size(F.collect_set("device")).cast("long").alias("devices"),
@@ -110,10 +110,10 @@ def user_daily_activity(spark: SparkSession, folder: str, days=None) -> DataFram
     )
 
 
-def cross_device_users(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def cross_device_users(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Per day: visitors, visitors on several device classes, device sessions and the
     smaller number of session ids that merge devices."""
-    per_user = _sessions(spark, folder, days).groupBy("dt", "user_id").agg(
+    per_user = _sessions(spark, folder, days, site).groupBy("dt", "user_id").agg(
         F.size(F.collect_set("device")).alias("_devices"),
         F.count(F.lit(1)).alias("_device_sessions"),
         (F.max("session_number") + 1).alias("_merged"),  # every device numbers its sessions from 0
@@ -126,9 +126,9 @@ def cross_device_users(spark: SparkSession, folder: str, days=None) -> DataFrame
     )
 
 
-def session_length_histogram(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def session_length_histogram(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Per day, device sessions and their views by session length bucket."""
-    per_session = _sessions(spark, folder, days).withColumnRenamed("views", "v")
+    per_session = _sessions(spark, folder, days, site).withColumnRenamed("views", "v")
     bucket = (
         F.when(F.col("v") == 1, "1").when(F.col("v") == 2, "2").when(F.col("v") <= 5, "3-5")
         .when(F.col("v") <= 10, "6-10").otherwise("11+")
@@ -138,7 +138,7 @@ def session_length_histogram(spark: SparkSession, folder: str, days=None) -> Dat
     )
 
 
-def service_transitions(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def service_transitions(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Counts of consecutive service-to-service moves in device sessions, with entries and exits.
 
     Replayed deliveries are dropped first, so each logged view counts once.
@@ -146,7 +146,7 @@ def service_transitions(spark: SparkSession, folder: str, days=None) -> DataFram
     summary, exits), so they are checkpointed once into the shared work
     folder instead of parsing the log three times.
     """
-    kept = traffic_views(_views(spark, folder, days)).select(*S.DEVICE_SESSION_KEYS, "event_ts", "service", "log_id", "url")
+    kept = traffic_views(_views(spark, folder, days), site=site).select(*S.DEVICE_SESSION_KEYS, "event_ts", "service", "log_id", "url")
     s = S.device_sessions(kept.dropDuplicates(["log_id"]).transform(checkpoint)).transform(checkpoint)
     moves = S.session_transitions(s)
     return moves.groupBy("dt", "from_service", "to_service").agg(
@@ -179,9 +179,9 @@ def daily_host_traffic(spark: SparkSession, folder: str, days=None) -> DataFrame
     )
 
 
-def hourly_service_profile(spark: SparkSession, folder: str, days=None) -> DataFrame:
+def hourly_service_profile(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Views and visitors per service label and hour of day over the whole span."""
-    k = traffic_views(_views(spark, folder, days))
+    k = traffic_views(_views(spark, folder, days), site=site)
     g = k.groupBy("service", F.hour("event_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("user_id").alias("users"),

@@ -10,7 +10,8 @@ from pathlight.functions import weblog as W
 from pathlight.operators import audiences as U
 from pathlight.operators import signals as G
 from pathlight.operators.ordered import position
-from pathlight.plans import audiences, campaigns, ingest, interests
+from pathlight.operators.weblog import Site
+from pathlight.plans import audiences, campaigns, ingest, interests, traffic
 
 
 @pytest.mark.parametrize(("texts", "total"), [
@@ -125,3 +126,13 @@ def test_drift_between_windows(spark, sf001):
     assert {(c.category, c.signal_type): (c.users, c.total) for c in reach} == {
         k[1:]: (r.users, r.total) for k, r in by_key.items() if k[0] == datetime.date(2031, 5, 8) and r.users
     }
+
+
+def test_jobs_serve_another_site(spark, sf001):
+    news = Site(service_hosts=(("news.hanul.example", "daily"),), path_rules=(), default_service="rest", main_hosts=("shop.hanul.example",),
+                device_rules=(("any", ("",)),))
+    rows = traffic.bounce_rate_device_sessions(spark, sf001, site=news).select("service").distinct().collect()
+    assert {r.service for r in rows} == {"daily", "rest"}
+    assert {r.device for r in traffic.landing_pages(spark, sf001, site=news).select("device").distinct().collect()} <= {"any", "unknown"}
+    assert {r.host for r in campaigns.campaign_touches(spark, sf001, site=news).select("host").distinct().collect()} <= {"shop.hanul.example"}
+    assert campaigns.campaign_dwell_time(spark, sf001, days=["2031-05-08"], site=news).columns[0] == "dt"
