@@ -204,32 +204,36 @@ def _compared(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", alike.alias("alike"))
 
 
-#: Bits that outline a set: each tells whether its group has an odd number of shingles in the set.  Only
-#: shingles that weigh 1 or more are in a group.
+#: Bits that outline a set: each tells whether its group has an odd number of shingles in the set.  Common
+#: shingles, whose factor is below 1, have an outline of their own.
 OUTLINE = 2048
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total weight and outline of each node."""
-    for batch in batches:
-        totals, outlines = [], []
-        for codes, weights in zip(batch.column("codes"), batch.column("weights"), strict=True):
-            group = (np.frombuffer(codes.as_buffer(), np.uint64) >> np.uint64(11)).astype(np.int64) % OUTLINE
-            totals.append(float(len(group)))
-            if weights.is_valid:
-                weight = np.frombuffer(weights.as_buffer(), np.float32)
-                totals[-1], group = float(weight.sum()), group[weight >= 1]
-            outlines.append(np.packbits((np.bincount(group, minlength=OUTLINE) & 1).astype(bool)).view(np.int64))
-        yield pa.record_batch({"node": batch.column("node"), "total": pa.array(totals), "outline": pa.array(outlines, pa.list_(pa.int64()))})
+def _outlines(factors: np.ndarray):
+    """Task that gives the total weight and the outlines of each node."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals, outlines = [], []
+            for held, weights in zip(batch.column("codes"), batch.column("weights"), strict=True):
+                codes = np.frombuffer(held.as_buffer(), np.uint64)
+                totals.append(float(np.frombuffer(weights.as_buffer(), np.float32).sum()) if weights.is_valid else float(len(codes)))
+                group, common = (codes >> np.uint64(11)).astype(np.int64) % OUTLINE, factors[_group(codes)] < 1
+                odd = [np.bincount(group[part], minlength=OUTLINE) & 1 for part in (~common, common)]
+                outlines.append(np.packbits(np.concatenate(odd).astype(bool)).view(np.int64))
+            yield pa.record_batch({"node": batch.column("node"), "total": pa.array(totals), "outline": pa.array(outlines, pa.list_(pa.int64()))})
+
+    return run
 
 
 def _could_be_alike() -> Column:
     """False only if the outlines of a node and its counterpart prove that they are not similar enough.
 
-    Every bit in which they differ stands for a weight of 1 at least that only one of them has.
+    Every bit in which they differ stands for a shingle that only one of them has, with a weight of
+    1 at least, or ``LEAST_FACTOR`` in the outline of common shingles.
     """
     differ = F.zip_with("outline", "its_outline", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+    count = lambda start: F.aggregate(F.slice(differ, start, OUTLINE // 64), F.lit(0), lambda total, x: total + x)
+    apart = count(1) + LEAST_FACTOR * count(OUTLINE // 64 + 1)
     return apart <= (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * (F.col("total") + F.col("its_total")) + 1e-3
 
 
@@ -276,7 +280,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         )
         split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
         apart = placed.join(split, "bucket")
-        apart = apart.join(vectors.mapInArrow(_outlines, "node long, total double, outline array<long>"), "node")
+        apart = apart.join(vectors.mapInArrow(_outlines(factors), "node long, total double, outline array<long>"), "node")
         apart = tables.store(apart.join(nodes.select("node", "bands"), "node"))
         # The largest group of a bucket need not be compared with itself.
         main = apart.groupBy("bucket").agg(F.mode("group", True).alias("main"))
