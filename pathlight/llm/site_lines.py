@@ -4,9 +4,10 @@ Navigation, notices and slogans recur on a large share of a site's pages; conten
 does not.  For every site and line the pages that hold the line are divided by the
 site's pages, and lines above a ratio go.
 
-A page that was mirrored or republished with small changes would make its own
-content look like boilerplate.  Pages are therefore told apart by their longest
-line: pages that share it count once.
+A page that stands at many addresses would make its own content look like
+boilerplate.  Pages are therefore told apart by their whole text: only equal pages
+count once.  A single line never tells, since a long notice can be the longest
+line of every page.
 """
 
 from __future__ import annotations
@@ -34,10 +35,9 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05
     of lines of a page divided by ``ratio``.
     """
     lines = F.split("text", "\n")
-    longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("h"))))["h"]
     pages = (
         docs.where("text is not null")
-        .select(F.col(site).alias("site"), longest.alias("page"), F.array_distinct(F.transform(lines, _key)).alias("lines"))
+        .select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.array_distinct(F.transform(lines, _key)).alias("lines"))
         .select("site", "page", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
         .distinct()
     )

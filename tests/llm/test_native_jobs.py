@@ -86,6 +86,13 @@ def test_site_lines_go_where_their_site_repeats_them(spark):
         assert got[i]["size"] == 1
 
 
+def test_site_lines_go_where_a_notice_is_the_longest_line(spark):
+    menu, notice = "Home | About", prose(1, 80)
+    docs = documents(spark, [(i, f"{menu}\n{prose(i + 10, 9)}\n{notice}", "en", "a") for i in range(100)])
+    got = {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in site_lines.drop_boilerplate(docs).collect()}
+    assert got == {i: (prose(i + 10, 9), 2) for i in range(100)}
+
+
 def test_address_fields_and_rules(spark):
     urls = [
         "https://A.Example.ORG/es/x?q=/en/1", "http://example.org/en/12", "//example.org/es/", "http://xexample.org/es/1",
