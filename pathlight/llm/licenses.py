@@ -8,6 +8,9 @@ texts with a hash join.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,35 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+
+_BSD_3 = _BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+
+_BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _long_texts(license: str) -> list[tuple[str, str]]:
+    """A licence kept in ``license_texts``: the whole file, and its terms without appendix or preamble."""
+    text = files("pathlight.llm").joinpath("license_texts", f"{license}.txt").read_text("utf-8")
+    terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0]
+    parts = re.split(r"(?m)^={9,}$", text)
+    return [(license, t) for t in dict.fromkeys([text, terms, parts[2] if len(parts) > 2 else text])]
+
+
 #: Licence identifiers with whole licence texts and the notices that stand for them in a document.
 KNOWN_TEXTS: list[tuple[str, str]] = [
     ("MIT", _MIT),
@@ -66,23 +98,37 @@ KNOWN_TEXTS: list[tuple[str, str]] = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    ("All-Rights-Reserved", "All rights reserved."),
+    *[
+        (name, f"{title}{rights}{terms}{_BSD_END}")
+        for name, heading, terms in (("BSD-2-Clause", "BSD 2-Clause License\n", _BSD_2), ("BSD-3-Clause", "BSD 3-Clause License\n", _BSD_3))
+        for title in ("", heading)
+        for rights in ("", "All rights reserved.\n")
+    ],
+    *[
+        known
+        for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0")
+        for known in _long_texts(name)
+    ],
 ]
 
 #: Words that licence texts use for one another: pattern in canonical text, common form.
+#: A line break between two words moves aside, so that other line lengths give the same text.
 EQUIVALENT_SPELLINGS: list[tuple[str, str]] = [
     (r"\b(sub ?)?licenc(e|es|ed|ing)\b", "$1licens$2"),
-    (r"\b(sub) licens", "$1licens"),
-    (r"\bcopyright owner", "copyright holder"),
-    (r"\bnon (infringement|commercial)\b", "non$1"),
+    (r"\b(sub)(?: |( ?\n[ \n]*))licens", "$2$1licens"),
+    (r"\bcopyright( ?\n[ \n]*| )owner", "copyright$1holder"),
+    (r"\bnon(?: |( ?\n[ \n]*))(infringement|commercial)\b", "$1non$2"),
     (r"\bhttps\b", "http"),
-    (r"\bversion (\d)", "$1"),
+    (r"\bversion(?: |( ?\n[ \n]*))(\d)", "$1$2"),
     (r"\bv(\d)", "$1"),
 ]
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without copyright lines and empty ones."""
-    lines = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n]*(copyright\b[^\n]*\d{4}|\(c\)|©)[^\n]*$", "")
+    # "(c) You must" and "(c) under" are items of lists, not holders.
+    lines = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n]*(copyright\b[^\n]*\d{4}|\(c\)(?! *(?-i:\p{Ll}|You must\b))|©)[^\n]*$", "")
     lines = F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}\n]+", " ")
     for pattern, common in EQUIVALENT_SPELLINGS:
         lines = F.regexp_replace(lines, pattern, common)

@@ -1,5 +1,8 @@
 """Source mix, licences, repeated lines and address verdicts."""
 
+import re
+import textwrap
+
 import pytest
 
 from pathlight.llm import licenses, mixing, site_lines, text, url_filter
@@ -70,6 +73,23 @@ def test_licenses_ignore_case_punctuation_copyright_and_spelling(spark):
     assert got == [(1, "MIT", True), (3, "MIT", False)]
 
 
+def test_full_texts_of_long_licenses_in_other_line_lengths(spark):
+    full = {}
+    for name, words in licenses.KNOWN_TEXTS:
+        full[name] = max(full.get(name, ""), words, key=len)
+    full = {n: t for n, t in full.items() if len(t) > 500}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0"} == set(full)
+    # Copyright lines stay lines of their own.
+    rewrapped = lambda t: "\n".join(
+        p if "Copyright (C)" in p else textwrap.fill(p, 61, break_on_hyphens=False) for p in re.split(r"\n\s*\n", t)
+    )
+    names = list(full)
+    docs = documents(spark, [(i, rewrapped(full[n]), "en", "a") for i, n in enumerate(names)] + [(99, "Some prose.\nAll rights reserved.", "en", "a")])
+    known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license string, text string")
+    got = {(r["doc_id"], r["license"], r["entire"]) for r in licenses.find_licenses(docs, known).collect()}
+    assert got >= {(i, n, True) for i, n in enumerate(names)} | {(99, "All-Rights-Reserved", False)}
+
+
 def test_site_lines_go_where_their_site_repeats_them(spark):
     menu = "Home | About"
     rows = [(i, f"{prose(i, 9)}\n{menu}\n{prose(i + 500, 12)}", "en", "a") for i in range(40)]
