@@ -5,8 +5,9 @@ adverts and the rest, also where other pages carry the same article.
 
 Pages without such marks are compared with the other pages of their host.  Their
 text streams are searched for long strings that stand on different pages, as a
-suffix array over all of the host's pages would show them, and what is covered is
-boilerplate.  Only the unique runs stay.
+suffix array over all of the host's pages would show them.  Strings on a large share
+of the host's pages are boilerplate.  A quote or an article that a few pages share
+stays.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlight.llm.repeated_spans import content_key, repeated_spans
+from pathlight.llm.repeated_spans import bucket_ids, content_key, repeated_spans
 from pathlight.llm.text import read
 from pathlight.llm.url_filter import url_host
 from pathlight.session import StepTables, checkpoint
 
-#: Bytes of text that make a string on several pages of a host boilerplate.
+#: Bytes of text that make a string boilerplate if it stands on more than this share of a host's pages.
 REPEATED_BYTES = 48
+REPEATED_SHARE = 0.2
 ANCHOR_BYTES = 16
 
 _MARKED = r"(?i)<(article|main)[\s>]|\srole\s*=\s*[\"']?main\b"
@@ -137,6 +139,35 @@ def text_blocks(page: str, marked: bool) -> list[str]:
     return blocks
 
 
+def _word_strings(length: int):
+    """Task that lists the repeated strings of a text that begin or end with a word.
+
+    They cover all whole words that repeated strings of any start cover.  ``a`` and
+    ``b`` identify a string, and ``fresh`` is 1 where it stands in the text first.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, found = batch.column("text").cast(pa.large_binary()), batch.column("spans")
+            for row in range(len(batch)):
+                data = np.frombuffer(texts[row].as_buffer(), np.uint8)
+                edges = np.zeros(len(data) + 1, np.int64)
+                low, count, _ = (c.to_numpy() for c in found[row].values.flatten())
+                np.add.at(edges, low, 1)
+                np.add.at(edges, low + count, -1)
+                blank = np.concatenate([[True], (data == 32) | (data == 10), [True]])
+                begins, ends = blank[:-2] & ~blank[1:-1], ~blank[1:-1] & blank[2:]
+                at = np.flatnonzero((np.cumsum(edges)[: len(data) - length + 1] > 0) & (begins[: len(data) - length + 1] | ends[length - 1 :]))
+                ids, size = bucket_ids(data, length, 0)
+                a, b = ids[at].view(np.int64), ids[at + length - size].view(np.int64)
+                fresh = np.zeros(len(at), np.int64)
+                fresh[np.unique(np.stack([a, b]), axis=1, return_index=True)[1]] = 1
+                keys = {k: pa.array(np.full(len(at), batch.column(k)[row].as_py(), np.int64)) for k in ("k1", "k2", "scope")}
+                yield pa.record_batch(keys | {"low": pa.array(at), "a": pa.array(a), "b": pa.array(b), "fresh": pa.array(fresh)})
+
+    return run
+
+
 def _unique_runs(length: int):
     """Task that drops the words that repeated strings cover as a whole."""
 
@@ -161,11 +192,21 @@ def _unique_runs(length: int):
 
 
 def _without_repeats(pages: DataFrame) -> DataFrame:
-    """``pages`` with a ``text`` that keeps only what no other page of the host has."""
+    """``pages`` without the text that stands on more than ``REPEATED_SHARE`` of the host's pages; equal pages count once."""
     keyed = pages.withColumn("scope", F.xxhash64(url_host(F.col("url")))).withColumns(content_key(F.concat(F.col("scope"), F.lit(" "), F.col("text"))))
     keyed = checkpoint(keyed)
     with StepTables(pages.sparkSession) as tables:
-        spans = repeated_spans(keyed, tables, REPEATED_BYTES, ANCHOR_BYTES, within="scope")
+        texts = tables.store(repeated_spans(keyed, tables, REPEATED_BYTES, ANCHOR_BYTES, within="scope"))
+        strings = tables.store(texts.mapInArrow(_word_strings(REPEATED_BYTES), "k1 long, k2 long, scope long, low long, a long, b long, fresh long"))
+        totals = keyed.select("scope", "k1", "k2").distinct().groupBy("scope").agg(F.count("*").alias("total"))
+        common = tables.store(
+            strings.groupBy("scope", "a", "b").agg(F.sum("fresh").alias("n")).join(totals, "scope")
+            .where((F.col("n") > 1) & (F.col("n") > F.col("total") * REPEATED_SHARE)).select("scope", "a", "b")
+        )
+        covered = strings.join(common, ["scope", "a", "b"]).groupBy("k1", "k2").agg(
+            F.collect_list(F.struct("low", F.lit(1).alias("windows"))).alias("spans")
+        )
+        spans = texts.select("k1", "k2", "text").join(covered, ["k1", "k2"])
         runs = checkpoint(spans.mapInArrow(_unique_runs(REPEATED_BYTES), "k1 long, k2 long, unique string"))
     return keyed.join(runs, ["k1", "k2"], "left").select("page_id", "url", F.coalesce("unique", "text").alias("text"))
 

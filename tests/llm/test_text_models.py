@@ -123,3 +123,13 @@ def test_main_text_without_marks_drops_what_the_host_repeats(spark):
     assert {i: got[i] for i in texts} == texts
     assert "Home page" in got[10] and got[11] == got[12] == "" and got[13] == texts[1]
     assert main_text.main_text(pages.where("false")).count() == 0
+
+
+def test_main_text_without_marks_keeps_what_few_pages_share(spark):
+    menus = ["Home page of our great site with all of the entries", "Other menu that leads to every section of the site"]
+    article, quote = prose(900, 60), prose(901, 14)
+    texts = {i: prose(i, 30) for i in range(20)}
+    texts |= {20: article, 21: article, 22: f"{prose(22, 20)} {quote} {prose(23, 20)}", 23: f"{quote} {prose(24, 20)}"}
+    rows = [(i, f"http://a.example/{i}", f"<body><div>{menus[i % 2]}</div><p>{t}</p>") for i, t in texts.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text.main_text(pages).collect()} == texts
