@@ -2,7 +2,7 @@
 
 The rules' own verdicts are the examples.  One variable-order Markov model is
 counted over the characters of allowed addresses and one over those of blocked
-ones.  Each context is smoothed with the next shorter one in proportion to how
+ones, query and fragment included.  Each context is smoothed with the next shorter one in proportion to how
 many different characters followed it, so well-known contexts decide and rare ones
 defer.  An address scores the mean log-ratio of the two models per character.  The
 score from which an address is allowed is calibrated on a fifth of the examples
@@ -44,6 +44,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_tail(url: Column) -> Column:
+    """All that follows the host, with query and fragment."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
     ordered = sorted(rules, key=lambda r: -len(r[0] + r[1]))
@@ -129,10 +134,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     models cannot compare, and pages without a rule are allowed.  Repeated rows
     each get their verdict; an empty table gives no rows.
     """
-    fields = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    url = F.col("url")
+    fields = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_tail(url).alias("tail"))
     judged = fields.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
 
-    address = F.concat("host", "path")
+    address = F.when(F.concat("host", "path") != "", F.concat("host", "tail")).otherwise("")
     held_out = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
     addresses = (
         judged.select(address.alias("address"), F.col("fit.verdict").alias("label")).where("address != ''")

@@ -141,3 +141,14 @@ def test_address_model_follows_the_examples(spark):
     got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(df, rules[:120]).collect()}
     new = [got[1000 + i] == ("allow" if i % 2 else "block") for i in range(60)]
     assert sum(new) >= 57
+
+
+def test_address_model_reads_the_query(spark):
+    topics = {"allow": "reading-articles", "block": "casino-bonus-spin"}
+    sides = [list(topics)[i % 2] for i in range(240)]
+    rows = [(i, f"http://{side}.net/index.php?topic={topics[side]}&n={i}") for i, side in enumerate(sides)]
+    rows += [(1000 + i, f"http://new.info/index.php?topic={topics[side]}&n={i}") for i, side in enumerate(sides[:40])]
+    rules = [(f"{side}.net", "/", side) for side in topics]
+    got = {r["page_id"]: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert [got[1000 + i]["verdict"] for i in range(40)] == sides[:40]
+    assert {r["path"] for r in got.values()} == {"/index.php"}
