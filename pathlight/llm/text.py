@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +30,20 @@ def lower_ascii(text: Column) -> Column:
     """A-Z lower-cased, every other character as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.translate(text, upper, upper.lower())
+
+
+def held_out(doc_id: Column, parts: int = 5) -> Column:
+    """Whether a document belongs to the fixed part, one in ``parts``, that no model may learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))
+
+
+def blocks(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``data`` in pieces of about ``size`` bytes that end behind a space, so that no word is cut."""
+    start = 0
+    while len(data) - start > size:
+        end = data.find(b" ", start + size) + 1
+        if not end:
+            break
+        yield data[start:end]
+        start = end
+    yield data[start:]
