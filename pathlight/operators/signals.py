@@ -136,11 +136,14 @@ def shop_log_table(shop_logs: DataFrame) -> DataFrame:
 
 
 def stack_placements(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack per-placement logs by column name, tagging each row with its placement."""
+    """Stack per-placement logs by column name, tagging each row with its placement.
+
+    A column that only some logs have is NULL in the others.
+    """
     frames = [df.withColumn("log_name", F.lit(name)) for name, df in logs.items()]
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
@@ -170,7 +173,8 @@ def feature_matrix(features: DataFrame, kinds: Sequence[tuple[str, str]]) -> Dat
     """Wide user-by-feature matrix with one column per 'category&signal_type', missing cells 0.
 
     ``kinds`` lists the (category, signal type) pairs.  Column names that Spark could not
-    tell apart, because they differ only in case, get a number.
+    tell apart, because they differ only in case, get a number.  Each column's metadata
+    keeps its pair, also through Parquet files.
     """
     columns, taken = [], {"user_id": 1}
     for category, signal in kinds:
@@ -178,12 +182,33 @@ def feature_matrix(features: DataFrame, kinds: Sequence[tuple[str, str]]) -> Dat
         taken[name.lower()] = taken.get(name.lower(), 0) + 1
         n = taken[name.lower()]
         here = (F.col("category") == category) & (F.col("signal_type") == signal)
-        columns.append(F.coalesce(F.sum(F.when(here, F.col("value"))), F.lit(0)).alias(name if n == 1 else f"{name} ({n})"))
+        columns.append(F.coalesce(F.sum(F.when(here, F.col("value"))), F.lit(0)).alias(
+            name if n == 1 else f"{name} ({n})", metadata={"category": category, "signal_type": signal}
+        ))
     if not columns:
         return features.select("user_id").distinct()
     return features.groupBy("user_id").agg(*columns)
 
 
+def matrix_features(matrix: DataFrame) -> DataFrame:
+    """Long signals from a wide matrix: one row per user and column whose cell is not 0.
+
+    The inverse of :func:`feature_matrix`.  A column made elsewhere, without metadata, is
+    split at its last '&'.  The cells are unpivoted under the columns' numbers, and the
+    numbers are joined to their pairs, so any text may stand in a category.
+    """
+    kinds = []
+    for number, column in enumerate(matrix.schema.fields[1:]):
+        category, _, signal = column.name.rpartition("&")
+        kinds.append((str(number), column.metadata.get("category", category), column.metadata.get("signal_type", signal)))
+    pairs = matrix.sparkSession.createDataFrame(kinds, "_column string, category string, signal_type string")
+    if not kinds:
+        return pairs.select(F.lit(None).cast("string").alias("user_id"), "category", "signal_type", F.lit(None).cast("long").alias("value"))
+    numbers = [k[0] for k in kinds]
+    cells = matrix.toDF("user_id", *numbers).unpivot("user_id", numbers, "_column", "value").where("value != 0")
+    return cells.join(F.broadcast(pairs), "_column").select("user_id", "category", "signal_type", "value")
+
+
 def taxonomy_first_codes(taxonomy: DataFrame) -> DataFrame:
     """The first row in file order of each (depth3, depth4) pair."""
     first = taxonomy.groupBy("depth3", "depth4").agg(

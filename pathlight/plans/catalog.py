@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import audiences, campaigns, ingest, interests, journeys, models, sketches, traffic
+from pathlight.plans import audiences, campaigns, conversions, ingest, interests, journeys, models, sketches, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -81,6 +81,14 @@ JOBS = {
     "visitor_retention": journeys.visitor_retention,
     "campaign_conversions": journeys.campaign_conversions,
     "site_report": journeys.site_report,
+    "interest_matrix_import": interests.interest_matrix_import,
+    "unknown_category_names": interests.unknown_category_names,
+    "traffic_anomalies": traffic.traffic_anomalies,
+    "frequent_section_sequences": journeys.frequent_section_sequences,
+    "channel_attribution": conversions.channel_attribution,
+    "campaign_path_to_purchase": conversions.campaign_path_to_purchase,
+    "session_conversion": conversions.session_conversion,
+    "ad_conversions": conversions.ad_conversions,
     "audience_churn": audiences.audience_churn,
     "audience_purchase_rate": audiences.audience_purchase_rate,
     "interest_drift": interests.interest_drift,

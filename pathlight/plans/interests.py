@@ -115,6 +115,15 @@ def interest_feature_matrix(spark: SparkSession, folder: str, start=None, end=No
     return G.feature_matrix(f, [tuple(k) for k in kinds])
 
 
+def interest_matrix_import(spark: SparkSession, folder: str, matrix: DataFrame | None = None) -> DataFrame:
+    """Long interest signals from the wide matrix, so that scores computed on it get their codes.
+
+    ``matrix`` has a user per row and a 'category&signal_type' per column; by default it is
+    the exported feature matrix of the tables.
+    """
+    return G.matrix_features(interest_feature_matrix(spark, folder) if matrix is None else matrix)
+
+
 def taxonomy_first_codes(spark: SparkSession, folder: str) -> DataFrame:
     """First taxonomy row in file order for each (depth3, depth4) name pair."""
     return G.taxonomy_first_codes(read_table(spark, folder, "taxonomy"))
@@ -166,6 +175,34 @@ def taxonomy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return g.where(F.col("row_count") > 1)
 
 
+def unknown_category_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Category names that get no code, each with the most similar known name, to mend the mapping.
+
+    Names are compared without outer spaces and case, by the number of characters to
+    change.  Known names come from the taxonomy and the mapping, two fixed catalogues, so
+    every distinct unknown name is held against a short constant list.
+    """
+    mapping, taxonomy = _mapping(spark, folder), read_table(spark, folder, "taxonomy").select(F.col("depth4").alias("category"))
+    listed = taxonomy.distinct()
+    names = listed.select(F.col("category").alias("name")).union(mapping.select("source_category"))
+    known = G.map_category(names, mapping, "name").join(listed, "category", "left_semi").distinct().orderBy("name").collect()
+    tables = [
+        G.map_category(read_table(spark, folder, "service_usage"), mapping).select(F.lit("service_usage").alias("source"), "category"),
+        G.map_category(read_table(spark, folder, "shop_logs"), mapping, "category_2").select(F.lit("shop_logs").alias("source"), "category"),
+        read_table(spark, folder, "campaigns").select(F.lit("campaigns").alias("source"), "category"),
+    ]
+    used = tables[0].unionByName(tables[1]).unionByName(tables[2]).where("category is not null")
+    unknown = used.groupBy("source", "category").agg(F.count("*").alias("row_count")).join(listed, "category", "left_anti")
+    plain = lambda name: F.lower(F.trim(name))
+    choices = F.array(*[F.struct(F.lit(k["name"]).alias("name"), F.lit(k["category"]).alias("category")) for k in known])
+    nearest = F.array_min(F.transform(choices, lambda k: F.struct(
+        F.levenshtein(plain(F.col("category")), plain(k["name"])).alias("distance"), k["name"].alias("name"), k["category"].alias("category")
+    )))
+    return unknown.withColumn("_near", nearest).select(
+        "source", "category", "row_count", F.col("_near.name").alias("suggestion"), "_near.distance", F.col("_near.category").alias("suggested_category")
+    )
+
+
 def ad_delivery_report(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Daily ad volumes per position and event, with visitors, ads and events on unknown ads."""
     e = read_days(spark, folder, "ad_events", start, end).withColumn("ad_key", G.ad_key())

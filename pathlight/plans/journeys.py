@@ -10,6 +10,7 @@ from pathlight.operators import attribution as A
 from pathlight.operators import graph as Gr
 from pathlight.operators import sessions as S
 from pathlight.operators.ordered import running
+from pathlight.operators.sequences import frequent_sequences
 from pathlight.operators.weblog import UTM_KEYS, keep_traffic, page_view_fields, traffic_views
 from pathlight.session import checkpoint
 from pathlight.sources.tables import read_days, read_table
@@ -39,6 +40,16 @@ def section_paths(spark: SparkSession, folder: str, days=None) -> DataFrame:
     return counts.join(ranks, ["dt", "occurrences"]).select(*path, "occurrences", "sessions", F.col("rank").cast("long").alias("rank"))
 
 
+def frequent_section_sequences(spark: SparkSession, folder: str, days=None, share: float = 0.002) -> DataFrame:
+    """Section sequences that at least ``share`` of the device sessions follow, detours allowed."""
+    kept = traffic_views(read_days(spark, folder, "page_views", days=days)).select(
+        *S.DEVICE_SESSION_KEYS, "event_ts", "service", "log_id", "url", Gr.section().alias("section")
+    )
+    numbered = S.device_sessions(kept.dropDuplicates(["log_id"]).transform(checkpoint))
+    session = [*S.DEVICE_SESSION_KEYS, "session_number"]
+    return frequent_sequences(numbered, session, ["event_ts", "service", "log_id"], "section", share).toDF("sections", "sessions", "share")
+
+
 def campaign_session_bounce(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Bounce rate of sessions that land through a campaign touch, per day and raw UTM triple."""
     s = S.device_session_summary(traffic_views(read_days(spark, folder, "page_views", days=days)))

@@ -7,7 +7,7 @@ it reports on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathlight.functions import weblog as W
@@ -138,6 +138,36 @@ def session_length_histogram(spark: SparkSession, folder: str, days=None, site:
     )
 
 
+def traffic_anomalies(
+    spark: SparkSession, folder: str, site: Site = SITE, weeks: int = 8, min_weeks: int = 3, tolerance: float = 4.0
+) -> DataFrame:
+    """Days on which a service has unusually many or few sessions for that weekday.
+
+    A day is held against the service's sessions on up to ``weeks`` earlier days of the same
+    weekday.  Their median is expected, and a difference of more than ``tolerance`` times
+    their spread is unusual.  A day on which a service has no session counts as 0.  The
+    rows are those of a daily report, so ordering them per service is cheap.
+    """
+    daily = bounce_rate_device_sessions(spark, folder, site=site).select("dt", "service", "sessions").transform(checkpoint)
+    services = daily.groupBy().agg(F.sort_array(F.collect_set("service")).alias("services")).first()["services"]
+    grid = daily.select("dt").distinct().withColumn("service", F.explode(F.array(*[F.lit(s) for s in services]))) if services else daily.select("dt", "service")
+    filled = grid.join(daily, ["dt", "service"], "left").fillna(0, ["sessions"])
+    earlier = Window.partitionBy("service", F.weekday("dt")).orderBy("dt").rowsBetween(-weeks, -1)
+    known = filled.withColumn("_base", F.collect_list("sessions").over(earlier))
+    expected = F.when(F.size("_base") >= min_weeks, _median(F.col("_base")))
+    distances = F.transform("_base", lambda n: F.abs(n - F.col("expected")))
+    spread = F.when(F.col("expected").isNotNull(), F.greatest(F.lit(1.0), F.sqrt("expected"), _median(distances)))
+    judged = known.withColumn("expected", expected).withColumn("spread", spread)
+    unusual = F.coalesce(F.abs(F.col("sessions") - F.col("expected")) > tolerance * F.col("spread"), F.lit(False))
+    return judged.select("dt", "service", "sessions", "expected", "spread", unusual.alias("unusual"))
+
+
+def _median(values: Column) -> Column:
+    """The middle value of an array, or the mean of the middle two; NULL if it is empty."""
+    ordered, half = F.sort_array(values), (F.size(values) - 1) / 2
+    return (F.get(ordered, F.floor(half).cast("int")) + F.get(ordered, F.ceil(half).cast("int"))) / 2
+
+
 def service_transitions(spark: SparkSession, folder: str, days=None, site: Site = SITE) -> DataFrame:
     """Counts of consecutive service-to-service moves in device sessions, with entries and exits.
 
