@@ -1,13 +1,13 @@
 """Extract the main text of web pages.
 
-Most pages mark their article.  There the markup alone tells content from menus,
-adverts and the rest, also where other pages carry the same article.
-
-Pages without such marks are compared with the other pages of their host.  Their
-text streams are searched for long strings that stand on different pages, as a
-suffix array over all of the host's pages would show them.  Strings on a large share
-of the host's pages are boilerplate.  A quote or an article that a few pages share
-stays.
+The text streams of all pages of a host are searched for long strings that stand on
+different pages, as a suffix array over all of them would show.  Strings on a large
+share of the host's pages are boilerplate.  A quote or an article that a few pages
+share stays.
+
+Markup helps where it is certain.  Elements made for menus, forms or footers go at once,
+and the text inside an article or main element is safe from the comparison, since
+other pages may carry the same article.
 """
 
 from __future__ import annotations
@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 from pathlight.llm.repeated_spans import bucket_ids, content_key, repeated_spans
 from pathlight.llm.text import read
 from pathlight.llm.url_filter import url_host
-from pathlight.session import StepTables, checkpoint
+from pathlight.session import StepTables, checkpoint, run_dir
 
 #: Bytes of text that make a string boilerplate if it stands on more than this share of a host's pages.
 REPEATED_BYTES = 48
 REPEATED_SHARE = 0.2
 ANCHOR_BYTES = 16
 
-_MARKED = r"(?i)<(article|main)[\s>]|\srole\s*=\s*[\"']?main\b"
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL
 )
@@ -50,7 +49,7 @@ _ASIDE = frozenset(
     "textarea dialog menu title".split()
 )
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
-#: Words in class names and ids of such parts where the element itself does not tell.
+#: Class names and ids of such parts where the element itself does not tell.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar header footer masthead cookie cookies consent gdpr notice notices newsletter subscribe signup login share "
@@ -61,35 +60,36 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _KEEPS_OPEN = frozenset("article section div ul ol dl table td th body main blockquote aside nav header footer form".split())
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def _role(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element holds no main text, and whether it marks the main text."""
     if tag in _ASIDE:
-        return True
+        return True, False
+    marks = tag in ("article", "main")
     if not attributes.strip():
-        return False
+        return False, marks
     found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in found or found.get("role", "").lower() in _ASIDE_ROLES:
-        return True
-    if tag in ("body", "html", "article", "main"):
-        return False
-    given = f"{found.get('class', '')} {found.get('id', '')}"
-    names = re.split(r"[^a-z]+", f"{given} {re.sub(r'(?<=[a-z])(?=[A-Z])', ' ', given)}".lower())
-    return not _ASIDE_NAMES.isdisjoint(names)
+    role = found.get("role", "").lower()
+    if "hidden" in found or role in _ASIDE_ROLES:
+        return True, False
+    if marks or role == "main" or tag in ("body", "html"):
+        return False, marks or role == "main"
+    return not _ASIDE_NAMES.isdisjoint(f"{found.get('class', '')} {found.get('id', '')}".lower().split()), False
 
 
-def text_blocks(page: str, marked: bool) -> list[str]:
-    """The blocks of text of a page in order, without markup and the parts around the main text.
+def text_blocks(page: str) -> list[tuple[str, bool]]:
+    """The blocks of text of a page in order, each with whether it stands in a marked article.
 
-    If the page is ``marked``, only what stands in its article or main element
-    counts.  An article inside an article is a reader's comment.
+    Markup and elements that are certainly not main text are left out.  An article inside
+    an article is a reader's comment.
     """
-    blocks: list[str] = []
+    blocks: list[tuple[str, bool]] = []
     words: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, is main text there, is it an article
-    wanted, in_article, at = not marked, False, 0
+    stack: list[tuple[str, bool, bool, bool]] = []  # tag, and the three flags below as they were before it
+    wanted, in_article, marked, at = True, False, False, 0
 
     def close_block() -> None:
         if text := " ".join(html.unescape("".join(words)).split()):
-            blocks.append(text)
+            blocks.append((text, marked))
         words.clear()
 
     while at < len(page):
@@ -107,9 +107,9 @@ def text_blocks(page: str, marked: bool) -> list[str]:
         if name not in _INLINE:
             close_block()
         if tag[1]:
-            if any(t == name for t, _, _ in stack):
+            if any(opened[0] == name for opened in stack):
                 while True:
-                    closed, wanted, in_article = stack.pop()
+                    closed, wanted, in_article, marked = stack.pop()
                     if closed == name:
                         break
             continue
@@ -121,20 +121,17 @@ def text_blocks(page: str, marked: bool) -> list[str]:
         ends = _ENDS.get(name, {"p"} if name not in _INLINE else set())
         for depth in range(len(stack) - 1, -1, -1):
             if stack[depth][0] in ends:
-                _, wanted, in_article = stack[depth]
+                _, wanted, in_article, marked = stack[depth]
                 del stack[depth:]
                 break
             if stack[depth][0] in _KEEPS_OPEN:
                 break
-        stack.append((name, wanted, in_article))
-        aside = _is_aside(name, tag[3])
-        if name == "article":
-            aside, in_article = aside or in_article, True
-        if aside:
+        stack.append((name, wanted, in_article, marked))
+        aside, marks = _role(name, tag[3])
+        if aside or name == "article" and in_article:
             wanted = False
-            in_article = True  # no article below brings the text back
-        elif marked and (name in ("article", "main") or re.search(r"role\s*=\s*[\"']?main\b", tag[3])):
-            wanted = True
+        marked = marked or marks
+        in_article = in_article or name == "article"
     close_block()
     return blocks
 
@@ -169,7 +166,7 @@ def _word_strings(length: int):
 
 
 def _unique_runs(length: int):
-    """Task that drops the words that repeated strings cover as a whole."""
+    """Task that drops the words that repeated strings cover as a whole; lines may become empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,20 +182,21 @@ def _unique_runs(length: int):
                 for line in re.finditer(rb"[^\n]+", data):
                     words = [w[0] for w in re.finditer(rb"[^ ]+", line[0]) if unique[line.start() + w.end()] > unique[line.start() + w.start()]]
                     lines.append(b" ".join(words).decode())
-                kept.append("\n".join(line for line in lines if line))
+                kept.append("\n".join(lines))
             yield pa.record_batch({"k1": batch.column("k1"), "k2": batch.column("k2"), "unique": pa.array(kept, pa.string())})
 
     return run
 
 
-def _without_repeats(pages: DataFrame) -> DataFrame:
-    """``pages`` without the text that stands on more than ``REPEATED_SHARE`` of the host's pages; equal pages count once."""
-    keyed = pages.withColumn("scope", F.xxhash64(url_host(F.col("url")))).withColumns(content_key(F.concat(F.col("scope"), F.lit(" "), F.col("text"))))
-    keyed = checkpoint(keyed)
+def _unique_text(pages: DataFrame) -> DataFrame:
+    """``k1, k2, unique`` for texts that lose strings on more than ``REPEATED_SHARE`` of their host's pages.
+
+    ``pages`` holds ``scope`` for the host, ``text``, and ``k1, k2`` for both together; equal pages count once.
+    """
     with StepTables(pages.sparkSession) as tables:
-        texts = tables.store(repeated_spans(keyed, tables, REPEATED_BYTES, ANCHOR_BYTES, within="scope"))
+        texts = tables.store(repeated_spans(pages, tables, REPEATED_BYTES, ANCHOR_BYTES, within="scope"))
         strings = tables.store(texts.mapInArrow(_word_strings(REPEATED_BYTES), "k1 long, k2 long, scope long, low long, a long, b long, fresh long"))
-        totals = keyed.select("scope", "k1", "k2").distinct().groupBy("scope").agg(F.count("*").alias("total"))
+        totals = pages.select("scope", "k1", "k2").distinct().groupBy("scope").agg(F.count("*").alias("total"))
         common = tables.store(
             strings.groupBy("scope", "a", "b").agg(F.sum("fresh").alias("n")).join(totals, "scope")
             .where((F.col("n") > 1) & (F.col("n") > F.col("total") * REPEATED_SHARE)).select("scope", "a", "b")
@@ -207,8 +205,22 @@ def _without_repeats(pages: DataFrame) -> DataFrame:
             F.collect_list(F.struct("low", F.lit(1).alias("windows"))).alias("spans")
         )
         spans = texts.select("k1", "k2", "text").join(covered, ["k1", "k2"])
-        runs = checkpoint(spans.mapInArrow(_unique_runs(REPEATED_BYTES), "k1 long, k2 long, unique string"))
-    return keyed.join(runs, ["k1", "k2"], "left").select("page_id", "url", F.coalesce("unique", "text").alias("text"))
+        return checkpoint(spans.mapInArrow(_unique_runs(REPEATED_BYTES), "k1 long, k2 long, unique string"))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Every page's blocks, ``marked`` or not, and its text outside marked articles; written once, since both are read again."""
+    spark = pages.sparkSession
+
+    @F.arrow_udf("array<struct<text: string, marked: boolean>>")
+    def blocks(column: pa.Array) -> pa.Array:
+        found = [[{"text": t, "marked": m} for t, m in text_blocks(page.as_py() or "")] for page in column]
+        return pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("marked", pa.bool_())])))
+
+    path = run_dir(spark, "main_text")
+    pages.select("page_id", "url", blocks.asNondeterministic()("html").alias("blocks")).write.parquet(path)
+    loose = F.transform(F.filter("blocks", lambda b: ~b["marked"]), lambda b: b["text"])
+    return spark.read.parquet(path).withColumn("text", F.array_join(loose, "\n"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -216,20 +228,22 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``.  Blocks are joined by a line
     feed and hold single spaces only.  A null or empty page has an empty text.
-    Repeated rows are treated alike, and an empty table gives no rows.
+    Repeated rows are treated alike, and an empty table gives no rows.  Other columns
+    of ``pages`` are not read, whatever their names.
     """
-    def blocks(marked: bool):
-        @F.arrow_udf("string")
-        def extract(column: pa.Array) -> pa.Array:
-            return pa.array(["\n".join(text_blocks(p.as_py() or "", marked)) for p in column], pa.string())
-
-        return extract.asNondeterministic()("html")
-
-    marked = F.coalesce(F.col("html").rlike(_MARKED), F.lit(True))
-    texts = pages.where(marked).select("page_id", "url", blocks(True).alias("text"))
-    others = pages.where(~marked)
-    if not others.isEmpty():
-        texts = texts.unionByName(_without_repeats(others.select("page_id", "url", blocks(False).alias("text"))))
+    parsed = _parsed(pages)
+    whole = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n")
+    loose = parsed.where("text != ''").withColumn("scope", F.xxhash64(url_host(F.col("url"))))
+    loose = loose.withColumns(content_key(F.concat(F.col("scope"), F.lit(" "), F.col("text"))))
+    unique = _unique_text(loose.select("scope", "k1", "k2", "text"))
+    lines = F.split("unique", "\n")
+    # How many blocks outside articles come before each block tells its line in the compared text.
+    line = lambda i: F.size(F.filter(F.slice("blocks", 1, i), lambda b: ~b["marked"]))
+    rest = F.filter(F.transform("blocks", lambda b, i: F.when(b["marked"], b["text"]).otherwise(F.get(lines, line(i)))), lambda t: t != "")
+    compared = loose.join(unique, ["k1", "k2"], "left").select(
+        "page_id", "url", F.when(F.col("unique").isNull(), whole).otherwise(F.array_join(rest, "\n")).alias("text")
+    )
+    texts = parsed.where("text = ''").select("page_id", "url", whole.alias("text")).unionByName(compared)
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

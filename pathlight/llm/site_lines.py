@@ -28,8 +28,8 @@ def _key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
-    """``site, line`` keys of lines on more than ``ratio`` of a site's pages, and on ``min_pages`` at least.
+def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05) -> DataFrame:
+    """``site, line`` keys of lines on more than ``ratio`` of a site's pages, and on two pages at least.
 
     A site's list is short by definition: it cannot be longer than the mean number
     of lines of a page divided by ``ratio``.
@@ -41,7 +41,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05
         .select("site", "page", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
         .distinct()
     )
-    counts = checkpoint(pages.groupBy("site", "line").agg(F.count("*").alias("n")).where(f"n >= {int(min_pages)}"))
+    counts = checkpoint(pages.groupBy("site", "line").agg(F.count("*").alias("n")).where("n > 1"))
     # Every page has the null line, so its count is the site's number of pages.
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("n").alias("total"))
     return (
@@ -52,7 +52,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05
     )
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``lines_dropped`` added.
 
     Other columns stay as they are.  Every row stays, even if it loses all its
@@ -60,7 +60,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05,
     dropped; rows without a site form one site; lines of blanks always stay.
     """
     found = checkpoint(
-        boilerplate_lines(docs, site, ratio, min_pages)
+        boilerplate_lines(docs, site, ratio)
         .groupBy("site").agg(F.sort_array(F.collect_set("line")).alias("lines"))
         .select(F.struct("site", "lines").alias("__boilerplate"))
     )

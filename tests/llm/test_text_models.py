@@ -106,30 +106,66 @@ def test_leaks_are_found_also_when_edited(spark):
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == len(rows)
 
 
-def test_main_text_of_marked_pages():
-    page = """<html><head><title>T</title></head><body><header>x</header><nav>m</nav><main><article><h1>A &amp; B</h1>
+def test_text_blocks():
+    page = """<html><head><title>T</title></head><body><header>x</header><nav>m</nav><p>intro<main><article><h1>A &amp; B</h1>
       <p>one<br>two  three<p>four <b>x</b>y<ul><li>1<li class="ad">2<li>3</ul><script>"</p>"</script><form>f</form>
       <article>comment</article><div id="comments">c</div><!-- <p>no</p> --><div class=SideBar><p>q</div>&eacute;nd</article></main><footer>f"""
-    assert main_text.text_blocks(page, True) == ["A & B", "one two three", "four xy", "1", "3", "énd"]
+    assert main_text.text_blocks(page) == [("intro", False), *[(t, True) for t in ("A & B", "one two three", "four xy", "1", "3", "énd")]]
 
 
-def test_main_text_without_marks_drops_what_the_host_repeats(spark):
-    frame = "<body><div>Home page of our great site with all of the entries</div><p>{}</p><div>All rights to everything here belong to the owner</div>"
-    texts = {i: prose(i, 30) for i in range(6)}
-    rows = [(i, f"http://a.example/{i}", frame.format(t)) for i, t in texts.items()]
-    rows += [(10, "http://b.example/", frame.format("alone")), (11, None, None), (12, "x", ""), (13, "http://a.example/13", f"<article>{texts[1]}</article>")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'y' AS text", "1 AS scope")
-    got = {r["page_id"]: r["text"] for r in main_text.main_text(pages).collect()}
-    assert {i: got[i] for i in texts} == texts
-    assert "Home page" in got[10] and got[11] == got[12] == "" and got[13] == texts[1]
-    assert main_text.main_text(pages.where("false")).count() == 0
-
-
-def test_main_text_without_marks_keeps_what_few_pages_share(spark):
+@pytest.mark.parametrize("page", [
+    "<!-- <article> --><p>text</p>", "<script>'<main>'</script><p>text", "<p title='<article>'>text", "<div class='main'>text</div>",
+])
+def test_marks_count_only_as_tags(page):
+    assert main_text.text_blocks(page) == [("text", False)]
+
+
+def test_class_names_count_as_a_whole():
+    page = "<article><div class='social-science'>a</div><p id='related-work'>b</p><div class='big related'>c</div></article>"
+    assert main_text.text_blocks(page) == [("a", True), ("b", True)]
+
+
+def _plain_main_text(pages):
+    """Looks up every string of every page of a host by brute force."""
+    size, out = main_text.REPEATED_BYTES, {}
+    loose = {i: "\n".join(t for t, marked in main_text.text_blocks(html or "") if not marked).encode() for i, _, html in pages}
+    hosts = collections.defaultdict(set)
+    for i, url, _ in pages:
+        if loose[i]:
+            hosts[url.split("/")[2]].add(loose[i])
+    for i, url, html in pages:
+        data, texts = loose[i], hosts[url.split("/")[2]]
+        gone = set()
+        for at in range(len(data) - size + 1):
+            n = sum(data[at : at + size] in other for other in texts)
+            if n > 1 and n > main_text.REPEATED_SHARE * len(texts):
+                gone.update(range(at, at + size))
+        place, lines = 0, []
+        for line in data.split(b"\n"):
+            words = []
+            for word in line.split(b" "):
+                if not gone.issuperset(range(place, place + len(word))) or not word:
+                    words.append(word.decode())
+                place += len(word) + 1
+            lines.append(" ".join(words))
+        rest = iter(lines)
+        blocks = [t if marked else next(rest) for t, marked in main_text.text_blocks(html or "")]
+        out[i] = "\n".join(b for b in blocks if b)
+    return out
+
+
+def test_main_text_equals_a_plain_search(spark):
     menus = ["Home page of our great site with all of the entries", "Other menu that leads to every section of the site"]
-    article, quote = prose(900, 60), prose(901, 14)
-    texts = {i: prose(i, 30) for i in range(20)}
-    texts |= {20: article, 21: article, 22: f"{prose(22, 20)} {quote} {prose(23, 20)}", 23: f"{quote} {prose(24, 20)}"}
-    rows = [(i, f"http://a.example/{i}", f"<body><div>{menus[i % 2]}</div><p>{t}</p>") for i, t in texts.items()]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    assert {r["page_id"]: r["text"] for r in main_text.main_text(pages).collect()} == texts
+    notice, article, quote = "All rights to everything here belong to the owner of this site", prose(900, 60), prose(901, 14)
+    pages = []
+    for i in range(24):
+        text = article if i in (3, 4) else f"{prose(i, 12)} {quote} {prose(i + 50, 9)}" if i in (5, 6) else prose(i, 30)
+        body = f"<article><p>{text}</p><p>{notice}</p></article>" if i % 3 == 0 else f"<!-- <main> --><p>{text}</p>"
+        pages.append((i, f"http://{'ab'[i % 2]}.example/{i}", f"<body><div>{menus[i % 4 // 2]}</div>{body}<div>{notice} {i:02}</div>"))
+    pages += [(30, "http://c.example/", pages[1][2]), (31, "http://a.example/", None), (32, "http://a.example/", ""), (33, "http://d.example/", f"<p>{prose(7, 60_000)}")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "'y' AS text", "1 AS scope", "2 AS blocks")
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(table).collect()}
+    assert {i: t for i, t in got.items() if i != 33} == {i: t for i, t in _plain_main_text(pages[:-1]).items()}
+    assert got[33] == prose(7, 60_000)
+    assert got[3].startswith(article) and notice not in got[1] and menus[0] not in got[4] and got[31] == ""
+    assert main_text.main_text(table.where("false")).count() == 0
