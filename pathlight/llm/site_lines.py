@@ -28,7 +28,7 @@ def _key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.08) -> DataFrame:
     """``site, line`` keys of lines on more than ``ratio`` of a site's pages, and on two pages at least.
 
     A site's list is short by definition: it cannot be longer than the mean number
@@ -52,7 +52,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05
     )
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.08) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``lines_dropped`` added.
 
     Other columns stay as they are.  Every row stays, even if it loses all its

@@ -2,11 +2,13 @@
 
 The rules' own verdicts are the examples.  One variable-order Markov model is
 counted over the characters of allowed addresses and one over those of blocked
-ones, query and fragment included.  Each context is smoothed with the next shorter one in proportion to how
-many different characters followed it, so well-known contexts decide and rare ones
-defer.  An address scores the mean log-ratio of the two models per character.  The
-score from which an address is allowed is calibrated on a fifth of the examples
-that the models have not counted.
+ones, query and fragment included.  Each context is smoothed with the next shorter
+one in proportion to how many different characters followed it, so well-known
+contexts decide and rare ones defer.  An address scores the mean log-ratio of the two
+models per character.
+
+The score from which an address is allowed is calibrated on all examples by cross
+validation: each part of them is scored by models that have not counted it.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathlight.llm.text import lower_ascii, read
+from pathlight.operators.ordered import position
 from pathlight.session import checkpoint
 
 #: Host, path prefix and verdict.  A rule holds for its host and all subdomains.
@@ -32,6 +35,10 @@ RULES: tuple[tuple[str, str, str], ...] = (
 ORDER = 5
 START, END = "\x02", "\x03"
 CLASSES = ("allow", "block")
+#: Parts of the examples for cross validation.
+FOLDS = 3
+#: Addresses that one task cuts into strings.
+TASK_ADDRESSES = 10_000
 
 
 def url_host(url: Column) -> Column:
@@ -129,43 +136,47 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     """A verdict for every page: ``page_id, host, path, rule, verdict, score``.
 
     ``pages`` needs ``page_id`` and ``url``.  ``score`` is null where a rule decides.
-    A null address, one without ``://`` and one with neither host nor path have
-    nothing to judge and are blocked.  Without examples of both verdicts the
-    models cannot compare, and pages without a rule are allowed.  Repeated rows
-    each get their verdict; an empty table gives no rows.
+    An address without ``://`` has neither host nor path, and the models read it as it
+    is; a null one counts as empty.  Without examples of both verdicts the models cannot
+    compare, and pages without a rule are allowed.  Repeated rows each get their
+    verdict; an empty table gives no rows.
     """
     url = F.col("url")
-    fields = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_tail(url).alias("tail"))
+    whole = F.when(F.contains(url, F.lit("://")), F.concat(url_host(url), url_tail(url))).otherwise(F.coalesce(url, F.lit("")))
+    fields = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), whole.alias("address"))
     judged = fields.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
 
-    address = F.when(F.concat("host", "path") != "", F.concat("host", "tail")).otherwise("")
-    held_out = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    addresses = (
-        judged.select(address.alias("address"), F.col("fit.verdict").alias("label")).where("address != ''")
-        .groupBy("address", "label").agg(F.count("*").alias("pages"))
-        .withColumn("held_out", held_out)
-    )
-    pieces = addresses.select("address", "label", "held_out", "pages", F.explode(_strings(F.col("address"))).alias("string"))
-    counted = lambda c: F.sum(F.when((F.col("label") == c) & ~F.col("held_out"), F.col("pages")).otherwise(0)).alias(c)
-    ratios = _log_ratios(checkpoint(pieces.groupBy("string").agg(*[counted(c) for c in CLASSES])))
-    scored = checkpoint(
-        pieces.where("label is null or held_out").select("address", "label", "string")
-        .join(ratios, "string")
-        .groupBy("address", "label").agg(F.avg("ratio").alias("score"))
+    addresses = checkpoint(judged.groupBy("address", F.col("fit.verdict").alias("label")).agg(F.count("*").alias("pages")))
+    # Every part holds its share of both classes, however few examples there are.
+    examples = position(addresses.where("label is not null").withColumn("turn", F.xxhash64("address")), ["label"], [("turn", False)], "address", "place")
+    parted = examples.select("address", "label", "pages", (F.col("place") % FOLDS).alias("fold")).unionByName(
+        addresses.where("label is null"), allowMissingColumns=True
     )
-    least = _threshold(scored.where("label is not null"))
-
-    model = scored.where("label is null").select("address", "score")
-    by_model = F.lit("allow") if least is None else F.when(F.col("score") >= least, "allow").otherwise("block")
+    pieces = parted.repartition(addresses.count() // TASK_ADDRESSES + 1).withColumn("string", F.explode(_strings(F.col("address"))))
+    counted = lambda c, fold: F.sum(F.when((F.col("label") == c) & (F.col("fold") == fold), F.col("pages")).otherwise(0)).alias(f"{c}_{fold}")
+    counts = checkpoint(pieces.groupBy("string").agg(*[counted(c, fold) for c in CLASSES for fold in range(FOLDS)]))
+
+    def scored(strings: DataFrame, without: int | None) -> DataFrame:
+        """Mean ratios by models over all parts of the examples but one."""
+        used = [fold for fold in range(FOLDS) if fold != without]
+        ratios = _log_ratios(counts.select("string", *[sum(F.col(f"{c}_{fold}") for fold in used).alias(c) for c in CLASSES]))
+        return strings.select("address", "label", "string").join(ratios, "string").groupBy("address", "label").agg(F.avg("ratio").alias("score"))
+
+    kinds = {r["label"]: r["count"] for r in addresses.where("label is not null").groupBy("label").count().collect()}
+    model = checkpoint(scored(pieces.where("label is null"), None)).select("address", "score")
+    if len(kinds) < len(CLASSES):
+        by_model = F.lit("allow")
+    elif min(kinds.values()) == 1:  # nothing to hold out: both models count alike
+        by_model = F.when(F.col("score") >= 0, "allow").otherwise("block")
+    else:
+        parts = [scored(pieces.where(F.col("fold") == fold), fold) for fold in range(FOLDS)]
+        least = _threshold(checkpoint(parts[0].unionByName(parts[1]).unionByName(parts[2])))
+        by_model = F.when(F.col("score") >= least, "allow").otherwise("block")
     return (
         # Pages with a rule get keys of their own, so that they spread and find nothing.
-        judged.withColumn("address", F.when(F.col("fit").isNull(), address).otherwise(F.concat(F.lit(END), "page_id")))
+        judged.withColumn("address", F.when(F.col("fit").isNull(), F.col("address")).otherwise(F.concat(F.lit(END), "page_id")))
         .join(model, "address", "left")
-        .select(
-            "page_id", "host", "path", F.col("fit.rule").alias("rule"),
-            F.coalesce("fit.verdict", F.when(F.col("score").isNull(), "block").otherwise(by_model)).alias("verdict"),
-            "score",
-        )
+        .select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", by_model).alias("verdict"), "score")
     )
 
 

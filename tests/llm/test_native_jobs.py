@@ -106,6 +106,12 @@ def test_site_lines_go_where_their_site_repeats_them(spark):
         assert got[i]["size"] == 1
 
 
+@pytest.mark.parametrize("pages", [2, 4, 5, 30])
+def test_site_lines_go_on_sites_of_any_size(spark, pages):
+    docs = documents(spark, [(i, f"Home | About\n{prose(i, 9)}", "en", "a") for i in range(pages)])
+    assert {r["doc_id"]: r["text"] for r in site_lines.drop_boilerplate(docs).collect()} == {i: prose(i, 9) for i in range(pages)}
+
+
 def test_site_lines_go_where_a_notice_is_the_longest_line(spark):
     menu, notice = "Home | About", prose(1, 80)
     docs = documents(spark, [(i, f"{menu}\n{prose(i + 10, 9)}\n{notice}", "en", "a") for i in range(100)])
@@ -123,12 +129,12 @@ def test_address_fields_and_rules(spark):
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages).collect()}
     assert got[0] == ("a.example.org", "/es/x", "example.org/es/", "block")
     assert got[1] == ("example.org", "/en/12", "example.org/en/1", "block")
-    assert got[2] == ("", "", None, "block")
+    assert got[2][:3] == ("", "", None)
     assert got[3] == ("xexample.org", "/es/1", "org/", "allow")
     assert got[4][:3] == ("shop.com", "/de", None)
     assert got[5] == got[10] == ("shop.com", "/de/", "com/de/", "block")
     assert got[6][:3] == ("org", "", None)
-    assert got[7] == got[8] == ("", "", None, "block")
+    assert got[7][:3] == got[8][:3] == ("", "", None)
     assert got[9] == ("é.com:80", "/fr/ü", None, got[9][3])
 
 
@@ -143,6 +149,16 @@ def test_address_model_follows_the_examples(spark):
     assert sum(new) >= 57
 
 
+@pytest.mark.parametrize("digit", range(4))
+def test_address_model_learns_from_two_examples(spark, digit):
+    rows = [(i, f"http://good{i}.net/articles/reading/{i}") for i in range(20)]
+    rows += [(100 + i, f"http://bad{i}.net/casino-bonus-spin/{digit}{i}") for i in range(2)]
+    rows += [(200 + i, f"http://new.info/{'articles/reading' if i % 2 else 'casino-bonus-spin'}/{i}") for i in range(20)]
+    rules = [(f"good{i}.net", "/", "allow") for i in range(20)] + [(f"bad{i}.net", "/", "block") for i in range(2)]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert [got[200 + i] for i in range(20)] == ["block", "allow"] * 10
+
+
 def test_address_model_reads_the_query(spark):
     topics = {"allow": "reading-articles", "block": "casino-bonus-spin"}
     sides = [list(topics)[i % 2] for i in range(240)]
