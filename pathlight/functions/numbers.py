@@ -27,27 +27,39 @@ def text_number_status(text: Column | str) -> Column:
     )
 
 
-def sum_text_numbers(*texts: Column | str) -> Column:
-    """Exact sum, as a double, of text numbers over a group.
+def number_parts(text: Column | str) -> Column:
+    """A text number taken apart, once per row, for :func:`sum_number_parts`.
 
-    Missing markers add nothing, and the sum is NULL if all values are missing;
-    junk counts as 0, the way a SQL engine that sums text treats it.  Several
-    columns are added up, and then each must have a value.
+    A ``whole`` part of more than 28 digits, too long for a decimal that is to be summed,
+    becomes the double ``huge``.  Missing markers give NULL parts; junk counts as 0, the
+    way a SQL engine that sums text treats it.
     """
-    whole, fraction = None, None
-    for text in texts:
-        t = F.trim(_col(text))
-        missing = _col(text).isNull() | _col(text).isin(*MISSING_MARKERS)
-        number = F.when(t.rlike(DECIMAL_RE), t).otherwise("0")
-        digits = F.substring(F.regexp_extract(number, r"\.([0-9]+)", 1), 1, 28)
-        part = F.concat(F.when(number.startswith("-"), "-").otherwise(""), F.lit("0."), digits, F.lit("0"))
-        w = F.sum(F.when(~missing, F.substring_index(number, ".", 1).try_cast(WHOLE)))
-        f = F.sum(F.when(~missing, part.try_cast(FRACTION)))
-        whole, fraction = (w, f) if whole is None else (whole + w, fraction + f)
+    t = F.trim(_col(text))
+    number = F.when(_col(text).isNull() | _col(text).isin(*MISSING_MARKERS), None).when(t.rlike(DECIMAL_RE), t).otherwise("0")
+    whole, point = F.substring_index(number, ".", 1), F.instr(number, ".")
+    digits = F.when(point > 0, F.substring(number, point + 1, F.lit(28))).otherwise("0")
+    fraction = F.concat(F.when(number.startswith("-"), "-0.").otherwise("0."), digits).try_cast(FRACTION)
+    known = whole.try_cast(WHOLE)
+    return F.struct(
+        F.when(number.isNotNull(), F.coalesce(known, F.lit(0).cast(WHOLE))).alias("whole"), fraction.alias("fraction"),
+        F.when(known.isNull(), whole.try_cast("double")).alias("huge"),
+    )
+
+
+def sum_number_parts(*columns: str) -> Column:
+    """Exact sum, as a double, of numbers taken apart, over a group; numbers of more than 28 digits are added as doubles.
+
+    The sum is NULL if all values are missing.  Several columns are added up, and
+    then each must have a value.
+    """
+    whole, fraction, huge = None, None, None
+    for c in columns:
+        w, f, h = F.sum(f"{c}.whole"), F.sum(f"{c}.fraction"), F.coalesce(F.sum(f"{c}.huge"), F.lit(0.0))
+        whole, fraction, huge = (w, f, h) if whole is None else (whole + w, fraction + f, huge + h)
     # One rounding to a double at the end; large sums have no room for more than ten places.
     near = (whole.try_cast("decimal(38,27)") + fraction.cast("decimal(38,27)")).cast("double")
     far = (whole.cast("decimal(38,0)") + fraction.cast("decimal(38,9)")).cast("double")
-    return F.when(F.abs(whole) < 1_000_000_000, near).otherwise(far)
+    return F.when(F.abs(whole) < 1_000_000_000, near).otherwise(far) + huge
 
 
 def plain_text(number: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathlight.functions.numbers import band_grade, plain_text, scaled_score, sum_text_numbers
+from pathlight.functions.numbers import band_grade, number_parts, plain_text, scaled_score, sum_number_parts
 from pathlight.operators.ordered import position
 
 AUDIENCE_SIZE = 10000
@@ -40,12 +40,13 @@ def merge_scores(feeds: DataFrame) -> DataFrame:
     0, the way a SQL engine that sums text treats it.  The sums are NULL only when every
     value is missing.
     """
-    return feeds.groupBy("user_id", "code").agg(
-        sum_text_numbers("pageviews").alias("pageviews"),
-        sum_text_numbers("clicks").alias("clicks"),
-        sum_text_numbers("score").alias("score"),
+    numbers = ("pageviews", "clicks", "score")
+    return feeds.select("user_id", "code", *[number_parts(c).alias(c) for c in numbers]).groupBy("user_id", "code").agg(
+        sum_number_parts("pageviews").alias("pageviews"),
+        sum_number_parts("clicks").alias("clicks"),
+        sum_number_parts("score").alias("score"),
         F.count(F.lit(1)).alias("row_count"),
-        sum_text_numbers("pageviews", "clicks").alias("activity"),
+        sum_number_parts("pageviews", "clicks").alias("activity"),
     )
 
 

@@ -17,11 +17,11 @@ from pathlight.plans import audiences, campaigns, ingest, interests, traffic
 @pytest.mark.parametrize(("texts", "total"), [
     (["0.12345678", "1"], 1.12345678), (["-0.5", "0.25", "x"], -0.25), ([None, "NA"], None), (["junk"], 0.0),
     (["12345678901234567890", "0.5"], 1.2345678901234567e19), ([" 7", "1,204", "3.0"], 10.0), (["5\n"], 0.0),
-    (["0.1"] * 10, 1.0), (["0.0000000001"], 1e-10),
+    (["0.1"] * 10, 1.0), (["0.0000000001"], 1e-10), (["1" * 29, "5"], float("1" * 29)), (["-" + "1" * 40], -float("1" * 40)),
 ])
 def test_text_numbers_are_summed_exactly(spark, texts, total):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert df.agg(N.sum_text_numbers("t")).first()[0] == total
+    assert df.select(N.number_parts("t").alias("t")).agg(N.sum_number_parts("t")).first()[0] == total
 
 
 @pytest.mark.parametrize(("text", "flag"), [
