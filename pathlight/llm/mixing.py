@@ -19,13 +19,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pathlight.llm.repeated_spans import content_key
 from pathlight.llm.text import read, word_count
 from pathlight.session import checkpoint
 
 #: The shuffled order of a source is cut into 2**SLICE_BITS slices.
 SLICE_BITS = 12
-#: Cells per unit of virtual time when looking for the moment the budget is spent.
+#: Cells into which a stretch of virtual time is cut when looking for the moment the budget is spent.
 TIME_CELLS = 4096
+#: Documents of a cell that are ordered one by one; a cell with more is cut again.
+CELL_DOCUMENTS = 50_000
 
 
 def source_targets(
@@ -59,10 +62,14 @@ def source_targets(
     return filled.withColumn("target", target).select("source", "source_size", "target")
 
 
+def _row_key() -> dict[str, Column]:
+    """What tells a row from others: its id, source and text.  Rows that agree in all three share their fate."""
+    return content_key(F.to_json(F.struct("doc_id", "source", F.md5(F.col("text").cast("binary")).alias("text"))))
+
+
 def _queue(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Adds ``sent``: the source's words up to and with this document in shuffled order."""
-    slices = F.shiftright("turn", 64 - SLICE_BITS)
-    rows = sizes.withColumn("turn", F.xxhash64("doc_id", "size")).withColumn("slice", slices)
+    rows = sizes.withColumn("slice", F.shiftright("k1", 64 - SLICE_BITS))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         rows.groupBy("source", "slice")
@@ -71,7 +78,7 @@ def _queue(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         .join(targets.withColumnRenamed("source", "target_source"), F.col("source").eqNullSafe(F.col("target_source")))
         .select(F.col("source").alias("s"), F.col("slice").alias("c"), "start", "source_size", "target")
     )
-    within = Window.partitionBy("source", "slice").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "slice").orderBy("k1", "k2").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumn("inner", F.sum("size").over(within))
         .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("c")))
@@ -81,12 +88,51 @@ def _queue(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _finish(turns: Column | int) -> Column:
-    return (F.col("source_size") * turns + F.col("sent")) / F.col("target")
+    """Virtual finish time, bent so that it stays below 2 however late a document is."""
+    time = (F.col("source_size") * turns + F.col("sent")) / F.col("target")
+    return F.when(time <= 1, time).otherwise(2 - 1 / time)
 
 
-def _cell(time: Column) -> Column:
-    """Cell of a virtual time; times after 1 share as many cells again, however late they are."""
-    return F.floor(F.when(time <= 1, time).otherwise(2 - 1 / time) * TIME_CELLS)
+def _edge(entries: DataFrame, budget: float) -> tuple[float, int] | None:
+    """Time and key of the first entry with which the words sent exceed ``budget``; None if they never do.
+
+    Cells of time are counted, and the cell in which the budget is spent is cut again
+    until it holds few entries, so none of many documents are ever ordered in one task.
+    """
+    low, high, spent = 0.0, 2.0, 0
+    while True:
+        here = entries.where((F.col("time") >= low) & (F.col("time") <= high))
+        cell = F.least(F.floor((F.col("time") - low) / (high - low) * TIME_CELLS), F.lit(TIME_CELLS - 1))
+        cells = here.groupBy(cell.alias("cell")).agg(
+            F.sum("size").alias("words"), F.count("*").alias("n"), F.min("time").alias("low"), F.max("time").alias("high")
+        )
+        for c in cells.orderBy("cell").collect():
+            if spent + c["words"] > budget:
+                break
+            spent += c["words"]
+        else:
+            return None
+        low, high = c["low"], c["high"]
+        if c["n"] <= CELL_DOCUMENTS or low == high:
+            break
+    one_by_one = Window.orderBy("time", "k1").rowsBetween(Window.unboundedPreceding, 0)
+    last = entries.where((F.col("time") >= low) & (F.col("time") <= high)).withColumn("total", F.sum("size").over(one_by_one) + F.lit(spent))
+    first_out = last.where(F.col("total") > budget).orderBy("time", "k1").first()
+    return first_out["time"], first_out["k1"]
+
+
+def _mix(docs: DataFrame, weights: Sequence[float], share: float, max_passes: int) -> DataFrame:
+    """``mix_sources`` with the rows' keys."""
+    sizes = checkpoint(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *[c.alias(k) for k, c in _row_key().items()]))
+    queue = checkpoint(_queue(sizes, source_targets(sizes, weights, share, max_passes)))
+    budget = float(sizes.agg(F.sum("size")).first()[0] or 0) * share
+    entries = queue.where("size > 0").withColumn("time", F.explode(F.array(*[_finish(n) for n in range(max_passes)]))).select("time", "k1", "size")
+    edge = _edge(entries, budget)
+    copies = F.lit(max_passes)
+    if edge is not None:
+        last = F.struct(F.lit(edge[0]).alias("time"), F.lit(edge[1]).alias("k1"))
+        copies = sum((F.struct(_finish(n).alias("time"), F.col("k1").alias("k1")) < last).cast("int") for n in range(max_passes))
+    return queue.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
 
 
 def mix_sources(
@@ -97,51 +143,24 @@ def mix_sources(
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  Returns one row per input
     row: ``doc_id, size, source_size, target, taken``, where ``taken`` is a multiple
     of ``size`` up to ``max_passes``.  A null text and a text of blanks have size 0
-    and add nothing; null sources form one source.  The order depends only on ids
-    and sizes, so reruns agree.  An empty table gives no rows.
+    and add nothing; null sources form one source, and ids may be null or repeated.
+    The order depends only on the rows, so reruns agree.  An empty table gives no rows.
     """
-    sizes = checkpoint(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    queue = checkpoint(_queue(sizes, source_targets(sizes, weights, share, max_passes)))
-    budget = (sizes.agg(F.sum("size")).first()[0] or 0) * share
-
-    entries = (
-        queue.where("size > 0")
-        .withColumn("time", F.explode(F.array(*[_finish(n) for n in range(max_passes)])))
-        .select("time", "turn", "size", _cell(F.col("time")).alias("cell"))
-    )
-    upto = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
-    spent = (
-        entries.groupBy("cell").agg(F.sum("size").alias("words"))
-        .withColumn("total", F.sum("words").over(upto))
-        .where(F.col("total") > budget).orderBy("cell").first()
-    )
-    taken = F.lit(max_passes).cast("long")
-    if spent is not None:
-        one_by_one = Window.orderBy("time", "turn").rowsBetween(Window.unboundedPreceding, 0)
-        first_out = (
-            entries.where(F.col("cell") == spent["cell"])
-            .withColumn("total", F.sum("size").over(one_by_one) + (spent["total"] - spent["words"]))
-            .where(F.col("total") > budget).orderBy("time", "turn").first()
-        )
-        edge = F.struct(F.lit(first_out["time"]).alias("time"), F.lit(first_out["turn"]).alias("turn"))
-        goes = [F.struct(_finish(n).alias("time"), F.col("turn").alias("turn")) < edge for n in range(max_passes)]
-        taken = sum((g.cast("long") for g in goes[1:]), goes[0].cast("long"))
-    return queue.select(
-        "doc_id", "size", "source_size", "target",
-        F.when(F.col("size") > 0, taken * F.col("size")).otherwise(F.lit(0)).cast("long").alias("taken"),
-    )
+    taken = (F.col("copies") * F.col("size")).cast("long").alias("taken")
+    return _mix(docs, weights, share, max_passes).select("doc_id", "size", "source_size", "target", taken)
 
 
 def mixed_rows(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_passes: int = 2) -> DataFrame:
     """The rows of ``docs`` that the mix uses, with ``copies``: how many times.
 
-    ``doc_id`` must name a row; rows without one go.
+    Rows find their copies by their content, so ids may be null or repeated.
     """
-    taken = mix_sources(docs, weights, share, max_passes).where("taken > 0").select(
-        F.col("doc_id").alias("__doc"), (F.col("taken") / F.col("size")).cast("int").alias("__copies")
-    )
+    used = _mix(docs, weights, share, max_passes).where("copies > 0").select(
+        F.col("k1").alias("__k1"), F.col("k2").alias("__k2"), F.col("copies").alias("__copies")
+    ).distinct()
+    key = _row_key()
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "copies"]
-    return docs.join(taken, docs["doc_id"] == F.col("__doc")).select(*kept, F.col("__copies").alias("copies"))
+    return docs.join(used, (key["k1"] == F.col("__k1")) & (key["k2"] == F.col("__k2"))).select(*kept, F.col("__copies").alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,7 +214,7 @@ def _cut(length: int):
                 gone = np.cumsum(edges[:-1]) > 0
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 kept = data[~gone].tobytes()
-                out.append((batch.column("k1")[row].as_py(), batch.column("k2")[row].as_py(), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
+                out.append((batch.column("k1")[row].as_py(), batch.column("k2")[row].as_py(), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
             yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names=["k1", "k2", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return run
@@ -277,31 +277,37 @@ def repeated_spans(
     return found.drop("parts").join(per_text, ["k1", "k2"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, keep_bytes: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, keep_text: bool = False) -> DataFrame:
     """Documents without the bytes of strings that occur elsewhere too.
 
     A byte goes if a string of ``length`` bytes that covers it also starts at any
     other position of ``docs``, in the same document or another.  ``docs`` needs
     ``doc_id`` and ``text``.  Returns ``doc_id, n_bytes, n_removed, n_spans,
-    kept_sha256`` for every row, and the remaining bytes as ``kept`` on request
-    (null where nothing was removed).  A null text counts as empty.  Repeated rows
+    kept_sha256`` for every row, and what is left as ``kept_text`` on request.  A null text counts as empty.  Repeated rows
     are copies of each other and lose what is long enough.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text")).withColumns(content_key(F.col("text")))
     with StepTables(docs.sparkSession) as tables:
         spans = repeated_spans(keyed.select("k1", "k2", "text"), tables, length, anchor)
-        schema = f"{_KEYS}, n_removed long, n_spans long, kept_sha256 string, kept binary"
-        cut = checkpoint(spans.mapInArrow(_cut(length), schema).drop(*([] if keep_bytes else ["kept"])))
+        schema = f"{_KEYS}, n_removed long, n_spans long, kept_sha256 string, kept string"
+        cut = checkpoint(spans.mapInArrow(_cut(length), schema).drop(*([] if keep_text else ["kept"])))
     whole = keyed.select(
-        "doc_id", "k1", "k2", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha")
+        "doc_id", "k1", "k2", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha"),
+        *(["text"] if keep_text else []),
     )
     return whole.join(cut, ["k1", "k2"], "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept_sha256", "sha").alias("kept_sha256"), *(["kept"] if keep_bytes else []),
+        F.coalesce("kept_sha256", "sha").alias("kept_sha256"), *([F.coalesce("kept", "text").alias("kept_text")] if keep_text else []),
     )
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """All of ``documents`` without strings of 400 bytes that occur more than once."""
-    return remove_repeats(read(spark, folder, "documents"))
+    """All of ``documents`` without strings of 400 bytes that occur more than once.
+
+    ``kept_text`` is the text that is left.  Where a cut went through a character, the
+    rest of it shows as a replacement character there, while ``kept_sha256`` is that of
+    the exact bytes.
+    """
+    docs = read(spark, folder, "documents")
+    return remove_repeats(docs, keep_text=True)

@@ -17,7 +17,7 @@ def _cut_by_hand(texts, length):
     for d in data:
         gone = {k for s in range(len(d) - length + 1) if seen[d[s : s + length]] > 1 for k in range(s, s + length)}
         kept = bytes(b for k, b in enumerate(d) if k not in gone)
-        yield len(d), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest()
+        yield len(d), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
 
 
 @pytest.mark.parametrize(("length", "anchor"), [(40, 12), (61, 20)])
@@ -28,7 +28,7 @@ def test_repeats_go_byte_for_byte(spark, length, anchor):
     texts += ["".join(rng.choice(passages)[: rng.randint(5, 80)] for _ in range(rng.randint(1, 9))) + str(rng.random()) for _ in range(80)]
     texts += texts[5:8]
     docs = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)], k1=1, scope=2, **CLASHING)
-    got = [tuple(r)[1:] for r in repeated_spans.remove_repeats(docs, length, anchor).orderBy("doc_id").collect()]
+    got = [tuple(r)[1:] for r in repeated_spans.remove_repeats(docs, length, anchor, keep_text=True).orderBy("doc_id").collect()]
     assert got == list(_cut_by_hand(texts, length))
 
 

@@ -1,5 +1,6 @@
 """Source mix, licences, repeated lines and address verdicts."""
 
+import collections
 import re
 import textwrap
 
@@ -36,6 +37,40 @@ def test_mix_meets_targets_and_agrees_on_reruns(shelf):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(shelf.repartition(7)).collect()))
 
 
+def test_mix_leaves_in_the_order_of_finish_times(shelf, monkeypatch):
+    monkeypatch.setattr(mixing, "CELL_DOCUMENTS", 20)
+    monkeypatch.setattr(mixing, "TIME_CELLS", 8)
+    rows = mixing._mix(shelf, (3, 1, 2), 1.5, 2).collect()
+    budget, sent = 1.5 * sum(r["size"] for r in rows), 0
+    taken = dict.fromkeys((r["k1"] for r in rows), 0)
+    queues = {}
+    for r in sorted(rows, key=lambda r: r["k1"]):
+        queues.setdefault(r["source"], []).append(r)
+    times = []
+    for queue in queues.values():
+        total = 0
+        for _ in range(2):
+            for r in queue:
+                total += r["size"]
+                if r["size"]:
+                    times.append((total / r["target"], r["k1"], r["size"]))
+    for _, key, size in sorted(times):
+        sent += size
+        if sent > budget:
+            break
+        taken[key] += 1
+    times_there = collections.Counter(r["k1"] for r in rows)
+    assert {r["k1"]: r["copies"] for r in rows} == {k: n / times_there[k] for k, n in taken.items()}
+
+
+def test_rows_without_an_id_of_their_own_stay_in_the_mix(spark):
+    rows = [(None if i % 3 else 7, prose(i, 20), "en", "a") for i in range(60)] + [(None, prose(1, 20), "en", "a")]
+    docs = documents(spark, rows)
+    got = mixing.mixed_rows(docs, share=2.0)
+    assert sorted(r["text"] for r in got.collect()) == sorted(r[1] for r in rows)
+    assert {r["copies"] for r in got.collect()} == {2}
+
+
 def test_targets_share_out_what_small_sources_cannot_use(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 190)], "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
