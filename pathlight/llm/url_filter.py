@@ -74,40 +74,41 @@ def _strings(address: Column) -> Column:
     return F.transform(ends, lambda i: F.concat(*[F.get(chars, i + k) for k in range(ORDER)]))
 
 
-def _log_ratios(strings: DataFrame) -> DataFrame:
-    """``string, ratio``: log of the allowed model's probability of the last character over the blocked one's.
+def _log_ratios(strings: DataFrame, models: Sequence[str]) -> DataFrame:
+    """``string`` and per model its ratio: log of the last character's probability among allowed addresses over that among blocked ones.
 
-    ``strings`` holds every string to be scored with its counts in both classes,
-    0 where it never occurred.
+    ``strings`` holds every string to be scored with its counts for each model in both
+    classes, as ``allow_<model>`` and ``block_<model>``, 0 where it never occurred.
     """
+    counts = [f"{c}_{model}" for model in models for c in CLASSES]
     shorter = None
     for n in range(1, ORDER + 1):
         level = (
             strings.groupBy(F.substring("string", ORDER - n + 1, n).alias("string"))
-            .agg(*[F.sum(c).alias(c) for c in CLASSES])
+            .agg(*[F.sum(c).alias(c) for c in counts])
         )
         context = Window.partitionBy(F.substring("string", 1, n - 1))
         level = level.select(
-            "string", *CLASSES,
-            *[F.sum(c).over(context).alias(f"{c}_seen") for c in CLASSES],
-            *[F.sum((F.col(c) > 0).cast("int")).over(context).alias(f"{c}_kinds") for c in CLASSES],
+            "string", *counts,
+            *[F.sum(c).over(context).alias(f"{c}_seen") for c in counts],
+            *[F.sum((F.col(c) > 0).cast("int")).over(context).alias(f"{c}_kinds") for c in counts],
             F.count("*").over(context).alias("known"),
         )
         if shorter is None:
-            level = level.withColumns({f"{c}_back": 1 / F.col("known") for c in CLASSES})
+            level = level.withColumns({f"{c}_back": 1 / F.col("known") for c in counts})
         else:
             level = level.withColumn("tail", F.substring("string", 2, n - 1)).join(
-                shorter.select(F.col("string").alias("tail"), *[F.col(f"{c}_p").alias(f"{c}_back") for c in CLASSES]), "tail"
+                shorter.select(F.col("string").alias("tail"), *[F.col(f"{c}_p").alias(f"{c}_back") for c in counts]), "tail"
             )
         # One more kind than seen keeps the back-off alive in contexts that a class never had.
         shorter = level.select(
             "string",
             *[
                 ((F.col(c) + (F.col(f"{c}_kinds") + 1) * F.col(f"{c}_back")) / (F.col(f"{c}_seen") + F.col(f"{c}_kinds") + 1)).alias(f"{c}_p")
-                for c in CLASSES
+                for c in counts
             ],
         )
-    return shorter.select("string", F.log(F.col("allow_p") / F.col("block_p")).alias("ratio"))
+    return shorter.select("string", *[F.log(F.col(f"allow_{model}_p") / F.col(f"block_{model}_p")).alias(model) for model in models])
 
 
 def _threshold(scored: DataFrame, step: float = 0.01, reach: int = 1000) -> float | None:
@@ -153,24 +154,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
         addresses.where("label is null"), allowMissingColumns=True
     )
     pieces = parted.repartition(addresses.count() // TASK_ADDRESSES + 1).withColumn("string", F.explode(_strings(F.col("address"))))
-    counted = lambda c, fold: F.sum(F.when((F.col("label") == c) & (F.col("fold") == fold), F.col("pages")).otherwise(0)).alias(f"{c}_{fold}")
-    counts = checkpoint(pieces.groupBy("string").agg(*[counted(c, fold) for c in CLASSES for fold in range(FOLDS)]))
-
-    def scored(strings: DataFrame, without: int | None) -> DataFrame:
-        """Mean ratios by models over all parts of the examples but one."""
-        used = [fold for fold in range(FOLDS) if fold != without]
-        ratios = _log_ratios(counts.select("string", *[sum(F.col(f"{c}_{fold}") for fold in used).alias(c) for c in CLASSES]))
-        return strings.select("address", "label", "string").join(ratios, "string").groupBy("address", "label").agg(F.avg("ratio").alias("score"))
-
+    # One model for each part, which has not counted that part, and one that has counted all.
+    models = [str(fold) for fold in range(FOLDS)] + ["all"]
+    counted = lambda c, model: F.sum(F.when((F.col("label") == c) & (F.col("fold").cast("string") != model), F.col("pages")).otherwise(0))
+    counts = checkpoint(pieces.groupBy("string").agg(*[counted(c, model).alias(f"{c}_{model}") for c in CLASSES for model in models]))
+    ratio = F.coalesce(*[F.when(F.col("fold").cast("string") == model, F.col(model)) for model in models], F.col("all"))
+    scored = checkpoint(
+        pieces.select("address", "label", "fold", "string").join(_log_ratios(counts, models), "string")
+        .groupBy("address", "label").agg(F.avg(ratio).alias("score"))
+    )
+    model = scored.where("label is null").select("address", "score")
     kinds = {r["label"]: r["count"] for r in addresses.where("label is not null").groupBy("label").count().collect()}
-    model = checkpoint(scored(pieces.where("label is null"), None)).select("address", "score")
     if len(kinds) < len(CLASSES):
         by_model = F.lit("allow")
-    elif min(kinds.values()) == 1:  # nothing to hold out: both models count alike
-        by_model = F.when(F.col("score") >= 0, "allow").otherwise("block")
     else:
-        parts = [scored(pieces.where(F.col("fold") == fold), fold) for fold in range(FOLDS)]
-        least = _threshold(checkpoint(parts[0].unionByName(parts[1]).unionByName(parts[2])))
+        # A single example has nothing to be held against; there both models count alike.
+        least = 0.0 if min(kinds.values()) == 1 else _threshold(scored.where("label is not null"))
         by_model = F.when(F.col("score") >= least, "allow").otherwise("block")
     return (
         # Pages with a rule get keys of their own, so that they spread and find nothing.
