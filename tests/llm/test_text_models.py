@@ -2,6 +2,7 @@
 
 import collections
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -94,7 +95,7 @@ def test_leaks_are_found_also_when_edited(spark):
     rows += [(300, None, None, None), (301, "", None, None), (302, prose(901, 3), None, None)]
     docs, benchmark = documents(spark, rows, **CLASHING), spark.createDataFrame(items, "item_id long, text string")
     clean = {r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()}
-    prepared = decontamination.prepare(items)
+    prepared = decontamination.prepare(items, decontamination.shingle_weights(benchmark))
     by_hand = {
         i for i, text, _, _ in rows if text
         for words in [decontamination._shingles(decontamination.plain_words(text))]
@@ -106,6 +107,35 @@ def test_leaks_are_found_also_when_edited(spark):
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == len(rows)
 
 
+def test_leaks_do_not_depend_on_passes_and_pieces(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    items = [(i, f"{prose(i % 3, 7)} {prose(i + 50, 9)}") for i in range(12)] + [(90, "Short question?"), (91, "")]
+    rows = [(n, " ".join(items[k][1] if k < 13 else prose(100 * n + int(k), 40) for k in rng.permutation(20)), None, None) for n in range(5)]
+    docs, benchmark = documents(spark, [*rows, (9, "a short answer", None, None), (9, "one short question", None, None)]), spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(tuple, decontamination.leaks(docs, benchmark).collect()))
+    assert {r[:2] for r in whole} == {(n, i) for n in range(5) for i in (*range(12), 90)} | {(9, 90)}
+    assert whole[-1] == (9, 90, 1.0, 1, 2)
+    prepared = decontamination.prepare(items, decontamination.shingle_weights(benchmark))
+    once = [decontamination.leaks_in(r[1], prepared) for r in rows]
+    monkeypatch.setattr(decontamination, "PIECE", 100)
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 3)
+    assert [decontamination.leaks_in(r[1], prepared) for r in rows] == once
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 5)
+    assert sorted(map(tuple, decontamination.leaks(docs, benchmark).collect())) == whole
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {9}
+
+
+def test_long_texts_are_searched_in_bounded_memory():
+    items = decontamination.prepare([(i, prose(i, 30)) for i in range(40)])
+    text = " ".join(prose(i % 40, 30) for i in range(4_000))
+    tracemalloc.start()
+    found = decontamination.leaks_in(text, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r[:3] for r in found] == [(i, 1.0, 30 * i) for i in range(40)]
+    assert peak < 60e6
+
+
 def test_text_blocks():
     page = """<html><head><title>T</title></head><body><header>x</header><nav>m</nav><p>intro<main><article><h1>A &amp; B</h1>
       <p>one<br>two  three<p>four <b>x</b>y<ul><li>1<li class="ad">2<li>3</ul><script>"</p>"</script><form>f</form>
