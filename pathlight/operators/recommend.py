@@ -1,0 +1,56 @@
+"""Suggestions of interest categories, learned from users with similar interests."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pathlight.operators.ordered import position
+from pathlight.session import checkpoint
+
+
+def recommend_categories(interests: DataFrame, top: int = 5, rank: int = 8, regularization: float = 0.1,
+                         confidence: float = 10.0, seed: int = 7) -> DataFrame:
+    """The ``top`` categories that suit each user best and that the user has not shown yet.
+
+    ``interests`` holds ``user_id, category, value``, with categories of a catalogue: their
+    factors travel to every task.  Alternating least squares gives users and categories
+    factors whose products are high where interest was seen; ``confidence`` says how much
+    more a seen interest counts than an unseen one.  Rows without a user, a category or
+    a positive value say nothing.  Returns ``user_id, position, category, score``; users who
+    have shown every category get no row.
+    """
+    spark = interests.sparkSession
+    known = interests.where("user_id is not null and category is not null and value > 0")
+    known = checkpoint(known.groupBy("user_id", "category").agg(F.log1p(F.sum("value")).cast("float").alias("value")))
+    categories = [r["category"] for r in known.select("category").distinct().orderBy("category").collect()]
+    if not categories:
+        return spark.createDataFrame([], "user_id STRING, position INT, category STRING, score DOUBLE")
+    items = spark.createDataFrame(list(enumerate(categories)), "item INT, category STRING")
+    users = position(known.select("user_id", F.lit(0).alias("_all")).distinct(), ["_all"], [], "user_id", out="user")
+    users = users.select("user_id", F.col("user").cast("int").alias("user"))
+    seen = checkpoint(known.join(users, "user_id").join(F.broadcast(items), "category").select("user_id", "user", "item", "value"))
+    model = ALS(
+        rank=rank, regParam=regularization, implicitPrefs=True, alpha=confidence, seed=seed, userCol="user", itemCol="item", ratingCol="value",
+    ).fit(seen)
+    factors = np.array([r["features"] for r in model.itemFactors.orderBy("id").collect()])
+
+    @F.arrow_udf("array<struct<item:int,score:double>>")
+    def best(vectors: pa.Array, shown: pa.Array) -> pa.Array:
+        scores = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1) @ factors.T
+        rows = np.repeat(np.arange(len(shown)), shown.value_lengths().to_numpy(zero_copy_only=False))
+        scores[rows, shown.flatten().to_numpy(zero_copy_only=False)] = -np.inf
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+        found = [[{"item": int(i), "score": float(row[i])} for i in at if row[i] > -np.inf] for row, at in zip(scores, order, strict=True)]
+        return pa.array(found, pa.list_(pa.struct([("item", pa.int32()), ("score", pa.float64())])))
+
+    shown = seen.groupBy("user_id", "user").agg(F.collect_list("item").alias("shown"))
+    suited = shown.join(model.userFactors.withColumnRenamed("id", "user"), "user").select(
+        "user_id", F.posexplode(best("features", "shown")).alias("at", "found")
+    )
+    return suited.join(F.broadcast(items), F.col("found.item") == F.col("item")).select(
+        "user_id", (F.col("at") + 1).cast("int").alias("position"), "category", "found.score"
+    )

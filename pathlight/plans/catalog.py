@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlight.plans import audiences, campaigns, conversions, ingest, interests, journeys, models, sketches, traffic
+from pathlight.plans import audiences, campaigns, conversions, ingest, interests, journeys, models, privacy, sketches, traffic
 
 JOBS = {
     "page_view_fields": traffic.page_view_fields,
@@ -92,4 +92,6 @@ JOBS = {
     "audience_churn": audiences.audience_churn,
     "audience_purchase_rate": audiences.audience_purchase_rate,
     "interest_drift": interests.interest_drift,
+    "interest_recommendations": models.interest_recommendations,
+    "user_data_erasure": privacy.user_data_erasure,
 }

@@ -1,4 +1,4 @@
-"""Graph and model jobs: section PageRank, interest clusters, lookalike audiences,
+"""Graph and model jobs: section PageRank, interest clusters, recommended categories, lookalike audiences,
 propensity models and a learned interest scorer.
 
 Models are fitted with Spark ML on DataFrames built by the batch operators;
@@ -24,6 +24,7 @@ from pathlight.operators import scoring as C
 from pathlight.operators import sessions as S
 from pathlight.operators import signals as G
 from pathlight.operators.ordered import running
+from pathlight.operators.recommend import recommend_categories
 from pathlight.operators.weblog import traffic_views
 from pathlight.plans import audiences, interests
 from pathlight.plans.audiences import RUN_DATE
@@ -106,6 +107,12 @@ def interest_clusters(spark: SparkSession, folder: str, start=None, end=None, k:
     return out.join(F.broadcast(sizes), "cluster").select("user_id", "cluster", "distance", "cluster_size")
 
 
+def interest_recommendations(spark: SparkSession, folder: str, start=None, end=None, top: int = 5) -> DataFrame:
+    """The ``top`` taxonomy categories for each user that similar users show and the user does not yet."""
+    listed = read_table(spark, folder, "taxonomy").select(F.col("depth4").alias("category")).distinct()
+    return recommend_categories(interests.features(spark, folder, start, end).join(listed, "category", "left_semi"), top)
+
+
 # --- lookalike audience -----------------------------------------------------
 
 
