@@ -92,6 +92,5 @@ JOBS = {
     "audience_churn": audiences.audience_churn,
     "audience_purchase_rate": audiences.audience_purchase_rate,
     "interest_drift": interests.interest_drift,
-    "interest_recommendations": models.interest_recommendations,
     "user_data_erasure": privacy.user_data_erasure,
 }
