@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from pathlight.session import checkpoint
 
+#: What follows a prefix is mined within one task up to this many steps, and across all tasks beyond.
+MAX_LOCAL_STEPS = 2_000_000
+
 
 def frequent_sequences(steps: DataFrame, by: Sequence[str], order: Sequence[str], step: str, share: float, least: int = 2) -> DataFrame:
     """Sequences of two or more steps that many groups follow, other steps allowed between: ``steps, groups, share``.
@@ -32,17 +35,20 @@ def frequent_sequences(steps: DataFrame, by: Sequence[str], order: Sequence[str]
     at_least = F.sum("_n").over(Window.partitionBy("_step").orderBy(F.desc("count")))
     most = times.withColumn("_groups", at_least).where(F.col("_groups") >= enough).groupBy("_step").agg(F.max("count").alias("_most"))
     kept = rows.join(F.broadcast(most) if most.count() <= 100_000 else most, "_step")
-    sorted_steps = kept.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(*order, "_step", "_most"))).alias("_all"))
-    names = sorted_steps.withColumn("_names", F.transform("_all", lambda s: s["_step"]))
-    useful = F.filter("_all", lambda s, i: (i < s["_most"]) | (
-        F.size(F.array_distinct(F.slice("_names", (i - s["_most"] + 1).cast("int"), (s["_most"] + 1).cast("int")))) > 1
-    ))
-    sequences = names.select(F.transform(useful, lambda s: F.array(s["_step"])).alias("sequence")).transform(checkpoint)
+    # Runs of equal steps are found row by row, so a session takes time in proportion to its length.
+    session = Window.partitionBy(*by).orderBy(*order, "_step")
+    changed = F.coalesce((F.lag("_step").over(session) != F.col("_step")).cast("long"), F.lit(0))
+    runs = kept.withColumn("_changed", changed).withColumn("_run", F.sum("_changed").over(session.rowsBetween(Window.unboundedPreceding, 0)))
+    nth = F.row_number().over(Window.partitionBy(*by, "_run").orderBy(*order, "_step"))
+    useful = runs.withColumn("_nth", nth).where(F.col("_nth") <= F.col("_most"))
+    sorted_steps = useful.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(*order, "_step"))).alias("_all"))
+    sequences = sorted_steps.select(F.transform("_all", lambda s: F.array(s["_step"])).alias("sequence")).transform(checkpoint)
     held = sequences.count()
     if held < enough:
         return rows.select(F.array("_step").alias("steps"), F.lit(0).cast("long").alias("groups"), F.lit(0.0).alias("share")).limit(0)
     # Half a group less than needed, so that rounding cannot raise the threshold.
-    found = PrefixSpan(minSupport=(enough - 0.5) / held, maxPatternLength=1 << 30).findFrequentSequentialPatterns(sequences)
+    miner = PrefixSpan(minSupport=(enough - 0.5) / held, maxPatternLength=1 << 30, maxLocalProjDBSize=MAX_LOCAL_STEPS)
+    found = miner.findFrequentSequentialPatterns(sequences)
     return found.where(F.size("sequence") > 1).select(
         F.flatten("sequence").alias("steps"), F.col("freq").alias("groups"), (F.col("freq") / total).alias("share")
     )

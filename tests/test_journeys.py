@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -102,6 +103,15 @@ def test_frequent_sequences_allow_detours(spark):
     assert sequences.frequent_sequences(steps, ["session"], ["at"], "step", 1.0).count() == 0
 
 
+def test_very_long_sessions_take_time_in_proportion(spark):
+    long = spark.range(100_000).select(F.lit(0).alias("session"), F.col("id").alias("at"), F.when(F.col("id") % 2 == 0, "A").otherwise("B").alias("step"))
+    short = spark.createDataFrame([(n, i, s) for n in (1, 2) for i, s in enumerate("AB")], "session int, at long, step string")
+    began = time.monotonic()
+    got = sequences.frequent_sequences(long.unionByName(short), ["session"], ["at"], "step", 1.0).collect()
+    assert [(r["steps"], r["groups"]) for r in got] == [(["A", "B"], 3)]
+    assert time.monotonic() - began < 60
+
+
 def test_section_sequences_hold_all_shorter_ones(spark, odd):
     got = {tuple(r["sections"]): r["sessions"] for r in journeys.frequent_section_sequences(spark, odd, share=0.01).collect()}
     assert got
