@@ -109,11 +109,12 @@ def event_time(dt: Column | str, access_time: Column | str) -> Column:
 def stamp_time(access_time: Column | str) -> Column:
     """The stamp's own date and time (zone ignored); NULL if it is not a valid stamp."""
     at = _col(access_time)
-    day = F.try_to_date(F.regexp_extract(at, STAMP_RE, 1), "dd/MMM/yyyy")
+    # Every part of a valid stamp has its fixed place, so the pattern is searched only once.
+    day = F.try_to_date(F.substring(at, 2, 11), "dd/MMM/yyyy")
     seconds = (
-        F.regexp_extract(at, STAMP_RE, 2).cast("int") * 3600
-        + F.regexp_extract(at, STAMP_RE, 3).cast("int") * 60
-        + F.regexp_extract(at, STAMP_RE, 4).cast("int")
+        F.substring(at, 14, 2).cast("int") * 3600
+        + F.substring(at, 17, 2).cast("int") * 60
+        + F.substring(at, 20, 2).cast("int")
     )
     return F.when(
         at.rlike(STAMP_RE) & day.isNotNull(),
