@@ -60,7 +60,11 @@ def abandoned(blocks: dict[int, Block], purchases: set[int]) -> dict[int, tuple[
 
 
 class VisitTracker(StatefulProcessor):
-    """Keeps a user's shop views and purchase times, and passes on which abandoned visits change."""
+    """Keeps a user's shop views and purchase times, and passes on which abandoned visits change.
+
+    Each call to the state store costs more than the work on a block.  So the blocks that
+    exist are listed once per user and batch, and each is read and written at most once.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.views = handle.getMapState("views", "block BIGINT", "times ARRAY<BIGINT>, ids ARRAY<BIGINT>, url STRING")
@@ -68,20 +72,21 @@ class VisitTracker(StatefulProcessor):
 
     def _around(self, touched: Iterable[int]) -> dict[int, Block]:
         """The blocks given and all that a visit may reach from them."""
-        found: dict[int, Block] = {}
+        held, found = {b for (b,) in self.views.keys()}, {}
         for start in touched:
             for step in (-1, 1):
                 block = start
-                while block in found or block == start or self.views.containsKey((block,)):
-                    if block not in found and self.views.containsKey((block,)):
+                while block in found or block == start or block in held:
+                    if block not in found and block in held:
                         times, ids, url = self.views.getValue((block,))
                         found[block] = (list(times), list(ids), url)
                     block += step
         return found
 
-    def _sales(self, blocks: Iterable[int]) -> set[int]:
+    def _sales(self, blocks: Iterable[int]) -> dict[int, set[int]]:
+        """Purchase times in the blocks given and the ones after them, by block."""
         wanted = {b + near for b in blocks for near in (0, 1)}
-        return {t for b in wanted if self.purchases.containsKey((b,)) for t in self.purchases.getValue((b,))[0]}
+        return {b: set(self.purchases.getValue((b,))[0]) for (b,) in list(self.purchases.keys()) if b in wanted}
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         new, sold, seen = defaultdict(list), defaultdict(set), [None, None]
@@ -95,14 +100,15 @@ class VisitTracker(StatefulProcessor):
         # A purchase can cancel a visit that ended up to one gap, so at most one block, before it.
         touched = {b - near for b in sold for near in (0, 1)} | set(new)
         blocks = self._around(touched)
-        before = abandoned(blocks, self._sales(blocks))
+        sales = self._sales({*blocks, *new, *sold})
+        before = abandoned(blocks, set().union(*sales.values()))
         for b, views in new.items():
             blocks[b] = merge_block(blocks.get(b), views)
             self.views.updateValue((b,), blocks[b])
         for b, times in sold.items():
-            old = self.purchases.getValue((b,))[0] if self.purchases.containsKey((b,)) else []
-            self.purchases.updateValue((b,), (sorted(times | set(old)),))
-        after = abandoned(blocks, self._sales(blocks))
+            sales[b] = times | sales.get(b, set())
+            self.purchases.updateValue((b,), (sorted(sales[b]),))
+        after = abandoned(blocks, set().union(*sales.values()))
         for start in before.keys() - after.keys():
             yield _Change(key[0], start, None, None, None, *seen)
         for start, visit in after.items():
