@@ -7,6 +7,7 @@ evaluated inside whole-stage codegen and never leaves the JVM.
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -140,20 +141,22 @@ def is_refresh(raw_json: Column | str, path: str = REFRESH_JSON_PATH) -> Column:
 
     The JSON functions stop reading once they have a value, so text after the
     document would go unseen.  Inside an array and inside an object such text is
-    an error, whichever brackets it holds.
+    an error, whichever brackets it holds.  A document without the flag's name, and
+    without a backslash that could write it another way, is not parsed.
     """
     raw = _col(raw_json)
+    named = raw.contains(path.rpartition(".")[2]) | raw.contains("\\")
     tail = path.removeprefix("$")
     in_array = F.get_json_object(F.concat(F.lit("["), raw, F.lit("]")), f"$[0]{tail}")
     in_object = F.get_json_object(F.concat(F.lit('{"d":'), raw, F.lit("}")), f"$.d{tail}")
-    return F.coalesce((in_array == "true") & (in_object == "true"), F.lit(False))
+    return F.coalesce(named & (in_array == "true") & (in_object == "true"), F.lit(False))
 
 
 def is_internal_host(host: Column | str, patterns=INTERNAL_HOST_PATTERNS) -> Column:
-    """Host matches one of the internal LIKE patterns (NULL for a NULL host)."""
-    host = _col(host)
-    cond = None
-    for p in patterns:
-        c = host.like(p)
-        cond = c if cond is None else (cond | c)
-    return cond
+    """Host matches one of the internal LIKE patterns (NULL for a NULL host).
+
+    One search for all patterns, because the host is cut from the URL anew for each search.
+    """
+    wild = {"%": ".*", "_": "."}
+    either = "|".join("".join(wild.get(c) or re.escape(c) for c in p) for p in patterns)
+    return _col(host).rlike(rf"(?s)^(?:{either})\z")

@@ -104,8 +104,7 @@ def keep_traffic(fields: DataFrame) -> DataFrame:
         & (F.col("access_host") != "")
         & F.col("event_ts").isNotNull()
         & ~F.col("is_refresh")
-        & F.col("host").isNotNull()
-        & ~W.is_internal_host("host")
+        & ~W.is_internal_host("host")  # NULL, and so dropped, without a host
     )
 
 

@@ -136,3 +136,10 @@ def test_jobs_serve_another_site(spark, sf001):
     assert {r.device for r in traffic.landing_pages(spark, sf001, site=news).select("device").distinct().collect()} <= {"any", "unknown"}
     assert {r.host for r in campaigns.campaign_touches(spark, sf001, site=news).select("host").distinct().collect()} <= {"shop.hanul.example"}
     assert campaigns.campaign_dwell_time(spark, sf001, days=["2031-05-08"], site=news).columns[0] == "dt"
+
+
+def test_internal_hosts_are_found_with_one_search(spark):
+    hosts = {"dev-a.example": True, "xdev-a.example": False, "a.preview.example": True, "www.example": False, None: None}
+    df = spark.createDataFrame([(h,) for h in hosts], "host string").withColumn("internal", W.is_internal_host("host"))
+    assert {r.host: r.internal for r in df.collect()} == hosts
+    assert df._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
