@@ -45,13 +45,16 @@ def device_session_summary(
     sessions are numbered and put together from these few rows.  The log is read once,
     and no view crosses the network.  The landing view is the earliest (ties: lowest
     service, then lowest url); the exit view is the latest (ties: lowest service).
+    Views without a ``url`` column give sessions without ``landing_url``: long addresses
+    fill most of the memory here, so reports that don't name them leave them out.
     ``by`` names further columns whose values have sessions of their own.
     """
     if block_s > max_gap_s:
         raise ValueError("block_s must not exceed max_gap_s")
     keys = [*by, *DEVICE_SESSION_KEYS]
+    url = [c for c in kept.columns if c == "url"]
     blocks = kept.groupBy(*keys, F.floor(epoch_seconds("event_ts") / block_s).alias("_block")).agg(
-        F.min(F.struct("event_ts", "service", "url")).alias("_first"),
+        F.min(F.struct("event_ts", "service", *url)).alias("_first"),
         F.min(F.struct(_neg_micros("event_ts").alias("t"), "service")).alias("_last"),
         F.max("event_ts").alias("_end"),
         F.count(F.lit(1)).alias("_views"),
@@ -68,7 +71,7 @@ def device_session_summary(
     ).select(
         *keys, "session_number", F.col("_first.event_ts").alias("start_ts"), "end_ts", "views",
         F.size("services").cast("long").alias("distinct_services"), F.col("_first.service").alias("first_service"),
-        F.col("_first.url").alias("landing_url"), F.col("_last.service").alias("last_service"), "services",
+        *[F.col("_first.url").alias("landing_url") for _ in url], F.col("_last.service").alias("last_service"), "services",
     )
 
 

@@ -50,7 +50,16 @@ def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = Tr
     parsed main-host views are therefore checkpointed once into the shared
     work folder rather than parsed from the raw log on every read.
     """
-    f = A.landing_views(parse_fields(views), site.main_hosts).transform(checkpoint)
+    return attributed_landings(landings(views, site).transform(checkpoint), history, per_medium, site)
+
+
+def landings(views: DataFrame, site: Site = SITE) -> DataFrame:
+    """The main-host views of raw ``views``, parsed to what attribution needs."""
+    return A.landing_views(parse_fields(views), site.main_hosts).select("dt", "user_id", "host", "event_ts", *UTM_KEYS)
+
+
+def attributed_landings(f: DataFrame, history: DataFrame, per_medium: bool = True, site: Site = SITE) -> DataFrame:
+    """Parsed main-host views credited to the latest earlier touch of the day."""
     touches = A.with_segment(A.campaign_touches(f, site.main_hosts), history).withColumnRenamed("event_ts", "touch_ts")
     landed = f.withColumnRenamed("event_ts", "view_ts")
     return A.attribute_last_touch(touches, landed, per_medium=per_medium)
@@ -59,7 +68,12 @@ def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = Tr
 def dwell_from_views(views: DataFrame, history: DataFrame, per_medium: bool = True,
                      per_session: bool = False, site: Site = SITE) -> DataFrame:
     """Campaign dwell-time report of the days present in raw ``views``."""
-    gaps = A.campaign_gaps(attributed_views(views, history, per_medium, site).transform(checkpoint))
+    return dwell_from_attributed(attributed_views(views, history, per_medium, site), per_session)
+
+
+def dwell_from_attributed(attributed: DataFrame, per_session: bool = False) -> DataFrame:
+    """Campaign dwell-time report of the days present in attributed views."""
+    gaps = A.campaign_gaps(attributed.transform(checkpoint))
     report = A.dwell_report(A.user_minutes(gaps, per_session=per_session))
     return report.select(
         "dt", "user_segment", "utm_source", "utm_medium", "utm_campaign", "users", "total_minutes", "avg_minutes"

@@ -67,7 +67,12 @@ def bounce_rate_device_sessions(spark: SparkSession, folder: str, days=None, sit
 
 def device_bounce_rate(views: DataFrame, site: Site = SITE) -> DataFrame:
     """Bounce rate per day and landing service of device-separated sessions of raw ``views``."""
-    s = S.device_session_summary(traffic_views(views, site=site))
+    return session_bounce_rate(traffic_views(views, site=site).drop("url"))
+
+
+def session_bounce_rate(kept: DataFrame) -> DataFrame:
+    """Bounce rate per day and landing service of device-separated sessions of parsed, ``kept`` views."""
+    s = S.device_session_summary(kept)
     return _bounce_report(s.select("dt", F.col("first_service").alias("service"), "views"))
 
 
