@@ -49,3 +49,14 @@ def test_a_day_without_kept_views_has_no_report(spark):
     report.handle(_views(spark, [0], day=DAY + datetime.timedelta(days=1)), 1)
     report.finish(spark)
     assert [r.dt for r in report.read(spark).collect()] == [DAY + datetime.timedelta(days=1)]
+
+
+def test_dwell_report_stores_parsed_views(spark):
+    root = _folder(spark)
+    history = spark.createDataFrame([], SCHEMAS["visitor_history"])
+    report = jobs.campaign_dwell_report(root, history)
+    report.handle(_views(spark, [0, 10]), 0)
+    report.handle(_views(spark, [25]), 1)
+    report.finish(spark)
+    assert [tuple(r) for r in report.read(spark).collect()] == [(DAY, "new", "sns", "social", "c1", 1, 25, 25.0)]
+    assert _stored_columns(spark, root) == {"user_id", "host", "event_ts", "utm_source", "utm_medium", "utm_campaign", "dt", "batch"}
