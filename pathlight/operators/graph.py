@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathlight.functions.weblog import epoch_seconds, seconds_between
 from pathlight.operators.ordered import DEFAULT_BLOCK_S, running
 from pathlight.operators.sessions import DEVICE_SESSION_KEYS
 from pathlight.session import checkpoint
@@ -18,6 +19,49 @@ def section(host: Column | str = "host", path: Column | str = "path") -> Column:
     return F.concat(host, F.lit("/"), first)
 
 
+def section_steps(kept: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+    """Each view's section with the two sections before it in its device session.
+
+    ``kept`` needs the session keys, ``event_ts``, ``service``, ``log_id`` and ``section``;
+    equal rows are replays and count once.  Views are ordered by (event_ts, service, log_id)
+    within day, user and device.  Returns the keys, ``session_number``, ``section``,
+    ``previous`` and ``before_previous`` (NULL where the session has no such view).
+
+    No session can begin inside a block of time that is shorter than the allowed gap.  So
+    the views cross the network once, dealt by key and block, and each block is scanned by
+    itself, which spreads a crawler's day over many tasks.  Sessions are numbered over the
+    blocks, of which each hands its last two sections on.
+    """
+    if block_s > max_gap_s:
+        raise ValueError("block_s must not exceed max_gap_s")
+    keys, order = list(DEVICE_SESSION_KEYS), ["event_ts", "service", "log_id"]
+    block = [*keys, "_block"]
+    views = kept.select(*keys, *order, "section", F.floor(epoch_seconds("event_ts") / block_s).alias("_block"))
+    inside = Window.partitionBy(*block).orderBy(*order)
+    # Both readings below ask for filled keys; asking before the exchange lets them share it.
+    rows = views.dropna(subset=block).repartition(*block).distinct().withColumns({
+        "_row": F.row_number().over(inside), "_one": F.lag("section").over(inside), "_two": F.lag("section", 2).over(inside)
+    })
+    blocks = rows.groupBy(*block).agg(
+        F.min("event_ts").alias("_start"), F.max(F.struct(*order, "section", "_one")).alias("_last")
+    )
+    along = Window.partitionBy(*keys).orderBy("_block")
+    gap = seconds_between(F.lag("_last.event_ts").over(along), F.col("_start"))
+    goes_on = blocks.withColumn("_goes_on", F.coalesce(gap <= max_gap_s, F.lit(False)))
+    # A block of one view hands on the last section of the block before it as well.
+    earlier = F.coalesce(F.lag("_last._one").over(along), F.when(F.lag("_goes_on").over(along), F.lag("_last.section", 2).over(along)))
+    carried = goes_on.select(
+        *block, (F.count_if(~F.col("_goes_on")).over(along) - 1).alias("session_number"),
+        F.when(F.col("_goes_on"), F.lag("_last.section").over(along)).alias("_carried"),
+        F.when(F.col("_goes_on"), earlier).alias("_earlier"),
+    )
+    first, second = F.col("_row") == 1, F.col("_row") == 2
+    return rows.join(carried, block).select(
+        *keys, "session_number", "section", F.when(first, F.col("_carried")).otherwise(F.col("_one")).alias("previous"),
+        F.when(first, F.col("_earlier")).when(second, F.col("_carried")).otherwise(F.col("_two")).alias("before_previous"),
+    )
+
+
 def section_moves(sessions: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
     """Consecutive (from, to) section pairs inside device sessions.
 
@@ -37,24 +81,6 @@ def section_moves(sessions: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFr
     return prev.where(same).select(F.col("_prev.s").alias("src"), F.col("section").alias("dst"))
 
 
-def section_triples(sessions: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """Every three consecutive sections inside device sessions, with the session's keys.
-
-    The scan for the previous view runs twice: the second time the previous view brings its
-    own predecessor along.
-    """
-    keys, order = list(DEVICE_SESSION_KEYS), ["event_ts", "service", "log_id", "url"]
-    before = lambda df, extra, out: running(
-        df, keys, "event_ts", order, F.struct(*order, F.col("session_number").alias("n"), F.col("section").alias("s"), *extra),
-        out, how="max", inclusive=False, block_s=block_s,
-    )
-    once = before(sessions, [], "_one").withColumn("_first", F.when(F.col("_one.n") == F.col("session_number"), F.col("_one.s")))
-    twice = before(once.drop("_one").transform(checkpoint), [F.col("_first").alias("f")], "_two")
-    return twice.where((F.col("_two.n") == F.col("session_number")) & F.col("_two.f").isNotNull()).select(
-        *keys, "session_number", F.col("_two.f").alias("section_1"), F.col("_two.s").alias("section_2"), F.col("section").alias("section_3")
-    )
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, per_check: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all nodes.
 

@@ -26,12 +26,12 @@ def section_paths(spark: SparkSession, folder: str, days=None) -> DataFrame:
 
     Replays are dropped first.  Paths that occur equally often share a rank.
     """
-    kept = traffic_views(read_days(spark, folder, "page_views", days=days)).select(
-        *S.DEVICE_SESSION_KEYS, "event_ts", "service", "log_id", "url", Gr.section().alias("section")
-    )
-    numbered = S.device_sessions(kept.dropDuplicates(["log_id"]).transform(checkpoint)).transform(checkpoint)
+    views = traffic_views(read_days(spark, folder, "page_views", days=days)).withColumn("section", Gr.section())
     path = ["dt", "section_1", "section_2", "section_3"]
-    per_session = Gr.section_triples(numbered).groupBy(*path, "user_id", "device", "session_number").agg(F.count("*").alias("n"))
+    triples = Gr.section_steps(views).where("before_previous is not null").withColumnsRenamed(
+        {"before_previous": "section_1", "previous": "section_2", "section": "section_3"}
+    )
+    per_session = triples.groupBy(*path, "user_id", "device", "session_number").agg(F.count("*").alias("n"))
     counts = per_session.groupBy(*path).agg(F.sum("n").alias("occurrences"), F.count("*").alias("sessions")).transform(checkpoint)
     # Ranks come from the numbers of paths per count, which are few, not from sorting a day's paths.
     tally = counts.groupBy("dt", "occurrences").agg(F.count("*").alias("_n"))

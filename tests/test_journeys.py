@@ -1,7 +1,9 @@
 """Credit along journeys, frequent sequences and unknown category names against plain versions."""
 
 import collections
+import datetime
 import itertools
+import random
 import time
 
 import numpy as np
@@ -9,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pathlight.operators import chains, sequences
-from pathlight.plans import conversions, interests, journeys
+from pathlight.operators.graph import section_steps
+from pathlight.operators.sessions import device_session_summary
+from pathlight.plans import conversions, interests, journeys, traffic
 from pathlight.sources.tables import read_table
 
 
@@ -146,3 +150,23 @@ def test_unknown_names_get_the_nearest_known_one(spark, odd):
         distance, near = min((_distance(plain(name), plain(k)), k.encode()) for k in known)
         expected.add((table, name, n, near.decode(), distance, mapping.get(near.decode(), near.decode())))
     assert {tuple(r) for r in interests.unknown_category_names(spark, odd).collect()} == expected
+
+
+def test_each_view_knows_the_two_sections_before_it(spark):
+    start, rng = datetime.datetime(2031, 5, 6), random.Random(3)
+    views, expected = [], []
+    for user in ("u1", "u2", "u3"):
+        at, number, past = 0, 0, []
+        for i in range(80):
+            step = rng.choice((0, 1, 400, 900, 1800, 1801))
+            at, new = at + step, step > 1800
+            number, past = number + new, [] if new else past
+            section = f"s{rng.randrange(5)}"
+            views.append((start.date(), user, "mobile", start + datetime.timedelta(seconds=at), "www", i, section))
+            expected.append((user, number, section, *([None, None] + past)[:-3:-1]))
+            past = [*past, section]
+    kept = spark.createDataFrame(views + views[::4], "dt date, user_id string, device string, event_ts timestamp_ntz, service string, log_id long, section string")
+    got = section_steps(kept).select("user_id", "session_number", "section", "previous", "before_previous")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
+    plan = section_steps(kept)._jdf.queryExecution().optimizedPlan().toString()
+    assert "url" not in plan
