@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlight.functions.weblog import epoch_seconds, seconds_between
-from pathlight.operators.ordered import DEFAULT_BLOCK_S, running
+from pathlight.operators.ordered import DEFAULT_BLOCK_S
 from pathlight.operators.sessions import DEVICE_SESSION_KEYS
 from pathlight.session import checkpoint
 
@@ -62,25 +62,6 @@ def section_steps(kept: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT
     )
 
 
-def section_moves(sessions: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """Consecutive (from, to) section pairs inside device sessions.
-
-    Views are ordered by (event_ts, service, log_id, url) within day, user and
-    device; the previous view comes from the block-parallel running max, so
-    a crawler's day is spread over many tasks.  ``sessions`` needs a
-    ``section`` column and unique ``log_id``.
-    """
-    keys = list(DEVICE_SESSION_KEYS)
-    prev = running(
-        sessions, keys, "event_ts", ["event_ts", "service", "log_id", "url"],
-        F.struct(F.col("event_ts"), F.col("service"), F.col("log_id"), F.col("url"),
-                 F.col("session_number").alias("n"), F.col("section").alias("s")),
-        "_prev", how="max", inclusive=False, block_s=block_s,
-    )
-    same = F.col("_prev").isNotNull() & (F.col("_prev.n") == F.col("session_number"))
-    return prev.where(same).select(F.col("_prev.s").alias("src"), F.col("section").alias("dst"))
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, per_check: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all nodes.
 

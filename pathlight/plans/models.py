@@ -46,16 +46,15 @@ def page_flow_rank(spark: SparkSession, folder: str, days=None, damping: float =
 
     Edge weights count moves between sections (self-moves included) over
     all days; replays are dropped first.  Sections without outgoing moves
-    spread their rank evenly over all sections.  The numbered session rows
-    feed the node list and both branches of the previous-view scan, so they
-    are checkpointed once.
+    spread their rank evenly over all sections.  The counted moves feed the
+    node list and the edges, so they are checkpointed once.
     """
-    kept = traffic_views(read_days(spark, folder, "page_views", days=days)).select(
-        *S.DEVICE_SESSION_KEYS, "event_ts", "service", "log_id", "url", Gr.section().alias("section")
-    )
-    s = S.device_sessions(kept.dropDuplicates(["log_id"]).transform(checkpoint)).transform(checkpoint)
-    nodes = s.select(F.col("section").alias("node")).distinct()
-    edges = Gr.section_moves(s).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    views = traffic_views(read_days(spark, folder, "page_views", days=days)).withColumn("section", Gr.section())
+    moves = Gr.section_steps(views).groupBy(F.col("previous").alias("src"), F.col("section").alias("dst")).agg(
+        F.count(F.lit(1)).alias("w")
+    ).transform(checkpoint)
+    nodes = moves.select(F.col("dst").alias("node")).distinct()
+    edges = moves.where("src is not null")
     ranks = Gr.pagerank(nodes, edges, damping=damping, tol=tol)
     out_m = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_moves"))
     in_m = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("w").alias("in_moves"))
