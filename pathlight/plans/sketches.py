@@ -110,16 +110,30 @@ def approx_audience_overlap(spark: SparkSession, folder: str, dt=RUN_DATE, feed_
     """
     r = audiences.ranks(spark, folder, dt, feed_a, feed_b)
     g1 = checkpoint(r.where(F.col("rank_group") == 1).select("user_id", "code"))
-    sketches = g1.groupBy("code").agg(F.theta_sketch_agg("user_id", lg_nom_entries).alias("_s"))
+    sketches = checkpoint(g1.groupBy("code").agg(F.theta_sketch_agg("user_id", lg_nom_entries).alias("_s")))
     codes = g1.groupBy("user_id").agg(F.sort_array(F.collect_set("code")).alias("codes")).where("size(codes) > 1").select("codes").distinct()
     pairs = codes.select("codes", F.explode("codes").alias("code_a")).select("code_a", F.explode("codes").alias("code_b"))
     pairs = pairs.where("code_a < code_b").distinct()
-    sa = sketches.select(F.col("code").alias("code_a"), F.col("_s").alias("_sa"))
-    sb = sketches.select(F.col("code").alias("code_b"), F.col("_s").alias("_sb"))
-    j = pairs.join(sa, "code_a").join(sb, "code_b")
-    inter = F.theta_sketch_estimate(F.theta_intersection("_sa", "_sb"))
-    union = F.theta_sketch_estimate(F.theta_union("_sa", "_sb", lg_nom_entries))
-    return j.select(
-        "code_a", "code_b",
-        F.when(union > 0, inter / union).otherwise(F.lit(0.0)).cast("double").alias("jaccard_estimate"),
-    )
+    return _similarity(pairs, sketches, lg_nom_entries)
+
+
+def _similarity(pairs: DataFrame, sketches: DataFrame, lg_nom_entries: int, pack_size: int = 64) -> DataFrame:
+    """Estimated Jaccard similarity of ``pairs`` of codes (``code_a``, ``code_b``) from their ``sketches``.
+
+    A sketch is thousands of times larger than a pair.  So sketches travel in packs of about
+    ``pack_size``, once per pair of packs, and not once per pair of codes.
+    """
+    packs = max(1, round(sketches.count() / pack_size))
+    pack = lambda code: F.pmod(F.xxhash64(code), F.lit(packs))
+    packed = checkpoint(sketches.groupBy(pack("code").alias("_p")).agg(F.map_from_entries(F.collect_list(F.struct("code", "_s"))).alias("_m")))
+    listed = pairs.groupBy(pack("code_a").alias("_pa"), pack("code_b").alias("_pb")).agg(F.collect_list(F.struct("code_a", "code_b")).alias("_pairs"))
+    met = listed.join(packed.toDF("_pa", "_ma"), "_pa").join(packed.toDF("_pb", "_mb"), "_pb")
+
+    def estimate(pair):
+        sa, sb = F.element_at("_ma", pair["code_a"]), F.element_at("_mb", pair["code_b"])
+        inter = F.theta_sketch_estimate(F.theta_intersection(sa, sb))
+        union = F.theta_sketch_estimate(F.theta_union(sa, sb, lg_nom_entries))
+        similarity = F.when(union > 0, inter / union).otherwise(F.lit(0.0)).cast("double")
+        return F.struct(pair["code_a"].alias("code_a"), pair["code_b"].alias("code_b"), similarity.alias("jaccard_estimate"))
+
+    return met.select(F.inline(F.transform("_pairs", estimate)))

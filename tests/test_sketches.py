@@ -137,3 +137,14 @@ def test_utm_value_audit_matches_brute_force(spark, folder):
         assert r.views == views[k]
         assert r.users == len(users[k])
         assert r.normalized == normalize_tag(r.raw_value)
+
+
+def test_similarity_is_the_same_however_sketches_are_packed(spark):
+    members = {"a": range(0, 100), "b": range(50, 150), "c": range(90, 100), "d": range(140, 300)}
+    rows = spark.createDataFrame([(c, f"u{i}") for c, ids in members.items() for i in ids], "code string, user_id string")
+    sketched = rows.groupBy("code").agg(F.theta_sketch_agg("user_id", 12).alias("_s"))
+    pairs = [(a, b) for a in members for b in members if a < b]
+    exact = {(a, b): len({*members[a]} & {*members[b]}) / len({*members[a]} | {*members[b]}) for a, b in pairs}
+    for size in (1, 2, 64):
+        got = sketches._similarity(spark.createDataFrame(pairs, "code_a string, code_b string"), sketched, 12, size)
+        assert {(r.code_a, r.code_b): r.jaccard_estimate for r in got.collect()} == pytest.approx(exact)
