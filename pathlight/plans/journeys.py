@@ -106,9 +106,10 @@ def site_report(spark: SparkSession, folder: str, days=None, device_rules=W.DEVI
     its own views.
     """
     fields = page_view_fields(
-        read_days(spark, folder, "page_views", days=days), keep=("log_id", "dt", "user_id", "access_host", "url"), device_rules=device_rules
+        read_days(spark, folder, "page_views", days=days), keep=("dt", "user_id", "access_host"), device_rules=device_rules
     )
-    kept = keep_traffic(fields).withColumn("_segment", F.coalesce(F.get(F.split("path", "/"), 1), F.lit(""))).transform(checkpoint)
+    segment = F.coalesce(F.get(F.split("path", "/"), 1), F.lit(""))
+    kept = keep_traffic(fields).select(*S.DEVICE_SESSION_KEYS, "event_ts", "host", segment.alias("_segment")).transform(checkpoint)
     # Rules are matched once per place of the log, not per view.
     places = kept.select("host", "_segment").distinct()
     rules = read_table(spark, folder, "site_rules")

@@ -170,3 +170,10 @@ def test_each_view_knows_the_two_sections_before_it(spark):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
     plan = section_steps(kept)._jdf.queryExecution().optimizedPlan().toString()
     assert "url" not in plan
+
+
+def test_sessions_of_views_without_addresses(spark):
+    row = (datetime.date(2031, 5, 6), "u1", "mobile", datetime.datetime(2031, 5, 6, 1), "www")
+    kept = spark.createDataFrame([row], "dt date, user_id string, device string, event_ts timestamp_ntz, service string")
+    found = device_session_summary(kept)
+    assert "landing_url" not in found.columns and found.first()["first_service"] == "www"
