@@ -246,8 +246,12 @@ def heavy_users(spark: SparkSession, folder: str, days=None, min_share_pct: int
 
 
 def page_view_dedup(spark: SparkSession, folder: str, days=None) -> DataFrame:
-    """One row per log id, valid or not, with the number of copies the collector received."""
-    v = _views(spark, folder, days)
+    """One row per log id, valid or not, with the number of copies the collector received.
+
+    Views are dealt out by log id first.  Few have copies, so combining them before
+    would only sort whole files of long rows in memory.
+    """
+    v = _views(spark, folder, days).repartition("log_id")
     rest = [c for c in PAGE_VIEW_COLUMNS if c != "log_id"]
     return v.groupBy("log_id").agg(
         *[F.any_value(c).alias(c) for c in rest], F.count(F.lit(1)).alias("copies")

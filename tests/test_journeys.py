@@ -177,3 +177,8 @@ def test_sessions_of_views_without_addresses(spark):
     kept = spark.createDataFrame([row], "dt date, user_id string, device string, event_ts timestamp_ntz, service string")
     found = device_session_summary(kept)
     assert "landing_url" not in found.columns and found.first()["first_service"] == "www"
+
+
+def test_views_are_sorted_once_to_count_their_copies(spark, sf001):
+    plan = traffic.page_view_dedup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
