@@ -4,15 +4,21 @@ A *touch* is a UTM-tagged view on a main host.  Each later view of the same
 day, user and host is credited to the latest touch at or before it.  Instead
 of a range join (touches x views per user, quadratic for a heavy user) the
 touches and views are stacked and the latest touch is carried forward with a
-block-parallel running max, so the work grows with views x media.
+running max, so the work grows with views x media.
+
+Views count once per second, and a day has 86,400 seconds.  That bounds what a
+single visitor, however busy, brings to one day, so a visitor's day is kept
+together: attribution and gaps are windows over rows that cross the network once
+to drop copies and once to meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathlight.operators.ordered import DEFAULT_BLOCK_S, running, sessionize
+from pathlight.functions.weblog import seconds_between
+from pathlight.operators.ordered import DEFAULT_BLOCK_S, running
 from pathlight.operators.weblog import MAIN_HOSTS, UTM_KEYS, is_main_host
 
 RECENCY_DAYS = 31
@@ -47,12 +53,10 @@ def campaign_touches(fields: DataFrame, hosts=MAIN_HOSTS) -> DataFrame:
 
 def landing_views(fields: DataFrame, hosts=MAIN_HOSTS) -> DataFrame:
     """Views on the main hosts with a user and a valid time; reloads and edge hosts are not filtered."""
-    return fields.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & is_main_host("host", hosts))
+    return fields.where(F.col("user_id").isNotNull() & is_main_host("host", hosts) & F.col("event_ts").isNotNull())
 
 
-def attribute_last_touch(
-    touches: DataFrame, views: DataFrame, per_medium: bool = True, block_s: int = DEFAULT_BLOCK_S
-) -> DataFrame:
+def attribute_last_touch(touches: DataFrame, views: DataFrame, per_medium: bool = True) -> DataFrame:
     """Credit each view to the latest touch of the same day, user and host at or before it.
 
     ``touches`` needs dt, user_id, host, the UTM columns, ``touch_ts`` and
@@ -65,46 +69,31 @@ def attribute_last_touch(
     media, ties by greatest medium, source, campaign.  Views at the same
     second on both hosts collapse into one.
     """
-    base = ["dt", "user_id", "host"]
-    v = views.select(*base, "view_ts").distinct()
+    # The user comes first: sorts are fastest if the first key tells most rows apart.
+    base = ["user_id", "dt", "host"]
+    touch = ["touch_ts", *([] if per_medium else ["utm_medium"]), "utm_source", "utm_campaign", "user_segment"]
+    t = touches.select(*base, "utm_medium", F.col("touch_ts").alias("view_ts"), F.struct(*touch).alias("_touch"))
+    v = views.select(*base, F.lit(None).cast("string").alias("utm_medium"), "view_ts",
+                     F.lit(None).cast(t.schema["_touch"].dataType).alias("_touch"))
+    rows = t.unionByName(v).distinct().repartition("user_id", "dt")
+    is_view = F.col("_touch").isNull()
+    keys = base
     if per_medium:
+        # Each view once for every medium that its visitor touches on the host that day.
         keys = [*base, "utm_medium"]
-        media = touches.select(*keys).distinct()
-        v = v.join(media, base)
-        t_val = F.struct("touch_ts", "utm_source", "utm_campaign", "user_segment")
-        out_keys = ["dt", "user_id", "utm_medium", "view_ts"]
-    else:
-        keys = base
-        t_val = F.struct("touch_ts", "utm_medium", "utm_source", "utm_campaign", "user_segment")
-        out_keys = ["dt", "user_id", "view_ts"]
-    t_rows = touches.select(*keys, F.col("touch_ts").alias("_ts"), F.lit(0).alias("_kind"), t_val.alias("_t"))
-    v_rows = v.select(*keys, F.col("view_ts").alias("_ts"), F.lit(1).alias("_kind"),
-                      F.lit(None).cast(t_rows.schema["_t"].dataType).alias("_t"))
-    stacked = t_rows.unionByName(v_rows)
-    carried = running(stacked, keys, "_ts", ["_ts", "_kind"], F.col("_t"), "_last", how="max", block_s=block_s)
-    pairs = carried.where((F.col("_kind") == 1) & F.col("_last").isNotNull())
-    if per_medium:
-        best = F.max(F.struct(
-            F.col("_last.touch_ts").alias("touch_ts"), F.col("_last.utm_source").alias("utm_source"),
-            F.col("_last.utm_campaign").alias("utm_campaign"), F.col("host"),
-            F.col("_last.user_segment").alias("user_segment"),
-        ))
-        g = pairs.groupBy("dt", "user_id", "utm_medium", F.col("_ts").alias("view_ts")).agg(best.alias("b"))
-        return g.select(
-            "dt", "user_id", F.col("b.user_segment").alias("user_segment"), "utm_medium", "view_ts",
-            F.col("b.utm_source").alias("utm_source"), F.col("b.utm_campaign").alias("utm_campaign"),
-            F.col("b.touch_ts").alias("touch_ts"), F.col("b.host").alias("host"),
-        )
-    best = F.max(F.struct(
-        F.col("_last.touch_ts").alias("touch_ts"), F.col("_last.utm_medium").alias("utm_medium"),
-        F.col("_last.utm_source").alias("utm_source"), F.col("_last.utm_campaign").alias("utm_campaign"),
-        F.col("host"), F.col("_last.user_segment").alias("user_segment"),
-    ))
-    g = pairs.groupBy("dt", "user_id", F.col("_ts").alias("view_ts")).agg(best.alias("b"))
+        media = F.collect_set("utm_medium").over(Window.partitionBy(*base))
+        rows = rows.withColumn("_media", F.when(is_view, media).otherwise(F.array("utm_medium")))
+        rows = rows.select(*base, F.explode("_media").alias("utm_medium"), "view_ts", "_touch")
+    # Rows of the same second are peers, so a touch counts for the view that it came with.
+    latest = F.max("_touch").over(Window.partitionBy(*keys).orderBy("view_ts"))
+    pairs = rows.withColumn("_last", latest).where(is_view & F.col("_last").isNotNull())
+    # The two hosts' touches compete for a view, ties by the greatest host before the segment.
+    best = F.struct(*[F.col(f"_last.{c}").alias(c) for c in touch[:-1]], "host", F.col("_last.user_segment").alias("user_segment"))
+    out_keys = ["user_id", "dt", *(["utm_medium"] if per_medium else []), "view_ts"]
+    g = pairs.groupBy(*out_keys).agg(F.max(best).alias("b"))
     return g.select(
-        "dt", "user_id", F.col("b.user_segment").alias("user_segment"), F.col("b.utm_medium").alias("utm_medium"),
-        "view_ts", F.col("b.utm_source").alias("utm_source"), F.col("b.utm_campaign").alias("utm_campaign"),
-        F.col("b.touch_ts").alias("touch_ts"), F.col("b.host").alias("host"),
+        "dt", "user_id", "b.user_segment", "utm_medium" if per_medium else "b.utm_medium", "view_ts",
+        "b.utm_source", "b.utm_campaign", "b.touch_ts", "b.host",
     )
 
 
@@ -134,11 +123,13 @@ def touch_view_pairs(touches: DataFrame, views: DataFrame, block_s: int = DEFAUL
 CAMPAIGN_KEYS = ("utm_source", "utm_medium", "utm_campaign")
 
 
-def campaign_gaps(attributed: DataFrame, max_gap_s: int = 1800, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """Seconds since the previous attributed view within (dt, user, campaign), with
-    30-minute session numbers on the same ordering."""
-    keys = ["dt", "user_id", *CAMPAIGN_KEYS]
-    return sessionize(attributed, keys, "view_ts", max_gap_s=max_gap_s, block_s=block_s)
+def campaign_gaps(attributed: DataFrame, max_gap_s: int = 1800) -> DataFrame:
+    """Seconds since the previous attributed view within (dt, user, campaign), 0 for the first,
+    with 0-based session numbers on the same ordering: longer gaps than ``max_gap_s`` start a session."""
+    w = Window.partitionBy("user_id", "dt", *CAMPAIGN_KEYS).orderBy("view_ts")
+    gap = F.coalesce(seconds_between(F.lag("view_ts").over(w), F.col("view_ts")), F.lit(0)).cast("long")
+    gaps = attributed.withColumn("gap_s", gap)
+    return gaps.withColumn("session_number", F.sum((F.col("gap_s") > max_gap_s).cast("long")).over(w))
 
 
 def user_minutes(gaps: DataFrame, max_gap_s: int = 1800, per_session: bool = False) -> DataFrame:

@@ -45,8 +45,7 @@ def _attributed(spark, folder, days=None, site=SITE) -> DataFrame:
 def attributed_views(views: DataFrame, history: DataFrame, per_medium: bool = True, site: Site = SITE) -> DataFrame:
     """Main-host views of raw ``views`` credited to the latest earlier touch of the day.
 
-    Touches are a subset of the main-host views, and both feed the
-    block-parallel attribution, which reads its input more than once; the
+    Touches are a subset of the main-host views, and the attribution reads both; the
     parsed main-host views are therefore checkpointed once into the shared
     work folder rather than parsed from the raw log on every read.
     """
@@ -73,7 +72,7 @@ def dwell_from_views(views: DataFrame, history: DataFrame, per_medium: bool = Tr
 
 def dwell_from_attributed(attributed: DataFrame, per_session: bool = False) -> DataFrame:
     """Campaign dwell-time report of the days present in attributed views."""
-    gaps = A.campaign_gaps(attributed.transform(checkpoint))
+    gaps = A.campaign_gaps(attributed)
     report = A.dwell_report(A.user_minutes(gaps, per_session=per_session))
     return report.select(
         "dt", "user_segment", "utm_source", "utm_medium", "utm_campaign", "users", "total_minutes", "avg_minutes"
